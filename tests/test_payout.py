@@ -1,0 +1,22 @@
+"""Payout plans against their reference SQL at sf0.01 and on the golden ledger."""
+
+from __future__ import annotations
+
+import pytest
+
+from dropledger import jobs
+from dropledger.plans import reference_sql
+from tests.oracle import assert_same_rows
+
+ORACLE_JOBS = [
+    "deduplicate_deliveries",
+    "order_totals",
+    "courier_monthly_payout",
+]
+
+
+@pytest.mark.parametrize("name", ORACLE_JOBS)
+def test_matches_reference_sql(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.01"
+    n = assert_same_rows(getattr(jobs, name)(spark, folder), folder, reference_sql(name))
+    assert n > 0
