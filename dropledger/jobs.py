@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
-from dropledger.plans import payout
+from dropledger.plans import payout, staging
+from dropledger.sources import feed_pages as fp
 from dropledger.sources.tables import read_table
 
 
@@ -62,3 +64,69 @@ def quarantine_unloadable_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders that cannot be loaded into the fact table, with the first failing reason."""
     keys = dl.known_courier_keys(read_table(spark, source, "couriers"), read_table(spark, source, "courier_dim"))
     return dl.quarantine_unloadable_orders(_orders(spark, source), keys)
+
+
+# --- landed pages -----------------------------------------------------------
+
+def _landed(spark: SparkSession, source: str) -> staging.LandedPages:
+    return staging.LandedPages(read_table(spark, source, "feed_pages"))
+
+
+def decode_feed_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Typed records of every accepted landed record, bound by key name."""
+    return fp.decode_feed_pages(_landed(spark, source).records)
+
+
+def schema_drift_guard(spark: SparkSession, source: str) -> DataFrame:
+    """Accept or reject every landed record with a reason, listing undeclared keys."""
+    return fp.schema_drift_guard(_landed(spark, source).records)
+
+
+def page_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Every landed fetch that must not be loaded, with the reason."""
+    return _landed(spark, source).quarantine()
+
+
+def unknown_field_report(spark: SparkSession, source: str) -> DataFrame:
+    """Keys the source sends that the feed schema does not declare."""
+    return fp.unknown_field_report(_landed(spark, source).records)
+
+
+def omitted_field_defaults(spark: SparkSession, source: str) -> DataFrame:
+    """Delivery records whose amount or tip was omitted and defaulted to zero."""
+    return fp.omitted_field_defaults(_landed(spark, source).records)
+
+
+def outage_safe_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Per feed and batch: completeness and which snapshot batch may replace staging."""
+    return _landed(spark, source).batch_status()
+
+
+def raw_history(spark: SparkSession, source: str, batch: int | None = None) -> DataFrame:
+    """Courier and restaurant records as received in each landed batch."""
+    return fp.raw_history(read_table(spark, source, "feed_pages"), batch)
+
+
+def delivery_cursor(spark: SparkSession, source: str) -> DataFrame:
+    """The ingest cursor: latest staged delivery time cut to whole seconds."""
+    return staging.delivery_cursor(read_table(spark, source, "deliveries"))
+
+
+def deliveries_since_cursor(spark: SparkSession, source: str) -> DataFrame:
+    """Accepted landed delivery records at or after the ingest cursor."""
+    return staging.deliveries_since_cursor(_landed(spark, source), read_table(spark, source, "deliveries"))
+
+
+def cursor_gap_report(spark: SparkSession, source: str) -> DataFrame:
+    """New landed deliveries that the time cursor would skip."""
+    return staging.cursor_gap_report(_landed(spark, source), read_table(spark, source, "deliveries"))
+
+
+def courier_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Couriers added, removed or renamed between the two latest complete snapshots."""
+    return staging.snapshot_diff(_landed(spark, source), FEED_COURIERS)
+
+
+def restaurant_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Restaurants added, removed or renamed between the two latest complete snapshots."""
+    return staging.snapshot_diff(_landed(spark, source), FEED_RESTAURANTS)
