@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
-from dropledger.plans import payout, staging
+from dropledger.plans import dimensions as dims
+from dropledger.plans import ledger, payout, refresh, staging
+from dropledger.plans.warehouse import SEED_TABLES, Warehouse
+from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
 from dropledger.sources.tables import read_table
 
@@ -103,8 +106,8 @@ def outage_safe_refresh(spark: SparkSession, source: str) -> DataFrame:
 
 
 def raw_history(spark: SparkSession, source: str, batch: int | None = None) -> DataFrame:
-    """Courier and restaurant records as received in each landed batch."""
-    return fp.raw_history(read_table(spark, source, "feed_pages"), batch)
+    """Courier and restaurant records as received in each landed batch, kept in a raw store first."""
+    return kept_raw_history(spark, source, batch)
 
 
 def delivery_cursor(spark: SparkSession, source: str) -> DataFrame:
@@ -130,3 +133,144 @@ def courier_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
 def restaurant_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     """Restaurants added, removed or renamed between the two latest complete snapshots."""
     return staging.snapshot_diff(_landed(spark, source), FEED_RESTAURANTS)
+
+
+# --- warehouse loads ----------------------------------------------------------
+
+def _warehouse(spark: SparkSession, source: str, warehouse: str | None, tables: list[str]) -> Warehouse:
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.scratch(spark)
+    return wh.seed(source, tables)
+
+
+def create_layers(spark: SparkSession, source: str, warehouse: str | None = None, reset: bool = False) -> DataFrame:
+    """Create the staging, detail and mart tables, seeded from ``source``; ``reset`` empties them."""
+    wh = _warehouse(spark, source, warehouse, list(SEED_TABLES))
+    return wh.create_layers(reset=reset)
+
+
+def load_dm_courier(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append the snapshot's new couriers to the courier dimension; returns the appended rows."""
+    wh = _warehouse(spark, source, warehouse, ["couriers", "courier_dim"])
+    return refresh.load_courier_dim(wh)
+
+
+def load_dm_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append the snapshot's new restaurants to the restaurant dimension; returns the appended rows."""
+    wh = _warehouse(spark, source, warehouse, ["restaurants"])
+    return refresh.load_restaurant_dim(wh)
+
+
+def load_dm_timestamps(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append unseen order times with calendar parts; out-of-range years go to quarantine."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    return refresh.load_time_dim(wh)
+
+
+def load_dm_delivery(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append unseen deliveries filed under their order's time id."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    refresh.load_time_dim(wh)
+    return refresh.load_delivery_dim(wh)
+
+
+def load_dm_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append unseen orders with courier and time surrogates; unloadable orders go to quarantine."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    refresh.load_courier_dim(wh)
+    refresh.load_time_dim(wh)
+    orders = materialize(refresh.staged_orders(wh))
+    refresh.quarantine_orders(wh, orders)
+    return refresh.load_order_dim(wh, orders)
+
+
+def _load_facts(wh: Warehouse) -> DataFrame:
+    refresh.load_courier_dim(wh)
+    refresh.load_time_dim(wh)
+    orders = materialize(refresh.staged_orders(wh))
+    refresh.quarantine_orders(wh, orders)
+    refresh.load_order_dim(wh, orders)
+    return refresh.load_sales_fact(wh, orders)
+
+
+def load_fct_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append a frozen sales fact per loaded order without one; returns the appended facts."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    return _load_facts(wh)
+
+
+def snowflake_wide_facts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Each sales fact joined to its order, courier and settlement month."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    _load_facts(wh)
+    return dims.snowflake_wide_facts(wh.read("dds", "fct_sales"), wh.read("dds", "dm_orders"), wh.read("dds", "dm_courier"))
+
+
+def courier_ledger(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Recompute every courier-month and upsert it into the ledger; returns the whole ledger."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    refresh.load_courier_dim(wh)
+    return refresh.refresh_ledger_from_orders(wh, refresh.staged_orders(wh))
+
+
+def ledger_month_backfill(
+    spark: SparkSession, source: str, first: tuple[int, int] = (2024, 1), last: tuple[int, int] = (2024, 6),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Recompute and upsert only the settlement months from ``first`` to ``last`` (inclusive)."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    refresh.load_courier_dim(wh)
+    computed = ledger.computed_ledger_rows(refresh.staged_orders(wh), wh.read("dds", "dm_courier"))
+    refresh.upsert_ledger(wh, computed.where(ledger.month_in_range(first, last)))
+    return wh.read("cdm", "dm_courier_ledger").where(ledger.month_in_range(first, last))
+
+
+def ledger_recompute_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Stored ledger against a fresh recomputation: unchanged, changed, new or stale."""
+    couriers = read_table(spark, source, "couriers")
+    dim = read_table(spark, source, "courier_dim")
+    full_dim = dim.unionByName(dims.load_dm_courier(couriers, dim))
+    computed = ledger.computed_ledger_rows(_orders(spark, source), full_dim)
+    return ledger.ledger_recompute_audit(read_table(spark, source, "courier_ledger"), computed, dim)
+
+
+def ledger_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Per settlement month, stored ledger counts and amounts against loadable staged orders."""
+    keys = dl.known_courier_keys(read_table(spark, source, "couriers"), read_table(spark, source, "courier_dim"))
+    return ledger.ledger_reconciliation(read_table(spark, source, "courier_ledger"), dl.loadable_orders(_orders(spark, source), keys))
+
+
+def refresh_warehouse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Stage the three feeds, load the detail tables, upsert the ledger; returns the ledger."""
+    wh = _warehouse(spark, source, warehouse, list(SEED_TABLES))
+    return refresh.refresh_warehouse(wh, read_table(spark, source, "feed_pages"))
+
+
+def stage_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the staged restaurants with the latest complete landed batch, else keep them."""
+    wh = _warehouse(spark, source, warehouse, ["restaurants"])
+    landed = _landed(spark, source)
+    refresh.record_page_rejects(wh, landed)
+    return refresh.stage_snapshot(wh, landed, FEED_RESTAURANTS)
+
+
+def stage_couriers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the staged couriers with the latest complete landed batch, else keep them."""
+    wh = _warehouse(spark, source, warehouse, ["couriers"])
+    landed = _landed(spark, source)
+    refresh.record_page_rejects(wh, landed)
+    return refresh.stage_snapshot(wh, landed, FEED_COURIERS)
+
+
+def stage_deliveries(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Append landed deliveries at or past the cursor not yet staged; returns the appended rows."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    landed = _landed(spark, source)
+    refresh.record_page_rejects(wh, landed)
+    return refresh.stage_deliveries(wh, landed)
+
+
+def kept_raw_history(spark: SparkSession, source: str, batch: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Keep landed pages by feed and batch in the warehouse, then read snapshots back as received."""
+    wh = _warehouse(spark, source, warehouse, [])
+    refresh.keep_raw_pages(wh, read_table(spark, source, "feed_pages"))
+    return fp.raw_history(refresh.read_raw_pages(wh), batch)

@@ -152,6 +152,13 @@ PAGE_REJECTS = _schema(
     ("bad_records", LongType(), False),
 )
 
+QUARANTINE_ORDERS = _schema(
+    ("order_id", StringType(), False),
+    ("courier_id", StringType(), False),
+    ("order_ts", TimestampNTZType(), False),
+    ("reason", StringType(), False),
+)
+
 BATCH_STATUS = _schema(
     ("feed", StringType(), False),
     ("batch_id", LongType(), False),
