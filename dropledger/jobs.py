@@ -10,16 +10,23 @@ folder, seeded from the input tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
-from dropledger.plans import ledger, payout, refresh, staging
+from dropledger.plans import ledger, payout, quality, refresh, reports, staging
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
 from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
-from dropledger.sources.tables import read_table
+from dropledger.sources import paged
+from dropledger.schemas import DELIVERY_COLUMNS
+from dropledger.sources.tables import read_table, table_path
+from dropledger import streaming
+from dropledger.operators import anti_join_new
 
 
 def _orders(spark: SparkSession, source: str) -> DataFrame:
@@ -274,3 +281,181 @@ def kept_raw_history(spark: SparkSession, source: str, batch: int | None = None,
     wh = _warehouse(spark, source, warehouse, [])
     refresh.keep_raw_pages(wh, read_table(spark, source, "feed_pages"))
     return fp.raw_history(refresh.read_raw_pages(wh), batch)
+
+
+# --- data quality -------------------------------------------------------------
+
+def _quality_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    names = ["deliveries", "couriers", "restaurants", "courier_dim", "courier_ledger"]
+    return {n: read_table(spark, source, n) for n in names}
+
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """NULL counts of every required column of the staging and warehouse tables."""
+    return quality.check_not_null(_quality_tables(spark, source))
+
+
+def check_range(spark: SparkSession, source: str) -> DataFrame:
+    """Rows breaking the declared value ranges of deliveries and the ledger."""
+    return quality.check_range(read_table(spark, source, "deliveries"), read_table(spark, source, "courier_ledger"))
+
+
+def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    """Key values occurring more than once where a key must identify one row."""
+    return quality.check_unique(_quality_tables(spark, source))
+
+
+def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
+    """Child key values without a parent row."""
+    return quality.check_foreign_key(_quality_tables(spark, source))
+
+
+def check_type_bounds(spark: SparkSession, source: str) -> DataFrame:
+    """Names too long for the ledger and money beyond the money type."""
+    return quality.check_type_bounds(_quality_tables(spark, source))
+
+
+def quality_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Violation counts per table and rule across all checks."""
+    return quality.quality_summary(_quality_tables(spark, source))
+
+
+# --- reports ------------------------------------------------------------------
+
+def _payout(spark: SparkSession, source: str) -> DataFrame:
+    return payout.courier_monthly_payout(_orders(spark, source), read_table(spark, source, "couriers"))
+
+
+def monthly_company_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Company totals of orders, value, fees, payouts, tips and rewards per month."""
+    return reports.monthly_company_totals(_payout(spark, source))
+
+
+def courier_annual_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per courier and year: months worked, orders, order value and reward."""
+    return reports.courier_annual_summary(_payout(spark, source))
+
+
+def top_couriers_by_reward(spark: SparkSession, source: str) -> DataFrame:
+    """The ten couriers with the highest reward in each month."""
+    return reports.top_couriers_by_reward(_payout(spark, source))
+
+
+def tier_distribution_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Courier-months per tier and month, and how many are paid the minimum."""
+    return reports.tier_distribution_by_month(courier_month_tier(spark, source))
+
+
+def courier_rename_report(spark: SparkSession, source: str) -> DataFrame:
+    """Couriers whose snapshot name differs from the name frozen in the dimension."""
+    return reports.courier_rename_report(read_table(spark, source, "couriers"), read_table(spark, source, "courier_dim"))
+
+
+def duplicate_delivery_report(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries staged more than once, with copies and versions."""
+    return reports.duplicate_delivery_report(read_table(spark, source, "deliveries"))
+
+
+def shared_order_timestamps(spark: SparkSession, source: str) -> DataFrame:
+    """Order times shared by several distinct orders."""
+    return reports.shared_order_timestamps(_orders(spark, source))
+
+
+def month_crossing_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries completed in a later month than their order."""
+    return reports.month_crossing_deliveries(deduplicate_deliveries(spark, source))
+
+
+def multi_delivery_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders with more than one delivery."""
+    return reports.multi_delivery_orders(deduplicate_deliveries(spark, source))
+
+
+def courier_delivery_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct deliveries and orders per courier key, showing skew."""
+    return reports.courier_delivery_counts(deduplicate_deliveries(spark, source))
+
+
+def ordered_page(spark: SparkSession, source: str, offset: int = 0, limit: int = 50) -> DataFrame:
+    """One slice of staged deliveries in the stable page order."""
+    return reports.ordered_page(read_table(spark, source, "deliveries"), offset, limit)
+
+
+def touched_courier_months(spark: SparkSession, source: str) -> DataFrame:
+    """Courier-months touched by newly landed deliveries and whether the ledger holds them."""
+    new = staging.new_landed_deliveries(_landed(spark, source), read_table(spark, source, "deliveries"))
+    return ledger.touched_courier_months(new, read_table(spark, source, "courier_ledger"), read_table(spark, source, "courier_dim"))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def incremental_ingest(spark: SparkSession, source: str, warehouse: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed delivery pages into staged deliveries; returns the rows ingested."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    return streaming.incremental_ingest(spark, table_path(source, "feed_pages"), wh,
+                                        max_files_per_trigger=max_files_per_trigger)
+
+
+def streaming_page_quarantine(spark: SparkSession, source: str, warehouse: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch landed pages and record each rejected fetch once."""
+    wh = _warehouse(spark, source, warehouse, [])
+    return streaming.streaming_page_quarantine(spark, table_path(source, "feed_pages"), wh,
+                                               max_files_per_trigger=max_files_per_trigger)
+
+
+def streaming_ledger_refresh(spark: SparkSession, source: str, warehouse: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep courier monthly payouts current as staged deliveries stream in."""
+    wh = _warehouse(spark, source, warehouse, [])
+    return streaming.streaming_ledger_refresh(spark, table_path(source, "deliveries"), read_table(spark, source, "couriers"),
+                                              wh, max_files_per_trigger=max_files_per_trigger)
+
+
+def streaming_fact_load(spark: SparkSession, source: str, warehouse: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load sales facts from staged deliveries read as a stream."""
+    wh = _warehouse(spark, source, warehouse, ["courier_dim"])
+    return streaming.streaming_fact_load(spark, table_path(source, "deliveries"), read_table(spark, source, "couriers"),
+                                         wh, max_files_per_trigger=max_files_per_trigger)
+
+
+def late_order_restatement(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Stage newly landed deliveries, then restate only the ledger months their new orders touch."""
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    before = wh.read("stg", "deliveries").select("order_id").distinct()
+    new_rows = incremental_ingest(spark, source, wh.root)
+    refresh.load_courier_dim(wh)
+    new_orders = anti_join_new(new_rows.select("order_id").distinct(), before, "order_id")
+    orders = materialize(refresh.staged_orders(wh))
+    dim = wh.read("dds", "dm_courier")
+    keys = materialize(ledger.touched_keys(orders, dim, new_orders))
+    computed = ledger.computed_ledger_rows(orders, dim).join(keys, ledger.LEDGER_KEY, "left_semi")
+    refresh.upsert_ledger(wh, computed)
+    return ledger.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)
+
+
+def offset_paged_read(spark: SparkSession, source: str) -> DataFrame:
+    """Courier and restaurant records as offset-paged reads of each landed batch return them."""
+    landed = _landed(spark, source)
+    return paged.offset_paged_read(landed.pages, landed.records, landed.summary)
+
+
+def cursor_paged_rounds(spark: SparkSession, source: str) -> DataFrame:
+    """Landed deliveries at or past the cursor, numbered into rounds of 50 in cursor order."""
+    landed = _landed(spark, source)
+    deliveries = read_table(spark, source, "deliveries")
+    since = landed.accepted_deliveries().where(F.col("delivery_ts") >= staging.cursor_value(deliveries))
+    candidates = staging.first_fetch_per_delivery(anti_join_new(since, deliveries, "delivery_id"))
+    return paged.cursor_paged_rounds(candidates.select(*DELIVERY_COLUMNS))
+
+
+def resume_interrupted_refresh(spark: SparkSession, source: str, warehouse: str | None = None,
+                               interrupted_after: str = "dm_timestamps") -> DataFrame:
+    """Run a refresh that stops after ``interrupted_after``, then resume it to the end."""
+    wh = _warehouse(spark, source, warehouse, list(SEED_TABLES))
+    pages = read_table(spark, source, "feed_pages")
+    run_id = uuid.uuid4().hex
+    refresh.resumable_refresh(wh, pages, run_id, stop_after=interrupted_after)
+    return refresh.resumable_refresh(wh, pages, run_id)

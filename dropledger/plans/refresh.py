@@ -194,3 +194,59 @@ def refresh_warehouse(wh: Warehouse, pages: DataFrame) -> DataFrame:
     stage_feeds(wh, pages)
     load_details(wh)
     return refresh_ledger_from_facts(wh)
+
+
+PROGRESS = "run_id string, step string, finished_at timestamp_ntz"
+
+
+def completed_steps(wh: Warehouse, run_id: str) -> set[str]:
+    """Steps of refresh ``run_id`` already finished (a handful of rows reach the driver)."""
+    if not wh.exists("meta", "refresh_progress"):
+        return set()
+    log = wh.spark.read.parquet(wh.path("meta", "refresh_progress"))
+    return {r["step"] for r in log.where(F.col("run_id") == run_id).select("step").collect()}
+
+
+def _mark_done(wh: Warehouse, run_id: str, step: str) -> None:
+    row = wh.spark.createDataFrame([(run_id, step)], "run_id string, step string").select(
+        "run_id", "step", F.localtimestamp().alias("finished_at")
+    )
+    row.write.mode("append").parquet(wh.path("meta", "refresh_progress"))
+
+
+def resumable_refresh(wh: Warehouse, pages: DataFrame, run_id: str, stop_after: str | None = None) -> DataFrame:
+    """A refresh that records each finished step and, run again with the same id, skips them.
+
+    Every step is idempotent on its own, so a step that stopped midway is
+    simply run again; the log only saves repeating finished work.
+    ``stop_after`` ends the run after that step (an operator's partial run).
+    """
+    done = completed_steps(wh, run_id)
+    landed = staging.LandedPages(pages)
+    orders_cache: dict[str, DataFrame] = {}
+
+    def orders() -> DataFrame:
+        if "o" not in orders_cache:
+            orders_cache["o"] = materialize(staged_orders(wh))
+        return orders_cache["o"]
+
+    actions = {
+        "stage_restaurants": lambda: (keep_raw_pages(wh, pages), record_page_rejects(wh, landed),
+                                      stage_snapshot(wh, landed, FEED_RESTAURANTS)),
+        "stage_couriers": lambda: stage_snapshot(wh, landed, FEED_COURIERS),
+        "stage_deliveries": lambda: stage_deliveries(wh, landed),
+        "dm_courier": lambda: load_courier_dim(wh),
+        "dm_restaurants": lambda: load_restaurant_dim(wh),
+        "dm_timestamps": lambda: load_time_dim(wh),
+        "dm_delivery": lambda: load_delivery_dim(wh),
+        "dm_orders": lambda: (quarantine_orders(wh, orders()), load_order_dim(wh, orders())),
+        "fct_sales": lambda: load_sales_fact(wh, orders()),
+        "courier_ledger": lambda: refresh_ledger_from_facts(wh),
+    }
+    for step in STEPS:
+        if step not in done:
+            actions[step]()
+            _mark_done(wh, run_id, step)
+        if step == stop_after:
+            break
+    return wh.read("cdm", "dm_courier_ledger")

@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session has none."""
+    """The session's checkpoint folder.
+
+    Read from the context or from ``spark.checkpoint.dir``. When the session
+    names none, a folder under the session's SQL warehouse folder (shared
+    storage on a cluster) is set as the checkpoint folder.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "dropledger needs shared scratch storage: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        if not path:
+            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_dropledger_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
