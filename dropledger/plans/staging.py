@@ -11,6 +11,7 @@ from dropledger.config import DEFAULT_CURSOR_START, FEED_DELIVERIES, SNAPSHOT_FE
 from dropledger.functions import cursor_text
 from dropledger.operators import anti_join_new, first_by
 from dropledger.schemas import DELIVERY_COLUMNS
+from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
 
 
@@ -19,8 +20,9 @@ class LandedPages:
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
-        self.records = fp.record_analysis(pages)
-        self.summary = fp.page_summary(pages, self.records)
+        analysed = materialize(fp.record_analysis(pages))
+        self.records = analysed.where(F.col("record_no").isNotNull())
+        self.summary = fp.page_summary(analysed)
 
     def batch_status(self) -> DataFrame:
         return fp.batch_status(self.summary)

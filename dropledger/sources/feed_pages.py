@@ -56,12 +56,34 @@ def _by_feed(values: dict[str, Column], default: Column | None = None) -> Column
     return expr.otherwise(default) if default is not None else expr
 
 
+ALL_KEYS = tuple(dict.fromkeys(SNAPSHOT_FIELDS + DELIVERY_FIELDS))
+
+
 def _val(key: str) -> Column:
     return F.col("_m").getItem(key)
 
 
+def _variant_get(key: str, sql_type: str) -> Column:
+    return F.call_function("try_variant_get", _val(key), F.lit("$"), F.lit(sql_type))
+
+
+def key_columns() -> list[Column]:
+    """Per declared key, evaluated once per record: JSON type, text, JSON-null flag, exact decimals."""
+    cols = []
+    for k in ALL_KEYS:
+        cols += [
+            F.call_function("schema_of_variant", _val(k)).alias(f"_t_{k}"),
+            _variant_get(k, "string").alias(f"_s_{k}"),
+            F.coalesce(F.call_function("is_variant_null", _val(k)), F.lit(False)).alias(f"_n_{k}"),
+        ]
+    for k in ("sum", "tip_sum"):
+        cols += [_variant_get(k, "decimal(38,2)").alias(f"_d_{k}"), _variant_get(k, "double").alias(f"_f_{k}")]
+    cols.append(_variant_get("rate", "decimal(38,0)").alias("_d_rate"))
+    return cols
+
+
 def _type(key: str) -> Column:
-    return F.call_function("schema_of_variant", _val(key))
+    return F.col(f"_t_{key}")
 
 
 def _has(key: str) -> Column:
@@ -69,34 +91,25 @@ def _has(key: str) -> Column:
 
 
 def _is_json_null(key: str) -> Column:
-    return F.coalesce(F.call_function("is_variant_null", _val(key)), F.lit(False))
-
-
-def _as(key: str, sql_type: str) -> Column:
-    return F.call_function("try_variant_get", _val(key), F.lit("$"), F.lit(sql_type))
+    return F.col(f"_n_{key}")
 
 
 def _string_value(key: str) -> Column:
-    return F.when(_type(key) == "STRING", _as(key, "string"))
+    return F.when(_type(key) == "STRING", F.col(f"_s_{key}"))
 
 
 def _money_value(key: str) -> Column:
     """Exact decimal of a JSON number or numeric string; NULL when it is neither or has >2 decimals."""
-    t = _type(key)
-    as_text = _as(key, "string")
-    number = F.when(t.rlike(_MONEY_NUMBER_TYPE), _as(key, "decimal(38,2)"))
-    exact_double = F.when(
-        (t == "DOUBLE") & (_as(key, "decimal(38,2)").cast("double") == _as(key, "double")),
-        _as(key, "decimal(38,2)"),
-    )
-    text = F.when((t == "STRING") & as_text.rlike(_MONEY_STRING), as_text.try_cast("decimal(38,2)"))
-    value = F.coalesce(number, exact_double, text)
+    t, text, exact = _type(key), F.col(f"_s_{key}"), F.col(f"_d_{key}")
+    number = F.when(t.rlike(_MONEY_NUMBER_TYPE), exact)
+    exact_double = F.when((t == "DOUBLE") & (exact.cast("double") == F.col(f"_f_{key}")), exact)
+    from_text = F.when((t == "STRING") & text.rlike(_MONEY_STRING), text.try_cast("decimal(38,2)"))
+    value = F.coalesce(number, exact_double, from_text)
     return F.when(F.abs(value) < F.lit(MONEY_BOUND).cast("decimal(38,2)"), value.cast(MONEY))
 
 
 def _rate_value() -> Column:
-    t = _type("rate")
-    whole = F.when(t.rlike(_INTEGER_TYPE), _as("rate", "decimal(38,0)"))
+    whole = F.when(_type("rate").rlike(_INTEGER_TYPE), F.col("_d_rate"))
     return F.when(whole.between(-(2**31), 2**31 - 1), whole.cast("int"))
 
 
@@ -118,19 +131,48 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return out.withColumn("_page_reason", reason)
 
 
-def record_analysis(pages: DataFrame) -> DataFrame:
+def spread(pages: DataFrame) -> DataFrame:
+    """Hash-distribute pages over the cluster when they arrive in fewer partitions than cores.
+
+    Parsing is the costly step; a few large landed files would otherwise be
+    parsed by a few tasks.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
+def exploded_pages(pages: DataFrame) -> DataFrame:
+    """Every fetch parsed once: one row per array element, or one row with NULL ``record_no``.
+
+    Carries the page metadata and the page-level reason; rows with an element
+    carry its ``map<string,variant>`` form (``_m``, NULL when not an object).
+    """
+    parsed = parse_pages(spread(pages))
+    rows = parsed.select(*PAGE_META, "_page_reason", F.posexplode_outer("_records").alias("record_no", "_e"))
+    as_map = F.call_function("try_variant_get", F.col("_e"), F.lit("$"), F.lit("map<string,variant>"))
+    return rows.select(
+        *PAGE_META, "_page_reason", F.col("record_no").cast("int").alias("record_no"), as_map.alias("_m")
+    )
+
+
+def record_analysis(pages: DataFrame, exploded: DataFrame | None = None) -> DataFrame:
     """One row per array element of every fetch with status 200 and an array body.
 
     Carries the page metadata, ``record_no`` (0-based), the check result
     (``status``, ``reason``, ``extra_keys``), which money keys were omitted,
-    and the typed values of the element.
+    and the typed values of the element. Fetches without elements keep one
+    row with NULL ``record_no`` and ``status``, so the per-fetch summary needs
+    no second parse. Materialise the result before filtering on its checks:
+    the rule expressions are large, and re-inlining them into filters costs
+    the optimizer dearly.
     """
-    parsed = parse_pages(pages).where(F.col("_page_reason").isNull())
-    elements = parsed.select(*PAGE_META, F.posexplode("_records").alias("record_no", "_e"))
-    as_map = F.call_function("try_variant_get", F.col("_e"), F.lit("$"), F.lit("map<string,variant>"))
-    elements = elements.select(
-        *PAGE_META, F.col("record_no").cast("int").alias("record_no"), as_map.alias("_m")
-    ).withColumn("_keys", F.coalesce(F.map_keys("_m"), F.array().cast("array<string>")))
+    exploded = exploded if exploded is not None else exploded_pages(pages)
+    elements = exploded.select(
+        *PAGE_META, "_page_reason", "record_no", "_m",
+        F.coalesce(F.map_keys("_m"), F.array().cast("array<string>")).alias("_keys"), *key_columns(),
+    )
 
     declared = _by_feed({f: F.array(*[F.lit(k) for k in ks]) for f, ks in DECLARED_KEYS.items()},
                         F.array().cast("array<string>"))
@@ -163,8 +205,8 @@ def record_analysis(pages: DataFrame) -> DataFrame:
     is_snapshot = F.col("feed").isin(*SNAPSHOT_FEEDS)
     values = [
         F.when(is_snapshot, _string_value("_id")).alias("_id"),
-        F.when(is_snapshot, _string_value("name").cast("string")).alias("name"),
-        *[F.when(is_delivery, _string_value(k)).alias(k) for k in ("order_id",)],
+        F.when(is_snapshot, _string_value("name")).alias("name"),
+        F.when(is_delivery, _string_value("order_id")).alias("order_id"),
         F.when(is_delivery, parse_source_timestamp(_string_value("order_ts"))).alias("order_ts"),
         *[F.when(is_delivery, _string_value(k)).alias(k) for k in ("delivery_id", "courier_id", "address")],
         F.when(is_delivery, parse_source_timestamp(_string_value("delivery_ts"))).alias("delivery_ts"),
@@ -174,17 +216,19 @@ def record_analysis(pages: DataFrame) -> DataFrame:
             for k in MONEY_KEYS
         ],
     ]
-    analysed = elements.select(
+    omitted = F.filter(F.array(*[F.lit(k) for k in MONEY_KEYS]), lambda k: ~F.array_contains(F.col("_keys"), k))
+    element = F.col("record_no").isNotNull()
+    return elements.select(
         *PAGE_META,
+        "_page_reason",
         "record_no",
         F.col("_m").isNotNull().alias("is_object"),
-        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(element, F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))).alias("status"),
         reason.alias("reason"),
         F.array_sort(F.array_except(F.col("_keys"), declared)).alias("extra_keys"),
-        F.when(is_delivery & F.col("_m").isNotNull(), F.filter(F.array(*[F.lit(k) for k in MONEY_KEYS]), lambda k: ~F.array_contains(F.col("_keys"), k))).alias("omitted_keys"),
+        F.when(is_delivery & F.col("_m").isNotNull(), omitted).alias("omitted_keys"),
         *values,
     )
-    return analysed
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -226,21 +270,18 @@ def omitted_field_defaults(records: DataFrame) -> DataFrame:
     )
 
 
-def page_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
+def page_summary(analysed: DataFrame) -> DataFrame:
     """One small row per fetch: metadata, reject reason, rejected and object element counts."""
-    per_page = records.groupBy("page_id").agg(
-        F.count(F.when(F.col("status") == "rejected", 1)).alias("_bad"),
-        F.count(F.when(F.col("is_object"), 1)).alias("_objects"),
+    per_page = analysed.groupBy(*PAGE_META, "_page_reason").agg(
+        F.count_if(F.col("status") == "rejected").cast("long").alias("_bad"),
+        F.count_if(F.col("is_object") & F.col("record_no").isNotNull()).cast("long").alias("objects"),
     )
-    meta = parse_pages(pages).select(*PAGE_META, "_page_reason")
-    j = meta.join(per_page, "page_id", "left")
-    bad = F.coalesce(F.col("_bad"), F.lit(0)).cast("long")
-    reason = F.coalesce(F.col("_page_reason"), F.when(bad > 0, F.lit("bad_record")))
-    return j.select(
+    reason = F.coalesce(F.col("_page_reason"), F.when(F.col("_bad") > 0, F.lit("bad_record")))
+    return per_page.select(
         *PAGE_META,
         reason.alias("reason"),
-        F.when(F.col("_page_reason").isNull(), bad).otherwise(F.lit(0).cast("long")).alias("bad_records"),
-        F.coalesce(F.col("_objects"), F.lit(0)).cast("long").alias("objects"),
+        F.when(F.col("_page_reason").isNull(), F.col("_bad")).otherwise(F.lit(0).cast("long")).alias("bad_records"),
+        "objects",
     )
 
 
@@ -315,7 +356,9 @@ def raw_history(pages: DataFrame, batch: int | None = None) -> DataFrame:
     as_map = F.call_function("try_variant_get", F.col("_e"), F.lit("$"), F.lit("map<string,variant>"))
     el = el.select("feed", "batch_id", "page_no", F.col("record_no").cast("int"), as_map.alias("_m"))
     el = el.where(F.col("_m").isNotNull())
-    return el.select(
-        "feed", "batch_id", "page_no", "record_no",
-        _string_value("_id").alias("_id"), _string_value("name").alias("name"),
-    )
+
+    def text(key: str) -> Column:
+        is_string = F.call_function("schema_of_variant", _val(key)) == "STRING"
+        return F.when(is_string, _variant_get(key, "string"))
+
+    return el.select("feed", "batch_id", "page_no", "record_no", text("_id").alias("_id"), text("name").alias("name"))
