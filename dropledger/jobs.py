@@ -176,24 +176,27 @@ def load_dm_timestamps(spark: SparkSession, source: str, warehouse: str | None =
 def load_dm_delivery(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen deliveries filed under their order's time id."""
     wh = _warehouse(spark, source, warehouse, ["deliveries"])
-    refresh.load_time_dim(wh)
-    return refresh.load_delivery_dim(wh)
+    pending = refresh.pending_rows(wh)
+    refresh.load_time_dim(wh, pending)
+    return refresh.load_delivery_dim(wh, pending)
 
 
 def load_dm_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen orders with courier and time surrogates; unloadable orders go to quarantine."""
     wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
     refresh.load_courier_dim(wh)
-    refresh.load_time_dim(wh)
-    orders = materialize(refresh.staged_orders(wh))
+    pending = refresh.pending_rows(wh)
+    refresh.load_time_dim(wh, pending)
+    orders = refresh.pending_orders(pending)
     refresh.quarantine_orders(wh, orders)
     return refresh.load_order_dim(wh, orders)
 
 
 def _load_facts(wh: Warehouse) -> DataFrame:
     refresh.load_courier_dim(wh)
-    refresh.load_time_dim(wh)
-    orders = materialize(refresh.staged_orders(wh))
+    pending = refresh.pending_rows(wh)
+    refresh.load_time_dim(wh, pending)
+    orders = refresh.pending_orders(pending)
     refresh.quarantine_orders(wh, orders)
     refresh.load_order_dim(wh, orders)
     return refresh.load_sales_fact(wh, orders)

@@ -18,6 +18,7 @@ from dropledger.plans import ledger as lg
 from dropledger.plans import staging
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import LEDGER_COLUMNS, PAGE_REJECTS, QUARANTINE_ORDERS
+from dropledger.operators import anti_join_new
 from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
 
@@ -86,9 +87,33 @@ def stage_feeds(wh: Warehouse, pages: DataFrame) -> dict[str, DataFrame]:
 
 
 def staged_orders(wh: Warehouse) -> DataFrame:
+    """Order measures over every staged delivery (a full recomputation)."""
     return dl.order_totals(dl.deduplicate_deliveries(wh.read("stg", "deliveries")))
 
 
+def pending_rows(wh: Warehouse) -> DataFrame:
+    """Staged rows the detail layer has not absorbed, with every version of their deliveries.
+
+    Pending are deliveries missing from the delivery dimension and orders
+    without a sales fact (new orders, and loaded orders still waiting for a
+    rating). Only key columns of the staged table are compared; full rows are
+    then fetched with a semi join whose key side is the increment, which
+    adaptive execution broadcasts when it is small. A refresh therefore costs
+    in proportion to what arrived, plus one scan of two key columns.
+    """
+    staged = wh.read("stg", "deliveries")
+    new_deliveries = anti_join_new(staged.select("delivery_id").distinct(), wh.read("dds", "dm_delivery"), "delivery_id")
+    open_orders = anti_join_new(staged.select("order_id").distinct(), wh.read("dds", "fct_sales"), "order_id", "order_key")
+    deliveries_of_open_orders = staged.join(open_orders, "order_id", "left_semi").select("delivery_id")
+    ids = new_deliveries.unionByName(deliveries_of_open_orders).distinct()
+    return materialize(staged.join(ids, "delivery_id", "left_semi"))
+
+
+def pending_orders(pending: DataFrame) -> DataFrame:
+    """Order measures of the pending rows; complete for every order without a fact."""
+    return materialize(dl.order_totals(dl.deduplicate_deliveries(pending)))
+
+
 def load_courier_dim(wh: Warehouse) -> DataFrame:
     new = dims.load_dm_courier(wh.read("stg", "couriers"), wh.read("dds", "dm_courier"))
     wh.append("dds", "dm_courier", new)
@@ -101,8 +126,8 @@ def load_restaurant_dim(wh: Warehouse) -> DataFrame:
     return new
 
 
-def load_time_dim(wh: Warehouse) -> DataFrame:
-    staged = wh.read("stg", "deliveries")
+def load_time_dim(wh: Warehouse, pending: DataFrame | None = None) -> DataFrame:
+    staged = pending if pending is not None else wh.read("stg", "deliveries")
     bad = dims.timestamp_violations(staged)
     wh.overwrite("quarantine", "order_years", bad, bad.schema)
     new = dims.load_dm_timestamps(staged, wh.read("dds", "dm_timestamps"))
@@ -110,8 +135,8 @@ def load_time_dim(wh: Warehouse) -> DataFrame:
     return new
 
 
-def load_delivery_dim(wh: Warehouse) -> DataFrame:
-    unique = dl.deduplicate_deliveries(wh.read("stg", "deliveries"))
+def load_delivery_dim(wh: Warehouse, pending: DataFrame | None = None) -> DataFrame:
+    unique = dl.deduplicate_deliveries(pending if pending is not None else wh.read("stg", "deliveries"))
     new = dims.load_dm_delivery(unique, wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_delivery"))
     wh.append("dds", "dm_delivery", new)
     return new
@@ -140,33 +165,60 @@ def load_sales_fact(wh: Warehouse, orders: DataFrame | None = None) -> DataFrame
 
 
 def load_details(wh: Warehouse) -> dict[str, DataFrame]:
-    """The six detail loads in dependency order, each written before the next reads it."""
-    out = {
-        "dm_courier": load_courier_dim(wh),
-        "dm_restaurants": load_restaurant_dim(wh),
-        "dm_timestamps": load_time_dim(wh),
-    }
-    out["dm_delivery"] = load_delivery_dim(wh)
-    orders = materialize(staged_orders(wh))
+    """The six detail loads in dependency order, each written before the next reads it.
+
+    Works on the pending rows only; every load also skips keys already
+    present, so a rerun or a resumed run adds nothing twice.
+    """
+    out = {"dm_courier": load_courier_dim(wh), "dm_restaurants": load_restaurant_dim(wh)}
+    pending = pending_rows(wh)
+    out["dm_timestamps"] = load_time_dim(wh, pending)
+    out["dm_delivery"] = load_delivery_dim(wh, pending)
+    orders = pending_orders(pending)
     out["quarantine_orders"] = quarantine_orders(wh, orders)
     out["dm_orders"] = load_order_dim(wh, orders)
     out["fct_sales"] = load_sales_fact(wh, orders)
     return out
 
 
-def fact_orders(wh: Warehouse) -> DataFrame:
+def fact_orders(wh: Warehouse, touched: DataFrame | None = None) -> DataFrame:
     """Loaded facts shaped as orders (courier key, order time, measures) for the ledger.
 
     The courier and the month come from the order dimension, not the fact.
+    With ``touched`` (courier surrogate and month keys) only the facts of
+    those courier-months are read.
     """
     facts = wh.read("dds", "fct_sales")
-    orders = wh.read("dds", "dm_orders").select(F.col("id").alias("_oid"), "courier_key", "ts")
+    orders = wh.read("dds", "dm_orders").select(
+        F.col("id").alias("_oid"), F.col("courier_id").alias("_csk"), "courier_key", "ts",
+        F.year("ts").cast("int").alias("settlement_year"), F.month("ts").cast("int").alias("settlement_month"),
+    )
+    if touched is not None:
+        keys = touched.select(F.col("courier_id").alias("_csk"), "settlement_year", "settlement_month")
+        orders = orders.join(keys, ["_csk", "settlement_year", "settlement_month"], "left_semi")
     return facts.join(orders, facts["order_id"] == orders["_oid"], "inner").select(
         F.col("order_key").alias("order_id"), F.col("courier_key").alias("courier_id"),
         F.col("ts").alias("order_ts"), "total_sum", "tip_sum", "rate", F.lit(1).cast("long").alias("rate_count"),
     )
 
 
+def ledger_watermark(wh: Warehouse) -> int:
+    """Largest fact id already reflected in the ledger (0 before the first refresh)."""
+    if not wh.exists("meta", "ledger_watermark"):
+        return 0
+    row = wh.spark.read.parquet(wh.path("meta", "ledger_watermark")).agg(F.max("fact_id").alias("m")).first()
+    return 0 if row["m"] is None else int(row["m"])
+
+
+def touched_by_new_facts(wh: Warehouse, after_fact_id: int) -> DataFrame:
+    """Courier-months (courier surrogate, year, month) of facts with an id above ``after_fact_id``."""
+    new = wh.read("dds", "fct_sales").where(F.col("id") > after_fact_id).select("order_id")
+    orders = wh.read("dds", "dm_orders")
+    return orders.join(new.withColumnRenamed("order_id", "id"), "id", "left_semi").select(
+        "courier_id", F.year("ts").cast("int").alias("settlement_year"), F.month("ts").cast("int").alias("settlement_month")
+    ).distinct()
+
+
 def upsert_ledger(wh: Warehouse, computed: DataFrame) -> DataFrame:
     """Validate computed rows, merge them into their months and rewrite only those months."""
     computed = materialize(computed.select(*LEDGER_COLUMNS[1:]))
@@ -178,8 +230,19 @@ def upsert_ledger(wh: Warehouse, computed: DataFrame) -> DataFrame:
 
 
 def refresh_ledger_from_facts(wh: Warehouse, floor_scope: str = "month") -> DataFrame:
-    computed = lg.computed_ledger_rows(fact_orders(wh), wh.read("dds", "dm_courier"), floor_scope)
-    upsert_ledger(wh, computed)
+    """Restate the courier-months that facts added since the last ledger refresh touch.
+
+    Facts are frozen, so only those months can change. The fact-id watermark
+    is written after the upsert; a run that stops in between restates the
+    same months again, which changes nothing.
+    """
+    mark = ledger_watermark(wh)
+    top = wh.max_id("dds", "fct_sales")
+    if top > mark:
+        touched = materialize(touched_by_new_facts(wh, mark))
+        computed = lg.computed_ledger_rows(fact_orders(wh, touched), wh.read("dds", "dm_courier"), floor_scope)
+        upsert_ledger(wh, computed)
+        wh.spark.createDataFrame([(top,)], "fact_id long").write.mode("overwrite").parquet(wh.path("meta", "ledger_watermark"))
     return wh.read("cdm", "dm_courier_ledger")
 
 
@@ -223,12 +286,17 @@ def resumable_refresh(wh: Warehouse, pages: DataFrame, run_id: str, stop_after:
     """
     done = completed_steps(wh, run_id)
     landed = staging.LandedPages(pages)
-    orders_cache: dict[str, DataFrame] = {}
+    cache: dict[str, DataFrame] = {}
+
+    def pending() -> DataFrame:
+        if "p" not in cache:
+            cache["p"] = pending_rows(wh)
+        return cache["p"]
 
     def orders() -> DataFrame:
-        if "o" not in orders_cache:
-            orders_cache["o"] = materialize(staged_orders(wh))
-        return orders_cache["o"]
+        if "o" not in cache:
+            cache["o"] = pending_orders(pending())
+        return cache["o"]
 
     actions = {
         "stage_restaurants": lambda: (keep_raw_pages(wh, pages), record_page_rejects(wh, landed),
@@ -237,8 +305,8 @@ def resumable_refresh(wh: Warehouse, pages: DataFrame, run_id: str, stop_after:
         "stage_deliveries": lambda: stage_deliveries(wh, landed),
         "dm_courier": lambda: load_courier_dim(wh),
         "dm_restaurants": lambda: load_restaurant_dim(wh),
-        "dm_timestamps": lambda: load_time_dim(wh),
-        "dm_delivery": lambda: load_delivery_dim(wh),
+        "dm_timestamps": lambda: load_time_dim(wh, pending()),
+        "dm_delivery": lambda: load_delivery_dim(wh, pending()),
         "dm_orders": lambda: (quarantine_orders(wh, orders()), load_order_dim(wh, orders())),
         "fct_sales": lambda: load_sales_fact(wh, orders()),
         "courier_ledger": lambda: refresh_ledger_from_facts(wh),

@@ -111,3 +111,31 @@ def test_resume_matches_uninterrupted(spark, data_dir, scratch, tmp_path):
     cols = schemas.LEDGER_COLUMNS[2:]
     key = lambda rows: sorted(tuple(r[c] for c in cols) for r in rows)
     assert key(resumed.collect()) == key(whole.collect())
+
+
+def test_two_batches_equal_one(spark, data_dir, scratch, tmp_path):
+    """Detail loads and the ledger see only pending rows, yet two batches end as one."""
+    source = f"{data_dir}/sf0.01"
+    staged = spark.read.parquet(f"{source}/deliveries.parquet")
+    couriers = spark.read.parquet(f"{source}/couriers.parquet")
+    dim = spark.read.parquet(f"{source}/courier_dim.parquet")
+    part = F.abs(F.hash("order_id")) % 2
+
+    def run(root, batches):
+        wh = Warehouse(spark, root)
+        wh.append("stg", "couriers", couriers)
+        wh.append("dds", "dm_courier", dim)
+        for batch in batches:
+            wh.append("stg", "deliveries", batch)
+            refresh.load_details(wh)
+            refresh.refresh_ledger_from_facts(wh)
+        return wh
+
+    split = run(scratch, [staged.where(part == 0), staged.where(part == 1)])
+    whole = run(str(tmp_path / "whole"), [staged])
+    facts = lambda wh: sorted(tuple(r) for r in wh.read("dds", "fct_sales").drop("id", "order_id").collect())
+    assert facts(split) == facts(whole)
+    cols = [c for c in schemas.LEDGER_COLUMNS if c != "id"]
+    ledger = lambda wh: sorted(map(tuple, wh.read("cdm", "dm_courier_ledger").select(*cols).collect()), key=repr)
+    assert ledger(split) == ledger(whole)
+    assert len(ledger(whole)) > 0
