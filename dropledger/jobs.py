@@ -425,13 +425,18 @@ def streaming_fact_load(spark: SparkSession, source: str, warehouse: str | None
 
 
 def late_order_restatement(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Stage newly landed deliveries, then restate only the ledger months their new orders touch."""
+    """Stage newly landed deliveries, then restate only the ledger months their new orders touch.
+
+    New rows of orders that were already staged are ignored (facts are
+    frozen); there is no lateness limit.
+    """
     wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
-    before = wh.read("stg", "deliveries").select("order_id").distinct()
+    before = materialize(wh.read("stg", "deliveries"))
     new_rows = incremental_ingest(spark, source, wh.root)
     refresh.load_courier_dim(wh)
     new_orders = anti_join_new(new_rows.select("order_id").distinct(), before, "order_id")
-    orders = materialize(refresh.staged_orders(wh))
+    rows = before.unionByName(new_rows.join(new_orders, "order_id", "left_semi"))
+    orders = materialize(dl.order_totals(dl.deduplicate_deliveries(rows)))
     dim = wh.read("dds", "dm_courier")
     keys = materialize(ledger.touched_keys(orders, dim, new_orders))
     computed = ledger.computed_ledger_rows(orders, dim).join(keys, ledger.LEDGER_KEY, "left_semi")
