@@ -2,6 +2,7 @@
 
 from dropledger.operators.dedup import first_by
 from dropledger.operators.keys import assign_ids, max_id
+from dropledger.operators.lookup import lookup_side
 from dropledger.operators.merge import anti_join_new, upsert
 
-__all__ = ["anti_join_new", "assign_ids", "first_by", "max_id", "upsert"]
+__all__ = ["anti_join_new", "assign_ids", "first_by", "lookup_side", "max_id", "upsert"]

@@ -1,0 +1,25 @@
+"""Lookup joins against dimension-sized tables, broadcast only behind a size check.
+
+Lookups by courier meet skewed keys (one courier can hold a large share of
+all orders). A broadcast hash join has no skew at all, so a lookup side is
+broadcast when its row count is proven below ``max_rows``; beyond that the
+join stays a shuffle join and adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side broadcast to every executor, in rows (a key, an id and a name).
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so a large side is not
+    scanned to the end.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dropledger.config import MAX_YEAR, MIN_YEAR
 from dropledger.functions import calendar_parts, time_of_day, year_in_range
-from dropledger.operators import anti_join_new, assign_ids, max_id
+from dropledger.operators import anti_join_new, assign_ids, lookup_side, max_id
 from dropledger.plans.deliveries import order_level_ok
 
 
@@ -83,7 +83,7 @@ def load_dm_orders(orders: DataFrame, dm_courier: DataFrame, dm_timestamps: Data
     nothing and are left out (see ``quarantine_unloadable_orders``).
     """
     new = anti_join_new(orders.where(year_in_range(F.col("order_ts"))), dm_orders, "order_id")
-    keys = courier_keys(dm_courier)
+    keys = lookup_side(courier_keys(dm_courier))
     times = dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
     rows = (
         new.join(keys, new["courier_id"] == keys["courier_key"], "inner")
@@ -118,7 +118,7 @@ def snowflake_wide_facts(fct_sales: DataFrame, dm_orders: DataFrame, dm_courier:
     orders = dm_orders.select(
         F.col("id").alias("_oid"), F.col("courier_id").alias("_csk"), "courier_key", "ts"
     )
-    names = dm_courier.select(F.col("id").alias("_csk"), "courier_name")
+    names = lookup_side(dm_courier.select(F.col("id").alias("_csk"), "courier_name"))
     j = fct_sales.join(orders, fct_sales["order_id"] == orders["_oid"], "inner").join(names, "_csk", "inner")
     return j.select(
         "order_key", "courier_key", "courier_name",
