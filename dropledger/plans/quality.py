@@ -97,9 +97,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     for table, key in UNIQUE_KEYS:
         df = tables[table]
         value = _text(F.col(key[0])) if len(key) == 1 else F.concat_ws("|", *[_text(F.col(k)) for k in key])
-        grouped = df.groupBy(*key).agg(
-            F.count("*").alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("versions")
-        ).where(F.col("rows") > 1)
+        grouped = repeated_key_versions(df, key)
         rows = grouped.select(
             F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"), value.alias("key_value"),
             F.col("rows").cast("long"), F.col("versions").cast("long"),
@@ -108,6 +106,23 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def repeated_key_versions(df: DataFrame, key: list[str]) -> DataFrame:
+    """Key values in more than one row, with their row count and distinct full versions.
+
+    Rows are counted per key first (a map-side partial count, keys only);
+    distinct versions are then counted over the rows of repeated keys alone,
+    fetched with a semi join, so unique rows never cross a shuffle whole.
+    """
+    counts = df.groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    keys = counts.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    same_key = [df[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
+    repeated = df.join(keys, same_key, "left_semi")
+    versions = repeated.groupBy(*key).agg(F.count_distinct(F.struct(*df.columns)).alias("versions"))
+    v = versions.select(*[F.col(k).alias(f"_v_{k}") for k in key], "versions")
+    j = counts.join(v, [counts[k].eqNullSafe(v[f"_v_{k}"]) for k in key], "inner")
+    return j.select(*key, "rows", "versions")
+
+
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL child values without a parent, with the child rows carrying each."""
     out = None
