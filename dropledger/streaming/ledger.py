@@ -40,6 +40,21 @@ def _month_key(ts: str = "order_ts") -> list:
     return [F.year(ts).cast("int").alias("settlement_year"), F.month(ts).cast("int").alias("settlement_month")]
 
 
+def affected_rows(received: DataFrame, touched: DataFrame) -> DataFrame:
+    """Every received row needed to recompute the orders of the touched courier-months exactly.
+
+    An order settles in the courier-month of its first delivery, which is one
+    of its rows, so the orders of a touched month all have a row keyed to it.
+    Take all rows of those orders, then every version of their deliveries,
+    so deduplication picks the same survivors as over everything received.
+    Only semi joins against small key sets touch the received rows; no full
+    re-deduplication per micro-batch.
+    """
+    orders = received.join(touched, PAYOUT_KEY, "left_semi").select("order_id").distinct()
+    order_rows = received.join(orders, "order_id", "left_semi")
+    return received.join(order_rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
+
+
 def streaming_ledger_refresh(
     spark: SparkSession, deliveries_path: str, couriers: DataFrame, wh: Warehouse,
     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
@@ -47,24 +62,23 @@ def streaming_ledger_refresh(
     """Keep monthly courier payouts current while staged deliveries stream in.
 
     After each micro-batch the courier-months it can affect are restated from
-    all rows received so far: the months of every received row of the orders
-    whose deliveries the batch carries, before and after. Late rows restate
-    old months; there is no watermark, so nothing is dropped. The payout table
-    holds one row per courier-month and is rewritten from its untouched rows
-    plus the restated ones.
+    the rows received so far: the months of every received row of the orders
+    whose deliveries the batch carries (an order can move between months only
+    among those). Late rows restate old months; there is no watermark, so
+    nothing is dropped. The payout table holds one row per courier-month and
+    is rewritten from its untouched rows plus the restated ones.
     """
     checkpoint = checkpoint or f"{wh.root}/_streams/ledger_refresh"
     stream = watch(spark, deliveries_path, DELIVERIES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _receive(wh, batch, batch_id)
-        received = _received(wh)
+        received = _received(wh).select("*", *_month_key())
         batch_deliveries = batch.select("delivery_id").distinct()
         orders_hit = received.join(batch_deliveries, "delivery_id", "left_semi").select("order_id").distinct()
-        orders = materialize(dl.order_totals(dl.deduplicate_deliveries(received)))
-        keys_before = received.join(orders_hit, "order_id", "left_semi").select("courier_id", *_month_key())
-        keys_after = orders.join(orders_hit, "order_id", "left_semi").select("courier_id", *_month_key())
-        touched = materialize(keys_before.unionByName(keys_after).distinct())
+        touched = materialize(received.join(orders_hit, "order_id", "left_semi").select(*PAYOUT_KEY).distinct())
+        rows = affected_rows(received, touched)
+        orders = dl.order_totals(dl.deduplicate_deliveries(rows.drop(*MONTH_KEYS)))
         affected = orders.select("*", *_month_key()).join(touched, PAYOUT_KEY, "left_semi").drop(*MONTH_KEYS)
         restated = payout.courier_monthly_payout(affected, couriers)
         current = wh.read("stream", "courier_payout", MONTHLY_PAYOUT)
@@ -95,7 +109,9 @@ def streaming_fact_load(
         times = dims.load_dm_timestamps(batch, wh.read("dds", "dm_timestamps"))
         wh.append("dds", "dm_timestamps", times)
         new_ids = anti_join_new(batch.select("order_id").distinct(), wh.read("dds", "dm_orders"), "order_id")
-        rows = _received(wh).join(new_ids, "order_id", "left_semi")
+        received = _received(wh)
+        order_rows = received.join(new_ids, "order_id", "left_semi")
+        rows = received.join(order_rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
         orders = materialize(dl.order_totals(dl.deduplicate_deliveries(rows)))
         new_orders = dims.load_dm_orders(orders, wh.read("dds", "dm_courier"), wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_orders"))
         wh.append("dds", "dm_orders", new_orders)
