@@ -68,3 +68,20 @@ def test_streaming_page_quarantine_matches_batch(spark, data_dir, scratch):
     got = streaming.streaming_page_quarantine(spark, landing, wh, checkpoint=ck, max_files_per_trigger=1)
     assert _rows(got) == expected
     assert _rows(streaming.streaming_page_quarantine(spark, landing, wh, checkpoint=ck)) == expected
+
+
+def test_streaming_fact_load_matches_batch(spark, data_dir, scratch):
+    """Orders arrive whole in one micro-batch each (split by order), so facts equal the batch load."""
+    from dropledger import jobs
+
+    source = f"{data_dir}/sf0.001"
+    deliveries = read_table(spark, source, "deliveries")
+    landing = os.path.join(scratch, "landing")
+    _land(deliveries, landing, "order_id", 3)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.append("dds", "dm_courier", read_table(spark, source, "courier_dim"))
+    got = streaming.streaming_fact_load(spark, landing, read_table(spark, source, "couriers"), wh, max_files_per_trigger=1)
+    expected = jobs.load_fct_sales(spark, source, warehouse=os.path.join(scratch, "batch"))
+    key = lambda df: sorted(map(tuple, df.drop("id", "order_id", "courier_id").collect()))
+    assert key(got) == key(expected)
+    assert got.count() > 0
