@@ -144,9 +144,12 @@ def restaurant_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
 
 # --- warehouse loads ----------------------------------------------------------
 
-def _warehouse(spark: SparkSession, source: str, warehouse: str | None, tables: list[str]) -> Warehouse:
+def _warehouse(
+    spark: SparkSession, source: str, warehouse: str | None, tables: list[str], read_only: tuple[str, ...] = ()
+) -> Warehouse:
+    """The warehouse a job writes to: ``tables`` are copied in once, ``read_only`` ones read in place."""
     wh = Warehouse(spark, warehouse) if warehouse else Warehouse.scratch(spark)
-    return wh.seed(source, tables)
+    return wh.seed(source, tables).attach(source, list(read_only))
 
 
 def create_layers(spark: SparkSession, source: str, warehouse: str | None = None, reset: bool = False) -> DataFrame:
@@ -157,25 +160,25 @@ def create_layers(spark: SparkSession, source: str, warehouse: str | None = None
 
 def load_dm_courier(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append the snapshot's new couriers to the courier dimension; returns the appended rows."""
-    wh = _warehouse(spark, source, warehouse, ["couriers", "courier_dim"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim"], read_only=("couriers",))
     return refresh.load_courier_dim(wh)
 
 
 def load_dm_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append the snapshot's new restaurants to the restaurant dimension; returns the appended rows."""
-    wh = _warehouse(spark, source, warehouse, ["restaurants"])
+    wh = _warehouse(spark, source, warehouse, [], read_only=("restaurants",))
     return refresh.load_restaurant_dim(wh)
 
 
 def load_dm_timestamps(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen order times with calendar parts; out-of-range years go to quarantine."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    wh = _warehouse(spark, source, warehouse, [], read_only=("deliveries",))
     return refresh.load_time_dim(wh)
 
 
 def load_dm_delivery(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen deliveries filed under their order's time id."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries"])
+    wh = _warehouse(spark, source, warehouse, [], read_only=("deliveries",))
     pending = refresh.pending_rows(wh)
     refresh.load_time_dim(wh, pending)
     return refresh.load_delivery_dim(wh, pending)
@@ -183,7 +186,7 @@ def load_dm_delivery(spark: SparkSession, source: str, warehouse: str | None = N
 
 def load_dm_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen orders with courier and time surrogates; unloadable orders go to quarantine."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim"], read_only=("deliveries", "couriers"))
     refresh.load_courier_dim(wh)
     pending = refresh.pending_rows(wh)
     refresh.load_time_dim(wh, pending)
@@ -204,20 +207,20 @@ def _load_facts(wh: Warehouse) -> DataFrame:
 
 def load_fct_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append a frozen sales fact per loaded order without one; returns the appended facts."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim"], read_only=("deliveries", "couriers"))
     return _load_facts(wh)
 
 
 def snowflake_wide_facts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Each sales fact joined to its order, courier and settlement month."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim"], read_only=("deliveries", "couriers"))
     _load_facts(wh)
     return dims.snowflake_wide_facts(wh.read("dds", "fct_sales"), wh.read("dds", "dm_orders"), wh.read("dds", "dm_courier"))
 
 
 def courier_ledger(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Recompute every courier-month and upsert it into the ledger; returns the whole ledger."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim", "courier_ledger"], read_only=("deliveries", "couriers"))
     refresh.load_courier_dim(wh)
     return refresh.refresh_ledger_from_orders(wh, refresh.staged_orders(wh))
 
@@ -227,7 +230,7 @@ def ledger_month_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Recompute and upsert only the settlement months from ``first`` to ``last`` (inclusive)."""
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    wh = _warehouse(spark, source, warehouse, ["courier_dim", "courier_ledger"], read_only=("deliveries", "couriers"))
     refresh.load_courier_dim(wh)
     computed = ledger.computed_ledger_rows(refresh.staged_orders(wh), wh.read("dds", "dm_courier"))
     refresh.upsert_ledger(wh, computed.where(ledger.month_in_range(first, last)))
@@ -257,7 +260,7 @@ def refresh_warehouse(spark: SparkSession, source: str, warehouse: str | None =
 
 def stage_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staged restaurants with the latest complete landed batch, else keep them."""
-    wh = _warehouse(spark, source, warehouse, ["restaurants"])
+    wh = _warehouse(spark, source, warehouse, [], read_only=("restaurants",))
     landed = _landed(spark, source)
     refresh.record_page_rejects(wh, landed)
     return refresh.stage_snapshot(wh, landed, FEED_RESTAURANTS)
@@ -265,7 +268,7 @@ def stage_restaurants(spark: SparkSession, source: str, warehouse: str | None =
 
 def stage_couriers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staged couriers with the latest complete landed batch, else keep them."""
-    wh = _warehouse(spark, source, warehouse, ["couriers"])
+    wh = _warehouse(spark, source, warehouse, [], read_only=("couriers",))
     landed = _landed(spark, source)
     refresh.record_page_rejects(wh, landed)
     return refresh.stage_snapshot(wh, landed, FEED_COURIERS)
@@ -430,7 +433,7 @@ def late_order_restatement(spark: SparkSession, source: str, warehouse: str | No
     New rows of orders that were already staged are ignored (facts are
     frozen); there is no lateness limit.
     """
-    wh = _warehouse(spark, source, warehouse, ["deliveries", "couriers", "courier_dim", "courier_ledger"])
+    wh = _warehouse(spark, source, warehouse, ["deliveries", "courier_dim", "courier_ledger"], read_only=("couriers",))
     before = materialize(wh.read("stg", "deliveries"))
     new_rows = incremental_ingest(spark, source, wh.root)
     refresh.load_courier_dim(wh)

@@ -35,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attached: dict[tuple[str, str], tuple[str, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -59,9 +60,12 @@ class Warehouse:
     # --- reads ---------------------------------------------------------------
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table; a table never written reads as empty with its declared schema."""
+        """Read a table; an attached source table stands in for one never written, else it reads empty."""
         schema = schema or self.schema(layer, name)
         if not self.exists(layer, name):
+            if (layer, name) in self.attached:
+                folder, table = self.attached[(layer, name)]
+                return conform(read_table(self.spark, folder, table), schema)
             return self.spark.createDataFrame([], schema)
         return conform(self.spark.read.parquet(self.path(layer, name)), schema)
 
@@ -116,13 +120,23 @@ class Warehouse:
                 rows.append((layer, name, len(schema.fields)))
         return self.spark.createDataFrame(rows, "layer string, table_name string, columns int")
 
+    def attach(self, source: str, tables: list[str]) -> "Warehouse":
+        """Read input tables of a source folder in place, for tables this run only reads.
+
+        Nothing is copied. A write to an attached table would start a new
+        warehouse table without the source rows, so seed tables that are written.
+        """
+        for t in tables:
+            self.attached[SEED_TABLES[t]] = (source, t)
+        return self
+
     def seed(self, source: str, tables: list[str] | None = None) -> "Warehouse":
         """Load input tables of a source folder into their warehouse places, once.
 
         Used to start a warehouse from existing staging, dimension and ledger
         tables; a table already present in the warehouse is left alone.
         """
-        for t in tables or list(SEED_TABLES):
+        for t in (list(SEED_TABLES) if tables is None else tables):
             layer, name = SEED_TABLES[t]
             if not self.exists(layer, name):
                 self.append(layer, name, read_table(self.spark, source, t))
