@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,18 +14,18 @@ def first_by(
     order: Sequence[Column | str],
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the row that sorts first by ``order`` (ascending).
+    """One row per ``keys``: the row that sorts first by ``order`` (ascending, NULLs first).
 
-    Implemented as ``min`` of a struct whose leading fields are the sort keys,
-    so the work is one shuffle on ``keys`` with a map-side partial minimum: a
-    key repeated many times never gathers its rows in one task. Struct fields
-    compare in order, strings in binary order; NULL fields sort first, so put
-    ``col.isNull()`` ahead of a column that should sort NULLs last.
+    Written as ``row_number() = 1`` over the key, which Spark plans as a
+    per-task group limit before the shuffle and a final one after it: each
+    task forwards at most one row per key, so a key repeated a huge number of
+    times never gathers its rows in one task, and unique keys cost one sort
+    and one shuffle. Put ``col.isNull()`` ahead of a column whose NULLs should
+    sort last. Rows tied on every ordering column are interchangeable only
+    when the order covers every column; otherwise any one of them is kept.
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    sort_fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)]
-    payload = [F.col(c).alias(c) for c in columns]
-    best = F.min(F.struct(*sort_fields, F.struct(*payload).alias("_row"))).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    ranked = df.select(*keys, *columns, F.row_number().over(w).alias("_first"))
+    return ranked.where(F.col("_first") == 1).select(*keys, *columns)
