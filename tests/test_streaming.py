@@ -82,6 +82,9 @@ def test_streaming_fact_load_matches_batch(spark, data_dir, scratch):
     wh.append("dds", "dm_courier", read_table(spark, source, "courier_dim"))
     got = streaming.streaming_fact_load(spark, landing, read_table(spark, source, "couriers"), wh, max_files_per_trigger=1)
     expected = jobs.load_fct_sales(spark, source, warehouse=os.path.join(scratch, "batch"))
-    key = lambda df: sorted(map(tuple, df.drop("id", "order_id", "courier_id").collect()))
+
+    def key(df):
+        return sorted(map(tuple, df.drop("id", "order_id", "courier_id").collect()))
+
     assert key(got) == key(expected)
     assert got.count() > 0

@@ -109,7 +109,10 @@ def test_resume_matches_uninterrupted(spark, data_dir, scratch, tmp_path):
     resumed = jobs.resume_interrupted_refresh(spark, source, warehouse=scratch, interrupted_after="dm_delivery")
     whole = jobs.refresh_warehouse(spark, source, warehouse=str(tmp_path / "whole"))
     cols = schemas.LEDGER_COLUMNS[2:]
-    key = lambda rows: sorted(tuple(r[c] for c in cols) for r in rows)
+
+    def key(rows):
+        return sorted(tuple(r[c] for c in cols) for r in rows)
+
     assert key(resumed.collect()) == key(whole.collect())
 
 
@@ -133,9 +136,14 @@ def test_two_batches_equal_one(spark, data_dir, scratch, tmp_path):
 
     split = run(scratch, [staged.where(part == 0), staged.where(part == 1)])
     whole = run(str(tmp_path / "whole"), [staged])
-    facts = lambda wh: sorted(tuple(r) for r in wh.read("dds", "fct_sales").drop("id", "order_id").collect())
-    assert facts(split) == facts(whole)
     cols = [c for c in schemas.LEDGER_COLUMNS if c != "id"]
-    ledger = lambda wh: sorted(map(tuple, wh.read("cdm", "dm_courier_ledger").select(*cols).collect()), key=repr)
+
+    def facts(wh):
+        return sorted(tuple(r) for r in wh.read("dds", "fct_sales").drop("id", "order_id").collect())
+
+    def ledger(wh):
+        return sorted(map(tuple, wh.read("cdm", "dm_courier_ledger").select(*cols).collect()), key=repr)
+
+    assert facts(split) == facts(whole)
     assert ledger(split) == ledger(whole)
     assert len(ledger(whole)) > 0
