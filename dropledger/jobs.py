@@ -55,6 +55,14 @@ def tiered_payout_per_order(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def courier_payout_statement(spark: SparkSession, source: str) -> DataFrame:
+    """Per courier-month: payout, tier, deliveries and orders held back by a load rule."""
+    orders = _orders(spark, source)
+    couriers = read_table(spark, source, "couriers")
+    held = dl.quarantine_unloadable_orders(orders, dl.known_courier_keys(couriers))
+    return payout.courier_payout_statement(orders, couriers, held)
+
+
 def courier_month_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Exact sums behind the payout per courier and month, before tiers."""
     return payout.courier_month_rollup(_orders(spark, source), read_table(spark, source, "couriers"))

@@ -28,6 +28,7 @@ m AS (
   SELECT courier_id,
     CAST(year(order_ts) AS INTEGER) AS settlement_year, CAST(month(order_ts) AS INTEGER) AS settlement_month,
     CAST(count(*) AS BIGINT) AS n, sum(total_sum) AS t, sum(tip_sum) AS p, CAST(sum(rate) AS BIGINT) AS s,
+    CAST(sum(delivery_count) AS BIGINT) AS deliveries_count,
     sum(greatest(total_sum * 0.05, 100.00)) AS po0, sum(greatest(total_sum * 0.07, 150.00)) AS po1,
     sum(greatest(total_sum * 0.08, 175.00)) AS po2, sum(greatest(total_sum * 0.10, 200.00)) AS po3
   FROM lo GROUP BY ALL

@@ -48,6 +48,7 @@ def month_aggregates(orders: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFr
         F.sum("total_sum").cast(WIDE_MONEY).alias("orders_total_sum"),
         F.sum("tip_sum").cast(WIDE_MONEY).alias("tips_sum"),
         F.sum("rate").cast("long").alias("rate_sum"),
+        F.sum("delivery_count").cast("long").alias("deliveries_count"),
         *per_order,
     )
 
@@ -162,3 +163,29 @@ def payout_mode_comparison(orders: DataFrame, couriers: DataFrame) -> DataFrame:
     return both.select(
         "*", money(F.col("per_order_payout") - F.col("monthly_payout")).alias("difference")
     )
+
+
+def courier_payout_statement(orders: DataFrame, couriers: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """A payout statement per courier-month: what is paid, under which tier, for how much work.
+
+    Joins the monthly payout (monthly minimum) with the month's delivery count
+    and the number of the courier's orders held back by a load rule in that
+    month, so a courier can see what was paid and what was not. Courier-months
+    with only held-back orders get no statement. ``quarantined`` has the
+    columns of ``quarantine_unloadable_orders``.
+    """
+    agg = month_aggregates(orders)
+    named = agg.join(courier_names(couriers), "courier_id", "inner").where(~name_too_long(F.col("courier_name")))
+    paid = payout_measures(named, "month")
+    held = quarantined.groupBy(
+        "courier_id",
+        F.year("order_ts").cast("int").alias("settlement_year"),
+        F.month("order_ts").cast("int").alias("settlement_month"),
+    ).agg(F.count("*").cast("long").alias("quarantined_orders"))
+    j = paid.join(held, ["courier_id", *MONTH_KEYS], "left")
+    return j.select(
+        "courier_id", "courier_name", *MONTH_KEYS, "orders_count", "deliveries_count",
+        F.coalesce(F.col("quarantined_orders"), F.lit(0).cast("long")).alias("quarantined_orders"),
+        "share_pct", "paid_minimum", money(F.col("orders_total_sum")).alias("orders_total_sum"),
+        "courier_order_sum", "courier_tips_sum", "courier_reward_sum",
+    )
