@@ -34,11 +34,14 @@ def month_aggregates(orders: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFr
 
     Applies the order-level load rules first; the courier check is left to the
     caller, who joins courier-months (far fewer rows than orders) to couriers.
+    Orders that carry ``delivery_count`` also give ``deliveries_count``.
     """
     ok = orders.where(order_level_ok())
     per_order = [
         F.sum(tier_payout(F.col("total_sum"), t)).alias(f"_per_order_{i}") for i, t in enumerate(tiers)
     ]
+    if "delivery_count" in orders.columns:
+        per_order.append(F.sum("delivery_count").cast("long").alias("deliveries_count"))
     return ok.groupBy(
         "courier_id",
         F.year("order_ts").cast("int").alias("settlement_year"),
@@ -48,7 +51,6 @@ def month_aggregates(orders: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFr
         F.sum("total_sum").cast(WIDE_MONEY).alias("orders_total_sum"),
         F.sum("tip_sum").cast(WIDE_MONEY).alias("tips_sum"),
         F.sum("rate").cast("long").alias("rate_sum"),
-        F.sum("delivery_count").cast("long").alias("deliveries_count"),
         *per_order,
     )
 
