@@ -147,3 +147,18 @@ def test_two_batches_equal_one(spark, data_dir, scratch, tmp_path):
     assert facts(split) == facts(whole)
     assert ledger(split) == ledger(whole)
     assert len(ledger(whole)) > 0
+
+
+def test_backfill_touches_only_its_months(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.01"
+    before = spark.read.parquet(f"{source}/courier_ledger.parquet")
+    in_range = jobs.ledger_month_backfill(spark, source, first=(2023, 3), last=(2023, 5), warehouse=scratch)
+    months = {(r.settlement_year, r.settlement_month) for r in in_range.collect()}
+    assert months and months <= {(2023, 3), (2023, 4), (2023, 5)}
+    after = Warehouse(spark, scratch).read("cdm", "dm_courier_ledger")
+    outside = "NOT (settlement_year = 2023 AND settlement_month BETWEEN 3 AND 5)"
+
+    def rows(df):
+        return sorted(map(tuple, df.where(outside).select(*schemas.LEDGER_COLUMNS).collect()))
+
+    assert rows(after) == rows(before)
