@@ -85,7 +85,10 @@ def train(texts: dict[str, list[bytes]], least: int = 3, most_nodes: int = 60_00
     A byte sequence is kept if it occurs ``least`` times in all languages together;
     if more than ``most_nodes`` of one length do, the most frequent are kept.
     """
-    languages = sorted(texts)
+    languages = sorted(name for name in texts if any(texts[name]))
+    if not languages:
+        none = np.empty((0, 2), np.float32)
+        return LanguageModel([], np.zeros(256, np.int32), np.full((2, 1), DEAD, np.int32), none, none)
     parts = [(i, t) for i, name in enumerate(languages) for t in texts[name] if t]
     data = fold(np.frombuffer(b"".join(t for _, t in parts), np.uint8))
     sizes = np.array([len(t) for _, t in parts], np.int64)
