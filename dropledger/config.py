@@ -46,11 +46,8 @@ MAX_YEAR = 2499
 # Ingest cursor used when nothing is staged yet.
 DEFAULT_CURSOR_START = dt.datetime(2022, 6, 1, 0, 0, 0)
 
-# Source paging: rows per page, page cap of the offset-paged collections and
-# round cap of the cursor-paged delivery feed.
+# Rows per page of the source.
 PAGE_SIZE = 50
-OFFSET_PAGE_CAP = 300
-CURSOR_ROUND_CAP = 1000
 
 # Longest courier name the ledger stores, in Unicode code points.
 MAX_NAME_LENGTH = 50

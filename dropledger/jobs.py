@@ -22,7 +22,6 @@ from dropledger.plans import ledger, payout, quality, refresh, reports, staging
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
 from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
-from dropledger.sources import paged
 from dropledger.schemas import DELIVERY_COLUMNS
 from dropledger.sources.tables import read_table, table_path
 from dropledger import streaming
@@ -161,8 +160,12 @@ def _warehouse(
 
 
 def create_layers(spark: SparkSession, source: str, warehouse: str | None = None, reset: bool = False) -> DataFrame:
-    """Create the staging, detail and mart tables, seeded from ``source``; ``reset`` empties them."""
-    wh = _warehouse(spark, source, warehouse, list(SEED_TABLES))
+    """Create the staging, detail and mart tables that are missing; ``reset`` empties all.
+
+    Returns each table's layer, name, number of columns and rows. A warehouse of its own
+    reads the tables of ``source`` in place.
+    """
+    wh = _warehouse(spark, source, warehouse, [], read_only=() if warehouse else tuple(SEED_TABLES))
     return wh.create_layers(reset=reset)
 
 
@@ -455,21 +458,6 @@ def late_order_restatement(spark: SparkSession, source: str, warehouse: str | No
     return ledger.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)
 
 
-def offset_paged_read(spark: SparkSession, source: str) -> DataFrame:
-    """Courier and restaurant records as offset-paged reads of each landed batch return them."""
-    landed = _landed(spark, source)
-    return paged.offset_paged_read(landed.pages, landed.records, landed.summary)
-
-
-def cursor_paged_rounds(spark: SparkSession, source: str) -> DataFrame:
-    """Landed deliveries at or past the cursor, numbered into rounds of 50 in cursor order."""
-    landed = _landed(spark, source)
-    deliveries = read_table(spark, source, "deliveries")
-    since = landed.accepted_deliveries().where(F.col("delivery_ts") >= staging.cursor_value(deliveries))
-    candidates = staging.first_fetch_per_delivery(anti_join_new(since, deliveries, "delivery_id"))
-    return paged.cursor_paged_rounds(candidates.select(*DELIVERY_COLUMNS))
-
-
 def resume_interrupted_refresh(spark: SparkSession, source: str, warehouse: str | None = None,
                                interrupted_after: str = "dm_timestamps") -> DataFrame:
     """Run a refresh that stops after ``interrupted_after``, then resume it to the end."""
@@ -478,3 +466,23 @@ def resume_interrupted_refresh(spark: SparkSession, source: str, warehouse: str
     run_id = uuid.uuid4().hex
     refresh.resumable_refresh(wh, pages, run_id, stop_after=interrupted_after)
     return refresh.resumable_refresh(wh, pages, run_id)
+
+
+def ingest_lag_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per feed batch, how long after the order its deliveries were fetched."""
+    return reports.ingest_lag_report(staging.first_fetch_per_delivery(_landed(spark, source).accepted_deliveries()))
+
+
+def courier_tier_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Months in which a courier's payout tier changed, and what that did to the payout."""
+    return payout.courier_tier_changes(_orders(spark, source), read_table(spark, source, "couriers"))
+
+
+def overlong_name_payouts(spark: SparkSession, source: str) -> DataFrame:
+    """Payouts that the ledger cannot hold because of the length of the courier's name."""
+    return payout.overlong_name_payouts(_orders(spark, source), read_table(spark, source, "couriers"))
+
+
+def courier_delivery_times(spark: SparkSession, source: str) -> DataFrame:
+    """Per courier and month, how long deliveries took: median, slow tail and longest."""
+    return reports.courier_delivery_times(deduplicate_deliveries(spark, source))

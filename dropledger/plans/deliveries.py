@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dropledger.config import MAX_YEAR, MIN_YEAR
 from dropledger.functions import round_half_up_mean, year_in_range
-from dropledger.operators import first_by, lookup_side
+from dropledger.operators import first_by
 from dropledger.schemas import DELIVERY_COLUMNS, MONEY
 
 # Order in which the surviving version of a repeated delivery is chosen.
@@ -88,7 +88,7 @@ def order_level_ok(min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> F.Colu
 
 def with_courier_known(orders: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Flag orders whose courier key is known (exact match)."""
-    flags = lookup_side(known_keys.select(F.col("courier_key").alias("_ck"), F.lit(True).alias("_known")))
+    flags = known_keys.select(F.col("courier_key").alias("_ck"), F.lit(True).alias("_known"))
     j = orders.join(flags, orders["courier_id"] == flags["_ck"], "left")
     return j.select(*orders.columns, F.coalesce(F.col("_known"), F.lit(False)).alias("courier_known"))
 
@@ -108,5 +108,5 @@ def quarantine_unloadable_orders(orders: DataFrame, known_keys: DataFrame) -> Da
 def loadable_orders(orders: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Orders passing every load rule."""
     ok = orders.where(order_level_ok())
-    keys = lookup_side(known_keys)
+    keys = known_keys
     return ok.join(keys, ok["courier_id"] == keys["courier_key"], "left_semi")

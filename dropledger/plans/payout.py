@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.config import (
@@ -126,11 +126,30 @@ def payout_output(rows: DataFrame, key_columns: Sequence[str] = ("courier_id", "
     )
 
 
-def long_name_violations(orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Computed payout rows left out because the courier name is too long for the ledger."""
-    rows = _named_payout_rows(orders, couriers, "month")
-    return rows.where(name_too_long(F.col("courier_name"))).select(
-        "courier_id", "courier_name", *MONTH_KEYS, F.char_length("courier_name").alias("length")
+def overlong_name_payouts(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Payouts left out of the ledger because the courier's name is too long for it."""
+    rows = _named_payout_rows(orders, couriers, "month").where(name_too_long(F.col("courier_name")))
+    return rows.select(
+        "courier_id", *MONTH_KEYS, "courier_name", F.char_length("courier_name").alias("name_length"),
+        "orders_count", "courier_order_sum", "courier_tips_sum", "courier_reward_sum",
+    )
+
+
+def courier_tier_changes(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Courier-months whose tier differs from the courier's latest earlier month.
+
+    ``payout_at_previous_tier`` is what the month would have paid under that tier.
+    """
+    known = month_aggregates(orders).join(known_courier_keys(couriers).withColumnRenamed("courier_key", "courier_id"), "courier_id", "left_semi")
+    tiers = payout_measures(known, "month").withColumn("tier", tier_index(F.col("rate_sum"), F.col("orders_count")))
+    earlier = Window.partitionBy("courier_id").orderBy(*MONTH_KEYS)
+    before = {"previous_year": MONTH_KEYS[0], "previous_month": MONTH_KEYS[1], "previous_share_pct": "share_pct",
+              "previous_rate_avg": "rate_avg", "previous_tier": "tier"}
+    compared = tiers.select("*", *[F.lag(column).over(earlier).alias(name) for name, column in before.items()])
+    pays = lambda tier: money(F.greatest(F.col("orders_total_sum") * tier_share(F.col(tier)), tier_minimum(F.col(tier))))
+    return compared.where(F.col("previous_share_pct") != F.col("share_pct")).select(
+        "courier_id", *MONTH_KEYS, "previous_year", "previous_month", "previous_share_pct", "share_pct",
+        "previous_rate_avg", "rate_avg", pays("tier").alias("payout"), pays("previous_tier").alias("payout_at_previous_tier"),
     )
 
 

@@ -32,12 +32,11 @@ STEPS = (
 
 
 def keep_raw_pages(wh: Warehouse, pages: DataFrame) -> None:
-    """Append landed pages of (feed, batch) pairs not yet kept; earlier batches are never rewritten."""
+    """Append landed fetches not yet kept; what an earlier landing kept is never rewritten."""
     path_exists = wh.exists("raw", "feed_pages")
     new = pages.select(*RAW_PAGES)
     if path_exists:
-        kept = wh.spark.read.parquet(wh.path("raw", "feed_pages")).select("feed", "batch_id").distinct()
-        new = new.join(kept, ["feed", "batch_id"], "left_anti")
+        new = anti_join_new(new, wh.spark.read.parquet(wh.path("raw", "feed_pages")), "page_id")
     new.write.mode("append").partitionBy("feed", "batch_id").parquet(wh.path("raw", "feed_pages"))
 
 

@@ -3,14 +3,17 @@
 Layout under one root folder: ``stg/<table>``, ``dds/<table>``,
 ``cdm/<table>`` (the ledger partitioned by settlement year and month), plus
 ``raw/feed_pages`` (landed pages by feed and batch) and ``quarantine/<name>``.
-Writes are Spark writes: append for insert-only tables, overwrite for staged
-snapshots, dynamic partition overwrite for the ledger's touched months. A
-frame that reads the table it replaces is materialised first, so the write
-never reads its own output. One writer per warehouse is assumed.
+Each table's folder holds numbered versions (``v1``, ``v2``, ...), of which the
+latest complete one counts. Writes are Spark writes: append for insert-only
+tables, a new version for staged snapshots, dynamic partition overwrite for the
+ledger's touched months. One writer per warehouse is assumed, and old versions
+are left for the owner of the warehouse to remove.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,17 +60,31 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         return bool(p.getFileSystem(conf).exists(p))
 
+    def versions(self, layer: str, name: str) -> list[int]:
+        """Numbers of a table's complete versions, ascending."""
+        if not self.exists(layer, name):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("v")]
+        return sorted(int(p.getName()[1:]) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def data(self, layer: str, name: str) -> str:
+        """Folder of a table's latest complete version (of the first one for a new table)."""
+        return f"{self.path(layer, name)}/v{max(self.versions(layer, name), default=1)}"
+
     # --- reads ---------------------------------------------------------------
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table; an attached source table stands in for one never written, else it reads empty."""
         schema = schema or self.schema(layer, name)
-        if not self.exists(layer, name):
+        if not self.versions(layer, name):
             if (layer, name) in self.attached:
                 folder, table = self.attached[(layer, name)]
                 return conform(read_table(self.spark, folder, table), schema)
             return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(self.path(layer, name)), schema)
+        return conform(self.spark.read.schema(schema).parquet(self.data(layer, name)), schema)
 
     # --- writes --------------------------------------------------------------
 
@@ -77,27 +94,33 @@ class Warehouse:
         parts = schemas.PARTITIONING.get(name)
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(self.data(layer, name))
 
     def overwrite(self, layer: str, name: str, df: DataFrame, schema: StructType | None = None) -> None:
-        """Replace a whole table; ``df`` may read the table it replaces."""
+        """Replace a whole table; ``df`` may read the table it replaces.
+
+        The rows become a new version, which counts once it is complete. Until
+        then, and if the write stops midway, readers see the old one.
+        """
         schema = schema or self.schema(layer, name)
-        fixed = materialize(conform(df, schema))
-        writer = fixed.write.mode("overwrite")
+        version = max(self.versions(layer, name), default=0) + 1
+        writer = conform(df, schema).write.mode("overwrite")
         parts = schemas.PARTITIONING.get(name)
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(f"{self.path(layer, name)}/v{version}")
 
     def overwrite_partitions(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace only the partitions ``df`` has rows for (dynamic partition overwrite)."""
         parts = schemas.PARTITIONING[name]
+        if not self.versions(layer, name):
+            return self.overwrite(layer, name, df)
         fixed = materialize(conform(df, self.schema(layer, name)))
         (
             fixed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
-            .parquet(self.path(layer, name))
+            .parquet(self.data(layer, name))
         )
 
     # --- setup ---------------------------------------------------------------
@@ -105,20 +128,19 @@ class Warehouse:
     def create_layers(self, reset: bool = False) -> DataFrame:
         """Create every declared table (empty) if missing; with ``reset``, empty them all.
 
-        Returns one row per table: layer, name, and its column count.
+        Returns one row per table: layer, name, number of columns and of rows. A
+        reset also forgets which facts the ledger has seen.
         """
-        rows = []
+        counts = []
         for layer, tables in schemas.LAYERS.items():
             for name, schema in tables.items():
-                if reset or not self.exists(layer, name):
-                    empty = self.spark.createDataFrame([], schema)
-                    writer = empty.write.mode("overwrite")
-                    parts = schemas.PARTITIONING.get(name)
-                    if parts:
-                        writer = writer.partitionBy(*parts)
-                    writer.parquet(self.path(layer, name))
-                rows.append((layer, name, len(schema.fields)))
-        return self.spark.createDataFrame(rows, "layer string, table_name string, columns int")
+                if reset or not (self.versions(layer, name) or (layer, name) in self.attached):
+                    self.overwrite(layer, name, self.spark.createDataFrame([], schema))
+                table = F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(len(schema.fields)).alias("columns")
+                counts.append(self.read(layer, name).agg(F.count("*").alias("rows")).select(*table, "rows"))
+        if reset:
+            self.spark.createDataFrame([(0,)], "fact_id long").write.mode("overwrite").parquet(self.path("meta", "ledger_watermark"))
+        return reduce(DataFrame.unionByName, counts)
 
     def attach(self, source: str, tables: list[str]) -> "Warehouse":
         """Read input tables of a source folder in place, for tables this run only reads.
@@ -138,7 +160,7 @@ class Warehouse:
         """
         for t in (list(SEED_TABLES) if tables is None else tables):
             layer, name = SEED_TABLES[t]
-            if not self.exists(layer, name):
+            if not self.versions(layer, name):
                 self.append(layer, name, read_table(self.spark, source, t))
         return self
 

@@ -190,7 +190,7 @@ def record_analysis(pages: DataFrame, exploded: DataFrame | None = None) -> Data
         + [_has("rate") & ~_is_json_null("rate") & _rate_value().isNull()]
         + [_has(k) & _money_value(k).isNull() for k in MONEY_KEYS]
     )
-    snapshot_bad = _type("_id") != "STRING"
+    snapshot_bad = _any([_type("_id") != "STRING", _has("name") & ~_is_json_null("name") & (_type("name") != "STRING")])
     bad_value = _by_feed(
         {FEED_RESTAURANTS: snapshot_bad, FEED_COURIERS: snapshot_bad, FEED_DELIVERIES: delivery_bad},
         F.lit(False),

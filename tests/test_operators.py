@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dropledger.operators import anti_join_new, assign_ids, first_by, lookup_side
+from dropledger.operators import anti_join_new, assign_ids, first_by
 
 
 def test_assign_ids_on_empty_input(spark):
@@ -12,17 +12,6 @@ def test_assign_ids_on_empty_input(spark):
     assert out.columns == ["id", "k"] and out.count() == 0
 
 
-def test_lookup_side_broadcasts_only_below_limit(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-
-    def plan(side):
-        return big.join(side, "k")._jdf.queryExecution().optimizedPlan().toString()
-
-    assert "broadcast" in plan(lookup_side(small, max_rows=2)).lower()
-    assert "broadcast" not in plan(lookup_side(small, max_rows=1)).lower()
-
-
 def test_first_by_and_anti_join(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", None, "z"), ("b", 3, "w")], "k string, o int, v string")
     got = sorted(map(tuple, first_by(df, ["k"], [F.col("o").isNull(), F.col("o")]).collect()))
