@@ -15,7 +15,7 @@ copies,
 * within a band's bucket every text is first compared with the text that shares most
   buckets with others, usually the one the others were copied from;
 * only buckets that still hold different groups are compared pair by pair, in blocks of
-  bounded size, by their signatures; pairs that may be similar enough are then verified.
+  bounded size: first by signature, then, if that leaves a chance, by their shingles.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropledger.llm.batches import as_binary, chunks, offsets_and_bytes
+from dropledger.llm.batches import as_binary, chunks, offsets_and_bytes, ragged
 from dropledger.llm.components import connected_components
 from dropledger.llm.shingles import ODD, distinct_shingles, mix, powers, word_hashes
 from dropledger.session import materialize
@@ -38,6 +38,7 @@ SIMILAR = 0.8
 #: Estimates at least this high are verified: over three standard deviations below SIMILAR.
 MAYBE_SIMILAR = 0.68
 BLOCK = 512
+BAND_BITS = 31  # the lowest bits of a bucket's number name its band
 
 
 def signatures(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -123,8 +124,12 @@ def central_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of texts of different groups that share a bucket and may be similar by their signatures."""
+def remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, groups: DataFrame, similar: float) -> DataFrame:
+    """Links ``a``, ``b`` between texts of different groups that share a bucket.
+
+    Signatures rule out most pairs, the shingle sets decide the others. Both happen where
+    two blocks of a bucket meet, so only links leave the task, one per text and group.
+    """
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
     mixed = mixed.where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
@@ -134,22 +139,34 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame) -
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = open_.select("bucket", "id", "component", "block", other.alias("other"))
     met = met.select("bucket", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "id", "component", "block")
-    met = met.join(classes.select("id", "signature"), "id")
+    met = met.join(classes.select("id", "signature"), "id").join(sets, "id")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         ids, component, block = (np.asarray(table.column(c)) for c in ("id", "component", "block"))
         signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u4").reshape(-1, REGISTERS)
-        left, right = key[1].as_py(), key[2].as_py()
-        a, b = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        found = []
-        for i in a:
+        shingles = table.column("shingles").combine_chunks()
+        ends, flat = np.asarray(shingles.offsets).astype(np.int64), np.asarray(shingles.values)
+        sizes = np.diff(ends)
+        band, left, right = key[0].as_py() & BAND_BITS, key[1].as_py(), key[2].as_py()
+        b, found = np.flatnonzero(block == right), []
+        for i in np.flatnonzero(block == left):
             rest = b[(component[b] != component[i]) & ((left != right) | (ids[b] > ids[i]))]
-            alike = (signed[rest] == signed[i]).mean(1) >= MAYBE_SIMILAR
-            found.append(np.column_stack([np.full(alike.sum(), ids[i]), ids[rest[alike]]]))
-        pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-        return pa.table({"a": pairs.min(1), "b": pairs.max(1)} if len(pairs) else {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-    return met.groupBy("bucket", "left", "right").applyInArrow(compare, "a long, b long").distinct()
+            equal = signed[rest] == signed[i]
+            rest, equal = rest[near := equal.mean(1) >= MAYBE_SIMILAR], equal[near]
+            # A pair that agrees in several bands is compared in the bucket of the first.
+            rest = rest[equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band]
+            if len(rest):
+                own = np.sort(flat[ends[i] : ends[i + 1]])
+                theirs = flat[ragged(ends[rest], sizes[rest])]
+                at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+                shared = np.add.reduceat(own[at] == theirs, np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
+                rest = rest[shared / (sizes[rest] + len(own) - shared) >= similar]
+                rest = rest[np.unique(component[rest], return_index=True)[1]]
+                found.append(np.column_stack([np.full(len(rest), ids[i]), ids[rest]]))
+        links = np.concatenate(found) if found else np.empty((0, 2), np.int64)
+        return pa.table({"a": pa.array(links[:, 0], pa.int64()), "b": pa.array(links[:, 1], pa.int64())})
+
+    return met.groupBy("bucket", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
@@ -163,13 +180,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sketched = materialize(sketches(docs, key, text))
     same = ["print1", "print2"]
     classes = materialize(sketched.groupBy(*same).agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id")))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * (4 * ROWS) + 1, F.lit(4 * ROWS))))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring("signature", i * (4 * ROWS) + 1, F.lit(4 * ROWS))).bitwiseAND(F.lit(~BAND_BITS)).bitwiseOR(i))
     members = classes.select("id", F.explode(bands).alias("bucket"))
     full = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     members = materialize(members.join(full, "bucket"))
     sets = materialize(shingle_sets(docs, key, text, members.select("id").distinct()))
     links = materialize(similar_pairs(central_pairs(members), sets, similar).select("a", "b"))
-    rest = similar_pairs(remaining_pairs(members, classes, connected_components(links)), sets, similar).select("a", "b")
+    rest = remaining_links(members, classes, sets, connected_components(links), similar)
     groups = connected_components(links.unionByName(rest))
     grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same, F.coalesce("component", "id").alias("group_id"))
     found = sketched.join(grouped, same).select(F.col("id").alias(key), "group_id").distinct()
