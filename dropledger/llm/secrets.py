@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropledger.session import materialize
+
 # Names that secrets are assigned to, and the assignment with an opening quote.
 ASSIGNED = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 CANDIDATE = rf"{ASSIGNED}[^\s\"',;]{{6,}}|(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{{16,}}"
@@ -84,6 +86,7 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int =
     The expression gives the share of trees that call the element ``c`` a secret. With
     findings of one kind only it is that kind; without any, every candidate is a secret.
     """
+    findings = materialize(findings)
     labels = [r["label"] for r in findings.select("label").distinct().collect()]
     if len(labels) < 2:
         return repr(float(labels[0] if labels else 1))
