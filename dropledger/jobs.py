@@ -470,7 +470,9 @@ def resume_interrupted_refresh(spark: SparkSession, source: str, warehouse: str
 
 def ingest_lag_report(spark: SparkSession, source: str) -> DataFrame:
     """Per feed batch, how long after the order its deliveries were fetched."""
-    return reports.ingest_lag_report(staging.first_fetch_per_delivery(_landed(spark, source).accepted_deliveries()))
+    first = staging.first_fetch_per_delivery(_landed(spark, source).accepted_deliveries())
+    batches = read_table(spark, source, "feed_pages").select("page_id", "batch_id").distinct()
+    return reports.ingest_lag_report(first.join(batches, "page_id"))
 
 
 def courier_tier_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _receive(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 
 def _received(wh: Warehouse) -> DataFrame:
-    return wh.read("stream", "received_deliveries", RECEIVED).select(*DELIVERY_COLUMNS)
+    return wh.spark.read.schema(RECEIVED).parquet(wh.path("stream", "received_deliveries")).select(*DELIVERY_COLUMNS)
 
 
 def _month_key(ts: str = "order_ts") -> list:
