@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
-from dropledger.plans import ledger, payout, quality, refresh, reports, staging
+from dropledger.plans import ledger, payout, quality, refresh, repairs, reports, staging
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
 from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
@@ -149,6 +149,11 @@ def restaurant_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     return staging.snapshot_diff(_landed(spark, source), FEED_RESTAURANTS)
 
 
+def source_name_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every name the source showed for a courier or restaurant, with its range of batches."""
+    return staging.source_name_history(_landed(spark, source))
+
+
 # --- warehouse loads ----------------------------------------------------------
 
 def _warehouse(
@@ -263,6 +268,11 @@ def ledger_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return ledger.ledger_reconciliation(read_table(spark, source, "courier_ledger"), dl.loadable_orders(_orders(spark, source), keys))
 
 
+def merge_duplicate_couriers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Merge couriers that were loaded twice, with their ledger months; returns the removed rows."""
+    return repairs.merge_duplicate_couriers(_warehouse(spark, source, warehouse, ["courier_dim", "courier_ledger"]))
+
+
 def refresh_warehouse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Stage the three feeds, load the detail tables, upsert the ledger; returns the ledger."""
     wh = _warehouse(spark, source, warehouse, list(SEED_TABLES))

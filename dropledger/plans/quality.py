@@ -8,6 +8,8 @@ aggregate before they join, so a hot key never meets a shuffle join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +76,8 @@ def _failed_rules(df: DataFrame, table: str, key: Column, rules: list[tuple[str,
     )
 
 
-def check_range(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per violating row and rule; NULL passes and ratings have no upper bound."""
+def range_rules() -> dict[str, list[tuple[str, Column]]]:
+    """Per table, each value range's rule and the condition that holds for good values."""
     d_rules = [
         ("sum_nonnegative", F.col("sum") >= 0),
         ("tip_sum_nonnegative", F.col("tip_sum") >= 0),
@@ -86,8 +88,14 @@ def check_range(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
         ("settlement_year", F.col("settlement_year").between(MIN_YEAR, MAX_YEAR)),
         ("settlement_month", F.col("settlement_month").between(1, 12)),
     ]
-    return _failed_rules(deliveries, "deliveries", F.col("delivery_id"), d_rules).unionByName(
-        _failed_rules(ledger, "courier_ledger", F.col("id"), l_rules)
+    return {"deliveries": d_rules, "courier_ledger": l_rules}
+
+
+def check_range(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per violating row and rule; NULL passes and ratings have no upper bound."""
+    rules = range_rules()
+    return _failed_rules(deliveries, "deliveries", F.col("delivery_id"), rules["deliveries"]).unionByName(
+        _failed_rules(ledger, "courier_ledger", F.col("id"), rules["courier_ledger"])
     )
 
 
@@ -160,24 +168,35 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def row_rule_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of every rule that a row can break by itself, counted in one pass per table."""
+    broken = {table: {f"not_null:{c}": F.col(c).isNull() for c in columns} for table, columns in REQUIRED_COLUMNS.items()}
+    for table, rules in range_rules().items():
+        broken[table] |= {rule: ~ok for rule, ok in rules}
+    for table, column, _ in NAME_COLUMNS:
+        broken[table][f"max_length:{column}"] = F.char_length(column) > MAX_NAME_LENGTH
+    for table, column, _ in MONEY_COLUMNS:
+        broken[table][f"money_bound:{column}"] = F.abs(column) >= F.lit(MONEY_BOUND)
+    out = []
+    for table, rules in broken.items():
+        counts = tables[table].agg(*[F.count_if(bad).alias(f"n{i}") for i, bad in enumerate(rules.values())])
+        pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"n{i}").alias("violations")) for i, rule in enumerate(rules)])
+        out.append(counts.select(F.lit(table).alias("table_name"), F.inline(pairs)))
+    return reduce(DataFrame.unionByName, out)
+
+
 def quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per table and rule across every check; rules without violations give no row."""
-    nn = check_not_null(tables).where(F.col("null_rows") > 0).select(
-        "table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule"), F.col("null_rows").alias("violations")
-    )
-    rng = check_range(tables["deliveries"], tables["courier_ledger"]).groupBy("table_name", "rule").agg(
-        F.count("*").alias("violations")
-    )
-    uq = check_unique(tables).groupBy("table_name", F.concat(F.lit("unique:"), "key_name").alias("rule")).agg(
-        F.sum("rows").alias("violations")
-    )
+    """Violation counts per table and rule across every check; rules without violations give no row.
+
+    Each table is read once for all rules on single rows, and once more per unique and foreign key.
+    """
+    counts = [row_rule_counts(tables)]
+    for table, key in UNIQUE_KEYS:
+        repeated = tables[table].groupBy(*key).agg(F.count("*").alias("rows")).where("rows > 1").agg(F.sum("rows").alias("violations"))
+        counts.append(repeated.select(F.lit(table).alias("table_name"), F.lit(f"unique:{','.join(key)}").alias("rule"), "violations"))
     child_table = F.split(F.col("relation"), r"\.").getItem(0)
-    fk = check_foreign_key(tables).groupBy(
+    counts.append(check_foreign_key(tables).groupBy(
         child_table.alias("table_name"), F.concat(F.lit("fk:"), "relation").alias("rule")
-    ).agg(F.sum("rows").alias("violations"))
-    kind = F.when(F.col("length").isNotNull(), F.lit("max_length:")).otherwise(F.lit("money_bound:"))
-    tb = check_type_bounds(tables).groupBy("table_name", F.concat(kind, "column_name").alias("rule")).agg(
-        F.count("*").alias("violations")
-    )
-    out = nn.unionByName(rng).unionByName(uq).unionByName(fk).unionByName(tb)
+    ).agg(F.sum("rows").alias("violations")))
+    out = reduce(DataFrame.unionByName, counts)
     return out.select("table_name", "rule", F.col("violations").cast("long")).where(F.col("violations") > 0)

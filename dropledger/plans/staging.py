@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.config import DEFAULT_CURSOR_START, FEED_DELIVERIES, SNAPSHOT_FEEDS
@@ -143,3 +144,23 @@ def snapshot_diff(landed: LandedPages, feed: str) -> DataFrame:
         .when(F.col("old_name") != F.col("new_name"), F.lit("renamed"))
     )
     return j.select("_id", change.alias("change"), "old_name", "new_name").where(F.col("change").isNotNull())
+
+
+def source_name_history(landed: LandedPages) -> DataFrame:
+    """Which name the source showed for each courier and restaurant, from which batch to which.
+
+    Only complete batches count. A name holds over successive ones; a key that is missing
+    from a complete batch, or has another name there, starts a new row.
+    """
+    complete = landed.batch_status().where(F.col("feed").isin(*SNAPSHOT_FEEDS) & F.col("complete"))
+    turn = F.row_number().over(Window.partitionBy("feed").orderBy("batch_id"))
+    latest = F.max("batch_id").over(Window.partitionBy("feed"))
+    batches = complete.select("feed", "batch_id", turn.alias("_turn"), latest.alias("_latest"))
+    shown = [landed.snapshot_records(feed, batches.where(F.col("feed") == feed).select("batch_id")) for feed in SNAPSHOT_FEEDS]
+    names = reduce(DataFrame.unionByName, shown).groupBy("feed", "batch_id", "_id").agg(F.min("name").alias("name"))
+    same_name = Window.partitionBy("feed", "_id", "name").orderBy("_turn")
+    runs = names.join(batches, ["feed", "batch_id"]).withColumn("_run", F.col("_turn") - F.row_number().over(same_name))
+    ranges = runs.groupBy("feed", "_id", "name", "_run").agg(
+        F.min("batch_id").alias("from_batch"), F.max("batch_id").alias("to_batch"), F.max("_latest").alias("_latest")
+    )
+    return ranges.select("feed", "_id", "from_batch", "to_batch", "name", (F.col("to_batch") == F.col("_latest")).alias("current"))

@@ -113,6 +113,15 @@ def _rate_value() -> Column:
     return F.when(whole.between(-(2**31), 2**31 - 1), whole.cast("int"))
 
 
+def body_records(body: Column) -> Column:
+    """The elements of a JSON array, each its own ``VARIANT``; NULL if the body is no JSON array.
+
+    A single ``VARIANT`` holds at most 128 MiB. Parsed one by one, only a record is held to
+    that, not the body.
+    """
+    return F.from_json(body, "array<variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page rows with the parsed array of records (``_records``) and the page-level reason.
 
@@ -120,8 +129,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     200), 'bad_json' (no body, unparseable, or not a JSON array), else NULL.
     """
     ok_status = F.col("http_status") == 200
-    parsed = F.when(ok_status, F.call_function("try_parse_json", F.col("body")))
-    records = F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("array<variant>"))
+    records = body_records(F.when(ok_status, F.col("body")))
     out = pages.select(*PAGE_META, "http_status", records.alias("_records"))
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
@@ -350,9 +358,7 @@ def raw_history(pages: DataFrame, batch: int | None = None) -> DataFrame:
     w = Window.partitionBy("feed", "batch_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("page_id"))
     meta = snap.select(*PAGE_META).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     last = snap.join(meta.select("page_id"), "page_id", "left_semi")
-    parsed = F.call_function("try_parse_json", F.col("body"))
-    arr = F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("array<variant>"))
-    el = last.select("feed", "batch_id", "page_no", F.posexplode(arr).alias("record_no", "_e"))
+    el = last.select("feed", "batch_id", "page_no", F.posexplode(body_records(F.col("body"))).alias("record_no", "_e"))
     as_map = F.call_function("try_variant_get", F.col("_e"), F.lit("$"), F.lit("map<string,variant>"))
     el = el.select("feed", "batch_id", "page_no", F.col("record_no").cast("int"), as_map.alias("_m"))
     el = el.where(F.col("_m").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dropledger.operators import anti_join_new
 from dropledger.plans import deliveries as dl
@@ -15,25 +15,14 @@ from dropledger.plans.refresh import load_courier_dim
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import DELIVERIES, DELIVERY_COLUMNS, FCT_SALES, MONTHLY_PAYOUT
 from dropledger.session import materialize
-from dropledger.streaming.ingest import run_available, watch
+from dropledger.streaming.ingest import BATCH, keep_batch, kept_batches, run_available, watch
 
-RECEIVED = StructType(DELIVERIES.fields + [StructField("_batch", LongType(), False)])
+RECEIVED = StructType([*DELIVERIES.fields, BATCH])
 PAYOUT_KEY = ["courier_id", *MONTH_KEYS]
 
 
-def _receive(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Keep a micro-batch's rows under its batch id; a replay rewrites the same partition."""
-    rows = batch.select(*DELIVERY_COLUMNS, F.lit(batch_id).cast("long").alias("_batch"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_batch")
-        .parquet(wh.path("stream", "received_deliveries"))
-    )
-
-
 def _received(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.schema(RECEIVED).parquet(wh.path("stream", "received_deliveries")).select(*DELIVERY_COLUMNS)
+    return kept_batches(wh, "received_deliveries", RECEIVED).select(*DELIVERY_COLUMNS)
 
 
 def _month_key(ts: str = "order_ts") -> list:
@@ -72,7 +61,7 @@ def streaming_ledger_refresh(
     stream = watch(spark, deliveries_path, DELIVERIES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _receive(wh, batch, batch_id)
+        keep_batch(wh, "received_deliveries", batch.select(*DELIVERY_COLUMNS), batch_id)
         received = _received(wh).select("*", *_month_key())
         batch_deliveries = batch.select("delivery_id").distinct()
         orders_hit = received.join(batch_deliveries, "delivery_id", "left_semi").select("order_id").distinct()
@@ -95,8 +84,8 @@ def streaming_fact_load(
 ) -> DataFrame:
     """Add one frozen sales fact per newly seen loadable order as micro-batches arrive.
 
-    Per micro-batch only the orders not yet in the order dimension are
-    computed, from the received rows of those orders; every load skips keys
+    Per micro-batch only its orders without a fact are computed, from their
+    received rows, so an order first rated later gets its fact then; every load skips keys
     already present, so a replay adds nothing and facts never change.
     """
     checkpoint = checkpoint or f"{wh.root}/_streams/fact_load"
@@ -105,10 +94,10 @@ def streaming_fact_load(
     load_courier_dim(wh)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _receive(wh, batch, batch_id)
+        keep_batch(wh, "received_deliveries", batch.select(*DELIVERY_COLUMNS), batch_id)
         times = dims.load_dm_timestamps(batch, wh.read("dds", "dm_timestamps"))
         wh.append("dds", "dm_timestamps", times)
-        new_ids = anti_join_new(batch.select("order_id").distinct(), wh.read("dds", "dm_orders"), "order_id")
+        new_ids = anti_join_new(batch.select("order_id").distinct(), wh.read("dds", "fct_sales"), "order_id", "order_key")
         received = _received(wh)
         order_rows = received.join(new_ids, "order_id", "left_semi")
         rows = received.join(order_rows.select("delivery_id").distinct(), "delivery_id", "left_semi")

@@ -12,6 +12,7 @@ from dropledger.plans import payout, staging
 from dropledger.plans import deliveries as dl
 from dropledger.plans.warehouse import Warehouse
 from dropledger.sources.tables import read_table
+from tests import builders
 
 
 def _land(df, folder, column, parts):
@@ -45,6 +46,29 @@ def test_incremental_ingest_matches_batch_and_restarts(spark, data_dir, scratch)
     assert wh.read("stg", "deliveries").count() == staged.count() + len(expected)
 
 
+def test_earliest_fetch_wins_when_it_arrives_last(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    pages = read_table(spark, source, "feed_pages").where("feed = 'deliveries'")
+    none = read_table(spark, source, "deliveries").limit(0)
+    expected = _rows(staging.new_landed_deliveries(staging.LandedPages(pages), none))
+    landing = os.path.join(scratch, "landing")
+    _land(pages, landing, F.desc("fetched_at"), 3)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    got = streaming.incremental_ingest(spark, landing, wh, max_files_per_trigger=1)
+    assert _rows(got) == expected
+    assert _rows(wh.read("stg", "deliveries")) == expected
+
+
+def test_order_rated_later_gets_its_fact_then(spark, scratch):
+    """Made-up order with two deliveries, of which only the second, in a later file, has a rating."""
+    rows = [("o1", "2023-01-01 10:00:00", "d1", "c1", None, "100.00", "1.00"), ("o1", "2023-01-01 10:00:00", "d2", "c1", 5, "50.00", "0.00")]
+    landing, wh = os.path.join(scratch, "landing"), Warehouse(spark, os.path.join(scratch, "wh"))
+    couriers = builders.couriers(spark, [("c1", "Courier")])
+    for row, facts in zip(rows, (0, 1)):
+        builders.deliveries(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+        assert streaming.streaming_fact_load(spark, landing, couriers, wh).count() == facts
+
+
 def test_streaming_ledger_refresh_matches_batch(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.01"
     deliveries = read_table(spark, source, "deliveries")
