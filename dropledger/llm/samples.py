@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+#: A class is ranked in so many parts first, so that a frequent one isn't ranked by one task.
+PARTS = 16
+
 
 def per_class(labelled: DataFrame, key: str, label: str, size: int, *columns: Column) -> DataFrame:
     """``size`` rows of each class, chosen by the hash of ``key``; label first, then ``columns``.
@@ -15,9 +18,11 @@ def per_class(labelled: DataFrame, key: str, label: str, size: int, *columns: Co
     the number of classes.
     """
     slim = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("chosen"), F.col(label).alias("class"))
-    order = W.partitionBy("class").orderBy(F.xxhash64(F.col("chosen")), "chosen")
-    chosen = slim.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
-    chosen = F.broadcast(chosen.drop("place"))
+    chosen = slim.distinct().withColumn("part", F.pmod(F.xxhash64("chosen"), F.lit(PARTS)))
+    for within in (["class", "part"], ["class"]):
+        order = W.partitionBy(*within).orderBy(F.xxhash64("chosen"), "chosen")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+    chosen = F.broadcast(chosen.drop("part"))
     same = (labelled[key] == chosen["chosen"]) & (labelled[label] == chosen["class"])
     return labelled.join(chosen, same, "left_semi").select(label, *columns)
 
