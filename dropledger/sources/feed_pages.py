@@ -1,7 +1,7 @@
 """Landed API pages: decode, validate, quarantine and choose snapshot batches.
 
 A landed page is one fetch of one page of a feed (``feed_pages`` rows). Its
-body is parsed once, on the executors, into Spark's ``VARIANT`` type, which
+body is parsed once, on the executors, each record into Spark's ``VARIANT`` type, which
 keeps exact decimals, knows absent keys from JSON nulls and lets records bind
 by key name. Each array element then becomes one row with its checks and
 typed values. Everything downstream (quarantine, batch completeness, staging)
