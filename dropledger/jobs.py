@@ -20,12 +20,9 @@ from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
 from dropledger.plans import ledger, payout, quality, refresh, repairs, reports, staging
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
-from dropledger.session import materialize
 from dropledger.sources import feed_pages as fp
-from dropledger.schemas import DELIVERY_COLUMNS
 from dropledger.sources.tables import read_table, table_path
 from dropledger import streaming
-from dropledger.operators import anti_join_new
 
 
 def _orders(spark: SparkSession, source: str) -> DataFrame:
@@ -248,7 +245,12 @@ def ledger_month_backfill(
     """Recompute and upsert only the settlement months from ``first`` to ``last`` (inclusive)."""
     wh = _warehouse(spark, source, warehouse, ["courier_dim", "courier_ledger"], read_only=("deliveries", "couriers"))
     refresh.load_courier_dim(wh)
-    computed = ledger.computed_ledger_rows(refresh.staged_orders(wh), wh.read("dds", "dm_courier"))
+    staged = wh.read("stg", "deliveries")
+    start = lambda year, month: F.lit(f"{year}-{month:02d}-01").cast("timestamp_ntz")
+    after = last[0] + last[1] // 12, last[1] % 12 + 1
+    inside = (F.col("order_ts") >= start(*first)) & (F.col("order_ts") < start(*after))
+    orders = dl.orders_among(staged, staged.where(inside).select("order_id").distinct())
+    computed = ledger.computed_ledger_rows(orders, wh.read("dds", "dm_courier"))
     refresh.upsert_ledger(wh, computed.where(ledger.month_in_range(first, last)))
     return wh.read("cdm", "dm_courier_ledger").where(ledger.month_in_range(first, last))
 
@@ -279,6 +281,21 @@ def refresh_warehouse(spark: SparkSession, source: str, warehouse: str | None =
     return refresh.refresh_warehouse(wh, read_table(spark, source, "feed_pages"))
 
 
+def rebuild_from_raw_history(
+    spark: SparkSession, source: str, batch: int | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Rebuild every layer from the landed pages alone, as of ``batch`` (by default the latest).
+
+    Returns the rebuilt ledger under the couriers' business keys.
+    """
+    wh = _warehouse(spark, source, warehouse, [])
+    refresh.keep_raw_pages(wh, read_table(spark, source, "feed_pages"))
+    rebuilt = refresh.rebuild_from_raw_pages(wh, batch)
+    keys = wh.read("dds", "dm_courier").select(F.col("id").alias("_id"), F.col("object_id").alias("courier_key"))
+    named = rebuilt.join(keys, rebuilt["courier_id"] == keys["_id"]).drop("courier_id", "_id")
+    return payout.payout_output(named.withColumnRenamed("courier_key", "courier_id"))
+
+
 def stage_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the staged restaurants with the latest complete landed batch, else keep them."""
     wh = _warehouse(spark, source, warehouse, [], read_only=("restaurants",))
@@ -455,17 +472,9 @@ def late_order_restatement(spark: SparkSession, source: str, warehouse: str | No
     frozen); there is no lateness limit.
     """
     wh = _warehouse(spark, source, warehouse, ["deliveries", "courier_dim", "courier_ledger"], read_only=("couriers",))
-    before = materialize(wh.read("stg", "deliveries"))
-    new_rows = incremental_ingest(spark, source, wh.root)
+    incremental_ingest(spark, source, wh.root)
     refresh.load_courier_dim(wh)
-    new_orders = anti_join_new(new_rows.select("order_id").distinct(), before, "order_id")
-    rows = before.unionByName(new_rows.join(new_orders, "order_id", "left_semi"))
-    orders = materialize(dl.order_totals(dl.deduplicate_deliveries(rows)))
-    dim = wh.read("dds", "dm_courier")
-    keys = materialize(ledger.touched_keys(orders, dim, new_orders))
-    computed = ledger.computed_ledger_rows(orders, dim).join(keys, ledger.LEDGER_KEY, "left_semi")
-    refresh.upsert_ledger(wh, computed)
-    return ledger.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)
+    return streaming.restate_late_orders(wh)
 
 
 def resume_interrupted_refresh(spark: SparkSession, source: str, warehouse: str | None = None,

@@ -3,16 +3,14 @@
 ``row_number()`` over a global order runs in one task and
 ``monotonically_increasing_id()`` alone leaves gaps of 2^33 between
 partitions. Here the rows are first materialised, which fixes each row's
-partition and position, then one small job counts the rows of every
-partition; id = base + rows in earlier partitions + position in partition + 1.
-Only one number per partition reaches the driver.
+partition and position, then the rows of every partition are counted;
+id = base + rows in earlier partitions + position in partition + 1. The counts,
+one row per partition, are joined to the rows by partition.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.session import materialize
@@ -39,14 +37,11 @@ def assign_ids(
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     fixed = materialize(df)
-    pid = F.spark_partition_id()
-    counts = dict(
-        (r["p"], r["n"]) for r in fixed.groupBy(pid.alias("p")).agg(F.count("*").alias("n")).collect()
-    )
-    n_parts = fixed.rdd.getNumPartitions()
-    sizes = [int(counts.get(p, 0)) for p in range(n_parts)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), pid + 1)
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    ids = (F.lit(start_after).cast("long") + offset + position + 1).alias(id_column)
-    return fixed.select(ids, *fixed.columns)
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    placed = fixed.select("*", part.alias("_part"), position.alias("_position"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    ids = F.lit(start_after).cast("long") + F.col("_offset") + F.col("_position") + 1
+    return placed.join(F.broadcast(offsets), "_part").select(ids.alias(id_column), *fixed.columns)

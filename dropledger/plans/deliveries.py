@@ -55,6 +55,17 @@ def order_totals(unique_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def orders_among(deliveries: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """``order_totals`` of the given orders only, equal to those over all deliveries.
+
+    Reads the orders' rows and every version of their deliveries, found with
+    semi joins, so the cost of deduplication follows the orders asked for.
+    """
+    rows = deliveries.join(order_ids, "order_id", "left_semi").select("delivery_id").distinct()
+    versions = deliveries.join(rows, "delivery_id", "left_semi")
+    return order_totals(deduplicate_deliveries(versions)).join(order_ids, "order_id", "left_semi")
+
+
 def known_courier_keys(couriers: DataFrame, courier_dim: DataFrame | None = None) -> DataFrame:
     """Distinct courier business keys of the snapshot and, if given, the dimension."""
     keys = couriers.select(F.col("_id").alias("courier_key"))

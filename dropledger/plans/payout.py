@@ -23,7 +23,7 @@ from dropledger.functions import (
     tier_share_pct,
 )
 from dropledger.plans.deliveries import known_courier_keys, order_level_ok
-from dropledger.schemas import PAYOUT_COLUMNS, WIDE_MONEY
+from dropledger.schemas import MONEY, PAYOUT_COLUMNS, WIDE_MONEY
 
 MONTH_KEYS = ["settlement_year", "settlement_month"]
 FLOOR_MODES = ("month", "order")
@@ -191,22 +191,22 @@ def courier_payout_statement(orders: DataFrame, couriers: DataFrame, quarantined
 
     Joins the monthly payout (monthly minimum) with the month's delivery count
     and the number of the courier's orders held back by a load rule in that
-    month, so a courier can see what was paid and what was not. Courier-months
-    with only held-back orders get no statement. ``quarantined`` has the
+    month, so a courier can see what was paid and what was not. A month with
+    only held-back orders pays nothing and has no tier. ``quarantined`` has the
     columns of ``quarantine_unloadable_orders``.
     """
-    agg = month_aggregates(orders)
-    named = agg.join(courier_names(couriers), "courier_id", "inner").where(~name_too_long(F.col("courier_name")))
-    paid = payout_measures(named, "month")
+    paid = payout_measures(month_aggregates(orders), "month")
     held = quarantined.groupBy(
         "courier_id",
         F.year("order_ts").cast("int").alias("settlement_year"),
         F.month("order_ts").cast("int").alias("settlement_month"),
     ).agg(F.count("*").cast("long").alias("quarantined_orders"))
-    j = paid.join(held, ["courier_id", *MONTH_KEYS], "left")
-    return j.select(
-        "courier_id", "courier_name", *MONTH_KEYS, "orders_count", "deliveries_count",
-        F.coalesce(F.col("quarantined_orders"), F.lit(0).cast("long")).alias("quarantined_orders"),
-        "share_pct", "paid_minimum", money(F.col("orders_total_sum")).alias("orders_total_sum"),
-        "courier_order_sum", "courier_tips_sum", "courier_reward_sum",
+    months = paid.join(held, ["courier_id", *MONTH_KEYS], "full_outer")
+    named = months.join(courier_names(couriers), "courier_id", "inner").where(~name_too_long(F.col("courier_name")))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    amount = lambda c: money(F.coalesce(F.col(c), F.lit(0).cast(MONEY))).alias(c)
+    return named.select(
+        "courier_id", "courier_name", *MONTH_KEYS, count("orders_count"), count("deliveries_count"), count("quarantined_orders"),
+        "share_pct", F.coalesce("paid_minimum", F.lit(False)).alias("paid_minimum"), amount("orders_total_sum"),
+        amount("courier_order_sum"), amount("courier_tips_sum"), amount("courier_reward_sum"),
     )

@@ -258,6 +258,22 @@ def refresh_warehouse(wh: Warehouse, pages: DataFrame) -> DataFrame:
     return refresh_ledger_from_facts(wh)
 
 
+def rebuild_from_raw_pages(wh: Warehouse, batch: int | None = None) -> DataFrame:
+    """Empty every layer but the raw pages, then load them again from the pages up to ``batch``.
+
+    Nothing is staged at first, so no cursor applies and late deliveries of old
+    months load too. Returns the ledger.
+    """
+    pages = read_raw_pages(wh)
+    landed = staging.LandedPages(pages if batch is None else pages.where(F.col("batch_id") <= batch))
+    wh.create_layers(reset=True)
+    stage_snapshot(wh, landed, FEED_RESTAURANTS)
+    stage_snapshot(wh, landed, FEED_COURIERS)
+    wh.append("stg", "deliveries", staging.new_landed_deliveries(landed, wh.read("stg", "deliveries")))
+    load_details(wh)
+    return refresh_ledger_from_facts(wh)
+
+
 PROGRESS = "run_id string, step string, finished_at timestamp_ntz"
 
 

@@ -8,8 +8,8 @@ With ``available_now`` a run processes everything that has landed and stops.
 """
 
 from dropledger.streaming.ingest import incremental_ingest, streaming_page_quarantine
-from dropledger.streaming.ledger import streaming_fact_load, streaming_ledger_refresh
+from dropledger.streaming.ledger import restate_late_orders, streaming_fact_load, streaming_ledger_refresh
 
 __all__ = [
-    "incremental_ingest", "streaming_fact_load", "streaming_ledger_refresh", "streaming_page_quarantine",
+    "incremental_ingest", "restate_late_orders", "streaming_fact_load", "streaming_ledger_refresh", "streaming_page_quarantine",
 ]

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 from dropledger.operators import anti_join_new
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
+from dropledger.plans import ledger as lg
 from dropledger.plans import payout
 from dropledger.plans.payout import MONTH_KEYS
-from dropledger.plans.refresh import load_courier_dim
+from dropledger.plans.refresh import load_courier_dim, upsert_ledger
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import DELIVERIES, DELIVERY_COLUMNS, FCT_SALES, MONTHLY_PAYOUT
 from dropledger.session import materialize
-from dropledger.streaming.ingest import BATCH, keep_batch, kept_batches, run_available, watch
+from dropledger.streaming.ingest import BATCH, INGEST_LOG, keep_batch, kept_batches, run_available, watch
 
 RECEIVED = StructType([*DELIVERIES.fields, BATCH])
 PAYOUT_KEY = ["courier_id", *MONTH_KEYS]
@@ -29,19 +30,15 @@ def _month_key(ts: str = "order_ts") -> list:
     return [F.year(ts).cast("int").alias("settlement_year"), F.month(ts).cast("int").alias("settlement_month")]
 
 
-def affected_rows(received: DataFrame, touched: DataFrame) -> DataFrame:
-    """Every received row needed to recompute the orders of the touched courier-months exactly.
+def orders_of_months(received: DataFrame, touched: DataFrame) -> DataFrame:
+    """Order measures of the touched courier-months, equal to those over everything received.
 
     An order settles in the courier-month of its first delivery, which is one
     of its rows, so the orders of a touched month all have a row keyed to it.
-    Take all rows of those orders, then every version of their deliveries,
-    so deduplication picks the same survivors as over everything received.
-    Only semi joins against small key sets touch the received rows; no full
-    re-deduplication per micro-batch.
+    Some of the orders returned may settle in another month.
     """
-    orders = received.join(touched, PAYOUT_KEY, "left_semi").select("order_id").distinct()
-    order_rows = received.join(orders, "order_id", "left_semi")
-    return received.join(order_rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    ids = received.join(touched, PAYOUT_KEY, "left_semi").select("order_id").distinct()
+    return dl.orders_among(received.drop(*MONTH_KEYS), ids)
 
 
 def streaming_ledger_refresh(
@@ -66,8 +63,7 @@ def streaming_ledger_refresh(
         batch_deliveries = batch.select("delivery_id").distinct()
         orders_hit = received.join(batch_deliveries, "delivery_id", "left_semi").select("order_id").distinct()
         touched = materialize(received.join(orders_hit, "order_id", "left_semi").select(*PAYOUT_KEY).distinct())
-        rows = affected_rows(received, touched)
-        orders = dl.order_totals(dl.deduplicate_deliveries(rows.drop(*MONTH_KEYS)))
+        orders = orders_of_months(received, touched)
         affected = orders.select("*", *_month_key()).join(touched, PAYOUT_KEY, "left_semi").drop(*MONTH_KEYS)
         restated = payout.courier_monthly_payout(affected, couriers)
         current = wh.read("stream", "courier_payout", MONTHLY_PAYOUT)
@@ -98,10 +94,7 @@ def streaming_fact_load(
         times = dims.load_dm_timestamps(batch, wh.read("dds", "dm_timestamps"))
         wh.append("dds", "dm_timestamps", times)
         new_ids = anti_join_new(batch.select("order_id").distinct(), wh.read("dds", "fct_sales"), "order_id", "order_key")
-        received = _received(wh)
-        order_rows = received.join(new_ids, "order_id", "left_semi")
-        rows = received.join(order_rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        orders = materialize(dl.order_totals(dl.deduplicate_deliveries(rows)))
+        orders = materialize(dl.orders_among(_received(wh), new_ids))
         new_orders = dims.load_dm_orders(orders, wh.read("dds", "dm_courier"), wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_orders"))
         wh.append("dds", "dm_orders", new_orders)
         facts = dims.load_fct_sales(orders, wh.read("dds", "dm_orders"), wh.read("dds", "fct_sales"))
@@ -109,3 +102,40 @@ def streaming_fact_load(
 
     run_available(stream, handle, checkpoint, "fact_load")
     return wh.read("dds", "fct_sales", FCT_SALES)
+
+
+def restated_upto(wh: Warehouse) -> int:
+    """The last ingest micro-batch whose new orders are in the ledger (-1 before the first)."""
+    if not wh.exists("meta", "restated_batches"):
+        return -1
+    row = wh.spark.read.parquet(wh.path("meta", "restated_batches")).agg(F.max("batch").alias("m")).first()
+    return int(row["m"])
+
+
+def restate_late_orders(wh: Warehouse) -> DataFrame:
+    """Restate the ledger months of ingested orders that no earlier restatement covered.
+
+    New rows of orders that were already staged are ignored (facts are frozen).
+    Which micro-batches are covered is stored after the ledger is written, so
+    the next run finishes one that stopped midway. Returns the restated rows.
+    """
+    log = kept_batches(wh, "ingested_deliveries", INGEST_LOG)
+    seen = log.groupBy("delivery_id").agg(F.min("_batch").alias("_batch"))
+    new = materialize(seen.where(F.col("_batch") > restated_upto(wh)))
+    staged = wh.read("stg", "deliveries")
+    earlier = staged.join(new, "delivery_id", "left_anti")
+    arrived = materialize(staged.join(new, "delivery_id", "left_semi"))
+    ids = arrived.select("order_id").distinct()
+    known = earlier.join(ids, "order_id", "left_semi").select("order_id").distinct()
+    new_ids = materialize(anti_join_new(ids, known, "order_id"))
+    rows = earlier.unionByName(arrived.join(new_ids, "order_id", "left_semi"))
+
+    dim = wh.read("dds", "dm_courier")
+    new_orders = materialize(dl.orders_among(rows, new_ids))
+    keys = materialize(lg.computed_ledger_rows(new_orders, dim).select(*lg.LEDGER_KEY).distinct())
+    touched = new_orders.select("courier_id", *_month_key()).distinct()
+    orders = orders_of_months(rows.select("*", *_month_key()), touched)
+    upsert_ledger(wh, lg.computed_ledger_rows(orders, dim).join(keys, lg.LEDGER_KEY, "left_semi"))
+    last = new.agg(F.max("_batch").alias("batch")).where(F.col("batch").isNotNull())
+    last.write.mode("append").parquet(wh.path("meta", "restated_batches"))
+    return lg.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)
