@@ -6,6 +6,10 @@ Vectors in one list that have at least two pivots in common are candidates and a
 verified by their cosine in double precision. A pair is counted in the list of its
 first common pivot only.
 
+How many nearest pivots a vector needs depends on the table, so it is measured: a bounded
+set of vectors is compared with all others, and the number is raised until the wanted
+share of the true links found there have enough pivots in common.
+
 Lists are compared in pairs of blocks of bounded size. A block pair returns a number of
 links and one group label per vector, never the pairs themselves, so a large group of
 near copies costs arithmetic but no rows. Equal vectors are compared once.
@@ -27,6 +31,8 @@ from dropledger.session import materialize
 
 NEAREST = 6
 SHARED = 2
+RECALL = 0.99
+CALIBRATION = 1024
 BLOCK = 1024
 SAMPLE = 8192
 UNLIKE = 0.7
@@ -44,6 +50,63 @@ def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
+def pivot_ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The place of every pivot, from 0, in each vector's order of nearness."""
+    order = np.argsort(-(vectors @ pivots.T), 1)
+    ranks = np.empty(order.shape, np.int16)
+    np.put_along_axis(ranks, order, np.arange(len(pivots), dtype=np.int16)[None, :], 1)
+    return ranks
+
+
+def pivots_needed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many nearest pivots each pair needs to have ``SHARED`` in common, from both sides' ranks."""
+    shared = min(SHARED, left.shape[1]) - 1
+    return np.partition(np.maximum(left, right), shared, 1)[:, shared].astype(np.int64) + 1
+
+
+def calibrated_nearest(classes: DataFrame, pivots: np.ndarray, similar: float, recall: float) -> int:
+    """The number of nearest pivots with which ``recall`` of the links are candidates.
+
+    A bounded set of vectors is compared with all. Every vector linked to the set counts
+    once, by its weakest link. Where links are rare the set may meet few of them, so
+    pairs made to be just similar enough must reach the same share.
+    """
+    chosen = sample(classes, CALIBRATION)
+    if not len(chosen):
+        return NEAREST
+    ranks = pivot_ranks(chosen, pivots)
+    shared = classes.sparkSession.sparkContext.broadcast((chosen, ranks, pivots))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, own_ranks, all_pivots = shared.value
+        counts = np.zeros(len(all_pivots) + 1, np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), BLOCK):
+                vectors = units(matrix(batch.column(0).slice(first, BLOCK)))
+                cosines = vectors @ own.T
+                # A vector of the set meets itself; equal vectors are one row here.
+                cosines[(cosines < similar) | (cosines > 1 - 1e-12)] = np.inf
+                weakest = cosines.argmin(1)
+                linked = np.flatnonzero(np.isfinite(cosines[np.arange(len(vectors)), weakest]))
+                if len(linked):
+                    needed = pivots_needed(pivot_ranks(vectors[linked], all_pivots), own_ranks[weakest[linked]])
+                    counts += np.bincount(needed, minlength=len(counts))
+        needed = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(needed), pa.array(counts[needed])], names=["needed", "links"])
+
+    found = classes.select("vector").mapInArrow(measure, "needed long, links long").groupBy("needed").agg(F.sum("links")).collect()
+    true = np.zeros(len(pivots) + 1, np.int64)
+    for needed, links in found:
+        true[needed] = links
+    aside = np.random.default_rng(0).normal(size=chosen.shape)
+    aside -= (aside * chosen).sum(1, keepdims=True) * chosen
+    length = np.sqrt((aside * aside).sum(1, keepdims=True))
+    made = similar * chosen + math.sqrt(max(0.0, 1 - similar**2)) * aside / np.maximum(length, 1e-300)
+    made = np.bincount(pivots_needed(ranks, pivot_ranks(made, pivots)), minlength=len(true))
+    enough = [int(np.searchsorted(np.cumsum(x), recall * x.sum())) for x in (true, made)]
+    return max(NEAREST, *enough)
+
+
 def compare_blocks(pivot: int, pivots: int, similar: float, left: tuple, right: tuple, same: bool) -> dict[str, np.ndarray]:
     """Links between two blocks of one list: per linked vector, how many and a group label.
 
@@ -75,11 +138,12 @@ def compare_blocks(pivot: int, pivots: int, similar: float, left: tuple, right:
     return {"id": ids[count > 0], "links": count[count > 0], "label": label[count > 0]}
 
 
-def embedding_duplicates(table: DataFrame, similar: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def embedding_duplicates(table: DataFrame, similar: float = 0.9, key: str = "vec_id", vector: str = "embedding", recall: float = RECALL) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``table``.
 
     Two rows are linked if their cosine is ``similar`` or more; a component's id is its
-    smallest ``vec_id``, and that row is kept. Vectors without a defined cosine (see
+    smallest ``vec_id``, and that row is kept. About ``recall`` of the links are found, or
+    more, whatever the table's size. Vectors without a defined cosine (see
     ``usable_vectors``) have no links. A null id gets a null component and is kept.
     Labels and other columns play no part.
     """
@@ -88,7 +152,8 @@ def embedding_duplicates(table: DataFrame, similar: float = 0.9, key: str = "vec
     printed = usable.select("id", "vector", *prints)
     classes = materialize(printed.groupBy("print1", "print2").agg(F.min("id").alias("id"), F.count("*").alias("times"), F.min_by("vector", "id").alias("vector")))
     pivots = choose_pivots(sample(classes, SAMPLE), max(16, int(2.5 * math.sqrt(classes.count()))))
-    count, nearest = len(pivots), min(NEAREST, len(pivots))
+    count = len(pivots)
+    nearest = min(calibrated_nearest(classes, pivots, similar, recall), count) if count else 0
     shared = table.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,18 @@ def test_duplicates_equal_all_pairs(table, vectors):
     assert embedding_duplicates(table.limit(0)).count() == 0
 
 
+def test_weak_links_are_found_among_many_pivots(spark):
+    random = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    base = unit(random.normal(size=(2000, 64)))
+    aside = random.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(1)[:, None] * base)
+    rows = np.concatenate([base, 0.76 * base + (1 - 0.76**2) ** 0.5 * aside])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    linked = embedding_duplicates(table, similar=0.75).where("n_links > 0").count()
+    assert linked >= 0.97 * len(rows)
+
+
 def test_neighbours_reach_recall_and_break_ties(table, vectors):
     scores = cosines(vectors)
     np.fill_diagonal(scores, -2)
