@@ -43,8 +43,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's byte-level BPE ids."""
-    return byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Add each text's byte-level BPE ids and its ``mix_slot``.
+
+    Files are read in any order, so the order of the mix is kept as a column: sorting by
+    ``mix_slot`` restores it.
+    """
+    mixed = mixing.mix_sources(docs, mixing.smoothed_shares(docs)).drop("mix_block")
+    return byte_bpe.encode_texts(mixed, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dropledger.llm import byte_bpe, language_id, mixing, near_duplicates, page_text, quality, secrets, token_files
 from dropledger.session import scratch_path
 
@@ -133,6 +134,16 @@ def test_mix_stays_within_one_block(spark):
     assert mixing.mix_sources(table, shares.limit(0)).where("mix_slot is not null").count() == 0
 
 
+def test_prepared_documents_keep_their_place_in_the_mix(spark):
+    rows = [(i, f"text {i}", "ab"[i % 10 == 0]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = {r.doc_id: r.mix_slot for r in mixing.mix_sources(docs, mixing.smoothed_shares(docs)).collect()}
+    place = scratch_path(spark, "mix")
+    corpus_pipeline.token_ids(spark, corpus_pipeline.mixed_sources(spark, docs, ""), "").write.parquet(place)
+    found = spark.read.parquet(place).collect()
+    assert len(found) == 600 and all(r.ids and r.mix_slot == expected[r.doc_id] for r in found)
+
+
 def test_quality_ranks_unseen_texts(spark, docs):
     pick = random.Random(4)
     plain = [f"word{i}" for i in range(60)]
