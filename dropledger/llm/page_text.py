@@ -8,7 +8,9 @@ item, a ``div`` of some class), tags by their name and never above 0. What train
 hasn't seen counts +1 for a word and -1 for a tag.
 
 Inside the region, elements that say by name, class or role that they are navigation,
-notices, adverts, forms, comments and the like are left out.
+notices, adverts, forms, comments and the like are left out. Layout classes such as
+``with-sidebar`` name what stands beside the text, so an element that holds the page's
+article, or most of the region's words, stays whatever it is called.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,12 +38,15 @@ APART_NAMES = frozenset(
     "cookie cookies dialog disqus footer form menu modal nav navbar navigation newsletter notice popup promo promotion "
     "related replies responses search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# Parts of names of what readers write; it may well be longer than the article.
+REPLIES = frozenset("comment comments disqus replies responses".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output picture q ruby rt rp s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article main body section div nav footer aside form dialog menu header ul ol dl table blockquote figure details fieldset".split())
 MARKS = frozenset(("article", "main"))
+WHOLE = MARKS | {"body"}  # never set apart by their names
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{'|'.join(HIDDEN.split())})\b.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -52,45 +58,85 @@ NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I
 LIMIT = 3.0
 
 
-def segments(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
-    """The page's tags and texts in order.
+@dataclass(slots=True)
+class Element:
+    """A block of a page: its tag, what its words count as, and the place of the element around it."""
 
-    Each is (tag name or "", text, the block it stands in, whether it is set apart from
-    the article, whether it is inside a marked one).
+    name: str
+    label: str
+    parent: int
+    names: frozenset[str] = frozenset()
+    marked: bool = False
+
+    @property
+    def set_apart(self) -> bool:
+        """Whether its own name, class, id or role says that it isn't the article."""
+        return bool(self.names) or (self.name in APART and not (self.name == "header" and self.marked))
+
+
+def segments(page: str, elements: list[Element]) -> Iterator[tuple[str, str, str, int]]:
+    """The page's tags and texts in order; the elements they stand in are added to ``elements``.
+
+    Each is (tag name or "", text, the kind of block it stands in, the place of its
+    element). An element's parent always comes before it.
     """
-    open_: list[tuple[str, str, bool, bool]] = [("", "body", False, False)]
-    block, block_apart, link = "", False, False
+    elements.append(Element("", "body", 0))
+    open_, block, link = [0], 0, False
     for token in TOKEN.finditer(page):
         text, name = token["text"], token["name"]
-        _, container, apart, marked = open_[-1]
+        around = open_[-1]
         if text is not None:
-            yield "", text, ("link in " if link else "") + (block or container), apart or block_apart, marked
+            yield "", text, ("link in " if link else "") + elements[block or around].label, block or around
         elif name:
             name = name.lower()
             if name == "a":
                 link = not token["close"]
             if name not in INLINE:
-                names = {part for value in NAMED.findall(token["rest"]) for part in re.split(r"[^a-z]+", value.lower()) if part}
-                set_apart = bool(names & APART_NAMES) or (name in APART and not (name == "header" and marked))
-                label = " ".join([name, *sorted(names & APART_NAMES)])
-                block, block_apart = "", False
-                if name in CONTAINERS:
-                    if not token["close"]:
-                        open_.append((name, label, apart or set_apart, marked or name in MARKS))
-                    elif any(x[0] == name for x in open_):
-                        while open_.pop()[0] != name:
-                            pass
-                elif not token["close"]:
-                    block, block_apart = label, set_apart
-            yield name, "", "", apart, marked
+                block = 0
+                if not token["close"]:
+                    parts = {part for value in NAMED.findall(token["rest"]) for part in re.split(r"[^a-z]+", value.lower()) if part}
+                    names = frozenset() if name in WHOLE else APART_NAMES & parts
+                    elements.append(Element(name, " ".join([name, *sorted(names)]), around, names, elements[around].marked or name in MARKS))
+                    if name in CONTAINERS:
+                        open_.append(len(elements) - 1)
+                    else:
+                        block = len(elements) - 1
+                elif name in CONTAINERS and any(elements[i].name == name for i in open_):
+                    while elements[open_.pop()].name != name:
+                        pass
+            yield name, "", "", around
+
+
+def left_out(elements: list[Element], words: list[int]) -> list[bool]:
+    """Whether each element is set apart from the article, by the region's words directly in each."""
+    words, parents = list(words), [e.parent for e in elements]
+    marks = [[i for i, e in enumerate(elements) if e.name == name] for name in ("main", "article")]
+    holds = [False] * len(elements)
+    for i in marks[0] + (marks[1] if len(marks[1]) == 1 else []):
+        holds[i] = True
+    for i in range(len(elements) - 1, 0, -1):
+        words[parents[i]] += words[i]
+        holds[parents[i]] |= holds[i]
+    most = [2 * n > words[0] for n in words]
+    # The innermost element with most of the words is the article, if nothing marks it.
+    article = max((i for i, x in enumerate(most) if x), default=0)
+    inside, out = [False] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[e.parent] or (i == article and e.name != "body")
+        # Pages put a form around everything; the other tags always mean what they say.
+        around = most[i] and not e.names & REPLIES and e.name not in APART - {"form"}
+        stays = holds[i] or around or (e.name == "header" and not e.names and inside[i])
+        out[i] = out[e.parent] or (e.set_apart and not stays)
+    return out
 
 
 def fit_weights(pages: list[str]) -> dict[str, float]:
     """Log-odds of each kind of word and tag inside marked content, from pages that mark some."""
     inside, outside = Counter(), Counter()
     for page in pages:
-        for tag, text, block, _, marked in segments(page):
-            (inside if marked else outside)[f"<{tag}>" if tag else block] += 1 if tag else len(text.split())
+        elements: list[Element] = []
+        for tag, text, block, at in segments(page, elements):
+            (inside if elements[at].marked else outside)[f"<{tag}>" if tag else block] += 1 if tag else len(text.split())
     weights = {}
     for kind in inside.keys() | outside.keys():
         odds = math.log((inside[kind] + 0.5) / (outside[kind] + 0.5))
@@ -100,23 +146,28 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text blocks of the best-scoring region, one per line."""
-    parts = list(segments(page))
+    elements: list[Element] = []
+    parts = list(segments(page, elements))
     total = best = 0.0
     start, region = 0, (0, 0)
-    for i, (tag, text, block, _, _) in enumerate(parts):
+    for i, (tag, text, block, _) in enumerate(parts):
         total += weights.get(f"<{tag}>", -1.0) if tag else len(text.split()) * weights.get(block, 1.0)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    words = [0] * len(elements)
+    for _, text, _, at in parts[slice(*region)]:
+        words[at] += len(text.split())
+    apart = left_out(elements, words)
     blocks, current = [], []
-    for tag, text, _, apart, _ in parts[slice(*region)]:
+    for tag, text, _, at in parts[slice(*region)]:
         if tag and tag not in INLINE:
             blocks.append("".join(current))
             current = []
         elif tag == "br":
             current.append(" ")
-        elif not tag and not apart:
+        elif not tag and not apart[at]:
             current.append(text)
     blocks.append("".join(current))
     lines = (" ".join(html.unescape(b).split()) for b in blocks)

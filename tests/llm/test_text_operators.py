@@ -168,3 +168,20 @@ def test_main_text_of_pages(spark):
     table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     got = [(r.text, r.n_chars) for r in page_text.extract_pages(table, weights).orderBy("page_id").collect()]
     assert got == [(expected, len(expected))] * 2 + [("", 0)] * 4
+
+
+def test_layout_classes_do_not_hide_the_article():
+    story = "<h1>Title</h1><p>First paragraph of the story.</p><p>Second paragraph of the story.</p>"
+    side = "<div class=sidebar><p>Other news</p></div>"
+    page = lambda body, of="": f"<html><body {of}><nav><a href=/>Home</a></nav>{body}</body></html>"
+    weights = page_text.fit_weights([page(f"<article>{story}</article>")] * 3)
+    expected = "Title\nFirst paragraph of the story.\nSecond paragraph of the story."
+    pages = [
+        page(f"<div>{story}{side}</div>", "class='right-sidebar'"),
+        page(f"<main class=no-sidebar>{story}{side}</main>"),
+        page(f"<div class='content with-sidebar'>{story}{side}</div>"),
+        page(f"<form id=form1><article class=has-comments>{story}</article>{side}</form>"),
+        page(f"<div class=post><header>{story[:14]}</header>{story[14:]}</div>"),
+        page(f"<div>{story}<div class=comments>{'<p>Readers write more than the author did.</p>' * 9}</div></div>"),
+    ]
+    assert [page_text.main_text(p, weights) for p in pages] == [expected] * len(pages)
