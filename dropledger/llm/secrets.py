@@ -1,8 +1,10 @@
 """Find credentials in texts and drop false alarms with a random forest.
 
 A pattern proposes candidates: values assigned to a credential's name, and long runs of
-letters, digits and key characters with a digit in them. A random forest trained from
-labelled findings then tells secrets from identifiers, numbers and placeholders by the
+letters, digits and key characters with a digit in them. Private keys, bearer tokens,
+JWTs, passwords in URLs and keys in an issuer's format are secrets by their form or
+surroundings. For all others a random forest trained from
+labelled findings tells secrets from identifiers, numbers and placeholders by the
 candidate's length, how often neighbouring characters change their class, how much of it
 dictionary words cover, the path it was found in and the words around it.
 
@@ -20,10 +22,26 @@ from pyspark.sql import functions as F
 from dropledger.session import materialize
 
 # Names that secrets are assigned to, and the assignment with an opening quote.
-ASSIGNED = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-CANDIDATE = rf"{ASSIGNED}[^\s\"',;]{{6,}}|(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{{16,}}"
+ASSIGNED = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?:(?i:bearer)\s{1,3})?"
 # Formats that issuers give their keys; a match is a secret whatever stands around it.
-ISSUED = r"^(AKIA|ASIA)[A-Z2-7]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^AIza[\w-]{35}$|^sk_live_[A-Za-z0-9]{20,}$"
+ISSUED = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[\w-]{35}|sk_live_[A-Za-z0-9]{20,})(?![A-Za-z0-9])"
+# Surroundings that tell a secret by themselves, each with what the secret looks like there:
+# a private key's block, cut off or not; a bearer token; user and password in a URL; a JWT.
+PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+BEARER = r"\b(?i:bearer)\s{1,3}[\"']?"
+SCHEME = r"(?<![\w+.-])[A-Za-z][\w+.-]{1,30}://"
+PARAMETER = r"(?<![\w+/=-])(?:[\w-]{1,40}=)?(?=eyJ[\w-]{8,}\.)"
+TELLING = (
+    (PRIVATE_KEY, r"(?:(?:[^-]*+-(?!----)){0,16}+[^-]++(?=-----END)|(?:(?:\s|\\[nr])*+[\w+/=]{16,}+)++)"),
+    (BEARER, r"[\w.~+/=-]{16,}"),
+    (SCHEME, r"[^\s/:@\"'<>]*:[^\s/@\"'<>]+(?=@)"),
+    (PARAMETER, r"eyJ[\w-]{8,}(?:\.[\w-]*){2,4}"),
+)
+CANDIDATE = "|".join(
+    [*(before + value for before, value in TELLING), rf"{ASSIGNED}(?!-----BEGIN)[^\s\"',;]{{6,}}", ISSUED, r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"]
+)
+BEFORE = "^(?:" + "|".join([ASSIGNED, *(before for before, _ in TELLING)]) + ")"
+CERTAIN = rf"{ISSUED}|^{PRIVATE_KEY}|^{BEARER}.{{16}}|^{SCHEME}|://[^\s/:@]*:[^\s/@]+@|eyJ[\w-]{{8,}}\.[\w-]*\."
 # Words of placeholders and of everyday identifiers.
 DICTIONARY = (
     "account admin change changeme code commit customer data date default demo dummy example file foo green hello "
@@ -43,7 +61,7 @@ def candidates(text: str = "text", path: str = "source") -> Column:
     known = "|".join(sorted(set(DICTIONARY), key=lambda w: (-len(w), w)))
 
     def located(match: Column) -> Column:
-        value = F.regexp_replace(match, f"^{ASSIGNED}", "")
+        value = F.regexp_replace(match, BEFORE, "")
         return F.struct(value.alias("value"), F.position(match, F.col(text)).alias("at"), match.alias("match"))
 
     def described(found: Column) -> Column:
@@ -60,9 +78,10 @@ def candidates(text: str = "text", path: str = "source") -> Column:
             (F.regexp_count(value, F.lit("[0-9]")) / size).alias("digits"),
             (1 - F.length(F.regexp_replace(F.lower(value), known, "")) / size).alias("covered"),
             number(F.col(path).rlike(r"(?i)test|example|sample|fixture|docs?\b")).alias("test_path"),
-            number(found["match"] != value).alias("assigned"),
+            number(found["match"].rlike(f"^{ASSIGNED}")).alias("assigned"),
             number(F.concat_ws(" ", before, after).rlike(r"(?i)\b(sha|md5|hash|commit|uuid|isbn|order|invoice|phone|card)\b")).alias("identifier_near"),
             number(F.concat(F.lit(" "), before, F.substring(found["match"], 1, 1)).rlike("[\"'`]$") | found["match"].rlike("[\"']")).alias("quoted"),
+            F.coalesce(found["match"].rlike(CERTAIN), F.lit(False)).alias("certain"),
         )
 
     matches = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0)))
@@ -72,11 +91,12 @@ def candidates(text: str = "text", path: str = "source") -> Column:
 def issuer_findings(docs: DataFrame, text: str = "text", path: str = "source", most: int = 20_000) -> DataFrame:
     """Labelled findings where no reviewed ones exist: features and ``label`` of ``most`` candidates at most.
 
-    A candidate in an issuer's key format, or assigned to a credential's name and not
-    covered by dictionary words, is labelled a secret; all others are false alarms.
+    A candidate that its form or surroundings tell to be a secret, or assigned to a
+    credential's name and not covered by dictionary words, is labelled a secret; all
+    others are false alarms.
     """
     found = docs.select(F.explode(candidates(text, path)).alias("c")).select("c.*")
-    secret = F.col("value").rlike(ISSUED) | ((F.col("assigned") == 1) & (F.col("covered") < 0.5) & (F.col("transitions") > 0))
+    secret = F.col("certain") | ((F.col("assigned") == 1) & (F.col("covered") < 0.5))
     return found.withColumn("label", secret.cast("double")).select(*FEATURES, "label", "value").orderBy(F.xxhash64("value"), *FEATURES).limit(most).drop("value")
 
 
@@ -106,11 +126,11 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int =
 def find_secrets(docs: DataFrame, forest: str, text: str = "text", path: str = "source") -> DataFrame:
     """Add ``findings``: an array of ``value``, ``start``, ``score`` and ``is_secret`` per candidate.
 
-    ``start`` is the first character's place, from 1. Null and empty texts have none. A
+    The forest has no say in candidates that are certain; their score is 1. ``start`` is the first character's place, from 1. Null and empty texts have none. A
     column already named so is replaced.
     """
     docs = docs.drop("findings", "_candidates").withColumn("_candidates", candidates(text, path))
-    scored = F.expr(f"transform(_candidates, c -> named_struct('value', c.value, 'start', c.start, 'score', cast({forest} as double)))")
+    scored = F.expr(f"transform(_candidates, c -> named_struct('value', c.value, 'start', c.start, 'score', if(c.certain, 1D, cast({forest} as double))))")
     docs = docs.withColumn("findings", scored).drop("_candidates")
     judged = lambda c: F.struct(c["value"].alias("value"), c["start"].alias("start"), c["score"].alias("score"), (c["score"] >= 0.5).alias("is_secret"))
     return docs.withColumn("findings", F.transform("findings", judged))

@@ -119,6 +119,30 @@ def test_secrets_are_masked_and_numbers_kept(spark):
     assert secrets.fit_forest(secrets.issuer_findings(table.limit(0))) == "1.0"
 
 
+def test_secrets_are_told_by_form_and_surroundings(spark):
+    # All credentials here are made up for the test.
+    pick = random.Random(6)
+    value = lambda n, of="ABCDEFGHabcdefgh234567": "".join(pick.choices(of, k=n))
+    pem = "\n" + "\n".join(value(64) for _ in range(20)) + "\n"
+    jwt = f"eyJ{value(20)}.eyJ{value(40)}.{value(43)}"
+    key, github, bearer = "AKIA" + value(16, "ABCDEFGH"), "ghp_" + value(36), value(32)
+    cases = [
+        (f"-----BEGIN RSA PRIVATE KEY-----{pem}-----END RSA PRIVATE KEY----- end", "-----BEGIN RSA PRIVATE KEY-----[secret]-----END RSA PRIVATE KEY----- end"),
+        (f'private_key: "-----BEGIN PRIVATE KEY-----{pem}', 'private_key: "-----BEGIN PRIVATE KEY-----[secret]\n'),
+        (f"Authorization: Bearer {bearer}", "Authorization: Bearer [secret]"),
+        (f"see {jwt} there", "see [secret] there"),
+        (f"/page?auth={jwt}", "/page?auth=[secret]"),
+        ("postgres://app:tiger@db:5432/app", "postgres://[secret]@db:5432/app"),
+        (f"use {key} and {github}.", "use [secret] and [secret]."),
+        ("the bearer of news at http://host:8080/a", "the bearer of news at http://host:8080/a"),
+    ]
+    table = spark.createDataFrame([(i, text, "s") for i, (text, _) in enumerate(cases)], "doc_id long, text string, source string")
+    masked = secrets.mask_secrets(secrets.find_secrets(table, "0.0")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == [expected for _, expected in cases]
+    plain = spark.createDataFrame([("password=correcthorse", "s")], "text string, source string")
+    assert secrets.issuer_findings(plain).first().label == 1
+
+
 def test_mix_stays_within_one_block(spark):
     sizes = {"a": 300, "b": 90, "c": 60, None: 10}
     table = spark.createDataFrame([(f"{s}{i}", s) for s, n in sizes.items() for i in range(n)], "doc_id string, source string")
