@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures.
 
-A text is its set of five-word shingles, each weighted by how often it occurs (damped
-by a logarithm). Every shingle sends events to random registers of the signature, as a
+A text is its set of five-word shingles. All weigh the same, however often they occur, so
+that signatures follow the similarity that decides. Every shingle sends events to random registers of the signature, as a
 Poisson process with its weight as rate; a register keeps its earliest event's shingle.
 Once an event is later than every register's earliest, all later ones of its shingle
 are too, and the shingle is finished. Two texts agree in a register with a probability
-equal to their probability Jaccard similarity.
+equal to their Jaccard similarity.
 
 Signatures are cut into bands, and texts that agree in a band are compared by the exact
 Jaccard similarity of their shingle sets. To keep this linear in the size of a group of
@@ -81,8 +81,8 @@ def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
                 starts = (np.cumsum(sizes) - sizes)[filled]
                 place = np.arange(len(words)) - np.repeat(starts, sizes[filled])
                 prints = [np.add.reduceat(mix(words + np.uint64(s)) * powers(ODD, int(sizes.max()))[place], starts) for s in (1, 2)]
-                rows, shingles, times = distinct_shingles(part)
-                signed = signatures(rows, shingles, 1 + np.log(times), len(part))[filled]
+                rows, shingles, _ = distinct_shingles(part)
+                signed = signatures(rows, shingles, np.ones(len(rows)), len(part))[filled]
                 blob = pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(np.arange(len(filled) + 1, dtype=np.int32) * 4 * REGISTERS), pa.py_buffer(signed.tobytes())])
                 ids = batch.column(0)[first:last].take(pa.array(filled))
                 yield pa.RecordBatch.from_arrays([ids, *[pa.array(x.view(np.int64)) for x in prints], blob], names=["id", "print1", "print2", "signature"])

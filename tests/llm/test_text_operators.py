@@ -105,6 +105,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_copies_that_repeat_a_passage_are_found(spark):
+    pick = random.Random(12)
+    texts = []
+    for _ in range(40):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(200)]
+        texts += [" ".join(words), " ".join(words[:60] * 200 + words[60:])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicates(table).where("kept").count() == 40
+
+
 def test_secrets_are_masked_and_numbers_kept(spark):
     # Made-up credentials in made-up sentences.
     pick = random.Random(9)
