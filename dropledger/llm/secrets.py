@@ -37,9 +37,10 @@ TELLING = (
     (SCHEME, r"[^\s/:@\"'<>]*:[^\s/@\"'<>]+(?=@)"),
     (PARAMETER, r"eyJ[\w-]{8,}(?:\.[\w-]*){2,4}"),
 )
-CANDIDATE = "|".join(
-    [*(before + value for before, value in TELLING), rf"{ASSIGNED}(?!-----BEGIN)[^\s\"',;]{{6,}}", ISSUED, r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{16,}"]
-)
+CANDIDATE = rf"{ASSIGNED}(?!-----BEGIN)[^\s\"',;]{{6,}}|(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{{16,}}"
+TOLD = "|".join([*(before + value for before, value in TELLING), ISSUED])
+# Every match of TOLD holds one of these, or a URL and an @; few texts do, and only they are searched for it.
+HINTS = "PRIVATE KEY eyJ AKIA ASIA ghp_ gho_ ghu_ ghs_ ghr_ xox AIza sk_live_".split()
 BEFORE = "^(?:" + "|".join([ASSIGNED, *(before for before, _ in TELLING)]) + ")"
 CERTAIN = rf"{ISSUED}|^{PRIVATE_KEY}|^{BEARER}.{{16}}|^{SCHEME}|://[^\s/:@]*:[^\s/@]+@|eyJ[\w-]{{8,}}\.[\w-]*\."
 # Words of placeholders and of everyday identifiers.
@@ -84,7 +85,11 @@ def candidates(text: str = "text", path: str = "source") -> Column:
             F.coalesce(found["match"].rlike(CERTAIN), F.lit(False)).alias("certain"),
         )
 
-    matches = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0)))
+    hinted = (F.contains(F.col(text), F.lit("://")) & F.contains(F.col(text), F.lit("@"))) | F.contains(F.lower(text), F.lit("bearer"))
+    for hint in HINTS:
+        hinted = hinted | F.contains(F.col(text), F.lit(hint))
+    search = lambda pattern: F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
+    matches = F.array_distinct(F.when(hinted, search(f"{TOLD}|{CANDIDATE}")).otherwise(search(CANDIDATE)))
     return F.coalesce(F.transform(F.transform(matches, located), described), F.array())
 
 
