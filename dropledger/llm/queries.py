@@ -21,8 +21,10 @@ from dropledger.llm import (
     page_text,
     quality,
     secrets,
+    token_alignment,
     token_files,
     vector_search,
+    whitening,
 )
 from dropledger.session import scratch_path
 from dropledger.sources.tables import read_table
@@ -106,3 +108,38 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, sf_dir, "pages")
     return page_text.extract_pages(pages, page_text.fit_page_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components of all different ones, scaled to unit variance.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    rows = whitening.scaled_vectors(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")).select("vec_id", "x")
+    folder = scratch_path(spark, "different-vectors")
+    rows.select("x").distinct().write.parquet(folder)
+    different = spark.read.parquet(folder)
+    fitted = whitening.fit_whitening(different)
+    error = whitening.identity_error(whitening.whiten(different, fitted), len(fitted.scatter))
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    found = whitening.whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    folder = scratch_path(spark, "token-links")
+    token_alignment.token_groups(aligned).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links").write.parquet(folder)
+    linked = spark.read.parquet(folder)
+    return token_alignment.link_support(linked, token_alignment.link_counts(linked))
