@@ -31,7 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Latin letters and common marks, whose classes are the same in every version of Unicode.
 LATIN = re.compile("[\0-\u024f\u2010-\u2027]*")
 
-CHUNK = 12 << 20
+CHUNK = 2 << 20
+CHUNK_TOKENS = 1 << 19
+CACHED_WORDS = 100_000
 STRETCH = 256
 JOINED_WORDS = 2000
 SPACE = 32
@@ -45,7 +47,8 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = pa.array(tokens, pa.binary())
-        self.lengths = np.array([len(t) for t in tokens])
+        self.lengths = np.array([len(t) for t in tokens], np.int32)
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         raise NotImplementedError
@@ -61,7 +64,20 @@ class Vocabulary:
         return np.diff(at + 1, prepend=0)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row and each word's number of ids: 0 if its ids don't spell it."""
+        """Ids of all words in a row and each word's number of ids: 0 if its ids don't spell it.
+
+        Words seen before are looked up.
+        """
+        new = [w for w in words if w not in self.known]
+        ids, sizes = self.encode_new(new)
+        ends, data = np.cumsum(sizes).tolist(), ids.tobytes()
+        found = dict(zip(new, (data[4 * a : 4 * b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        all_ids = [found.get(w) or self.known.get(w, b"") for w in words]
+        if len(self.known) < CACHED_WORDS:
+            self.known |= found
+        return np.frombuffer(b"".join(all_ids), np.int32), np.array([len(x) // 4 for x in all_ids], np.int64)
+
+    def encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         parts = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
         for part, found in zip(parts, self.encode([b"".join(p).decode() for p in parts]), strict=True):
@@ -186,7 +202,7 @@ def aligned(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> list[pa.A
     for vocab, (known, sizes) in zip((first, second), coded, strict=True):
         rows = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(known))
         ids.append(np.asarray(rows.take(pa.array(word)).flatten()))
-        ends.append(np.cumsum(vocab.lengths[ids[-1]]))
+        ends.append(np.cumsum(vocab.lengths[ids[-1]], dtype=np.int32))
         before.append(np.append(0, np.cumsum(sizes[word])))
     a, b = (tokens[stretches] for tokens in before)
     cuts = common_ends(*ends, a, b, np.append(a[1:], len(ids[0]))[: len(a)])
@@ -226,7 +242,15 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Values of a list column in a row, and how many each row has."""
     lengths = column.value_lengths().fill_null(0)
-    return np.asarray(column.flatten()).astype(np.int64), np.asarray(lengths).astype(np.int64)
+    return np.asarray(column.flatten()), np.asarray(lengths).astype(np.int64)
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in pieces of about CHUNK_TOKENS values of a list column."""
+    for batch in batches:
+        lengths = np.asarray(batch.column(column).value_lengths().fill_null(0)).astype(np.int64)
+        for start, end in chunks(np.append(0, np.cumsum(lengths)), CHUNK_TOKENS):
+            yield batch.slice(start, end - start)
 
 
 def spelled_groups(ids: list[np.ndarray], ends: list[np.ndarray], first_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -263,14 +287,14 @@ def token_groups(alignment: DataFrame, key: str = "doc_id") -> DataFrame:
     """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1):
             (a, n_a), (b, n_b), (ends_a, cuts), (ends_b, _) = (flat(batch.column(i)) for i in range(1, 5))
             ends = [x + np.repeat(np.cumsum(n) - n, cuts) for x, n in ((ends_a, n_a), (ends_b, n_b))]
             before = np.append(0, np.cumsum(cuts))
             data, lengths = spelled_groups([a, b], ends, before[:-1][cuts > 0])
             at = np.append(0, np.cumsum(lengths))[before].astype(np.int32)
             groups = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(at), pa.py_buffer(data)])
-            links = pa.ListArray.from_arrays(before.astype(np.int32), pa.array((a[ends[0] - 1] << 32) | b[ends[1] - 1]))
+            links = pa.ListArray.from_arrays(before.astype(np.int32), pa.array((a[ends[0] - 1].astype(np.int64) << 32) | b[ends[1] - 1]))
             columns = [batch.column(0), pa.array(n_a), pa.array(n_b), pa.array(cuts), groups, links]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "n_a", "n_b", "n_groups", "groups", "links"])
 
@@ -302,7 +326,7 @@ def link_support(groups: DataFrame, counts: DataFrame) -> DataFrame:
     names = schema.names
 
     def support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, at):
             links, sizes = flat(batch.column(at))
             found = np.searchsorted(link, links)
             ends = np.append(0, np.cumsum(sizes))
