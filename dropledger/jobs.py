@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
-from dropledger.plans import ledger, payout, quality, refresh, repairs, reports, staging
+from dropledger.plans import ledger, live, payout, quality, refresh, repairs, reports, staging
+from dropledger.plans.validation import FAIL, QUARANTINE
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
+from dropledger.schemas import NUMBERED
 from dropledger.sources import feed_pages as fp
 from dropledger.sources.tables import read_table, table_path
 from dropledger import streaming
@@ -156,9 +158,15 @@ def source_name_history(spark: SparkSession, source: str) -> DataFrame:
 def _warehouse(
     spark: SparkSession, source: str, warehouse: str | None, tables: list[str], read_only: tuple[str, ...] = ()
 ) -> Warehouse:
-    """The warehouse a job writes to: ``tables`` are copied in once, ``read_only`` ones read in place."""
-    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.scratch(spark)
-    return wh.seed(source, tables).attach(source, list(read_only))
+    """The warehouse a job writes to: ``tables`` are copied in once, ``read_only`` ones read in place.
+
+    A new scratch warehouse also reads staged deliveries in place and keeps new ones beside them.
+    """
+    if warehouse:
+        return Warehouse(spark, warehouse).seed(source, tables).attach(source, list(read_only))
+    beside = [t for t in tables if SEED_TABLES[t][1] in NUMBERED]
+    wh = Warehouse.scratch(spark).seed(source, [t for t in tables if t not in beside])
+    return wh.attach(source, [*read_only, *beside])
 
 
 def create_layers(spark: SparkSession, source: str, warehouse: str | None = None, reset: bool = False) -> DataFrame:
@@ -186,13 +194,13 @@ def load_dm_restaurants(spark: SparkSession, source: str, warehouse: str | None
 def load_dm_timestamps(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen order times with calendar parts; out-of-range years go to quarantine."""
     wh = _warehouse(spark, source, warehouse, [], read_only=("deliveries",))
-    return refresh.load_time_dim(wh)
+    return refresh.load_time_dim(wh, refresh.Pending(wh))
 
 
 def load_dm_delivery(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Append unseen deliveries filed under their order's time id."""
     wh = _warehouse(spark, source, warehouse, [], read_only=("deliveries",))
-    pending = refresh.pending_rows(wh)
+    pending = refresh.Pending(wh)
     refresh.load_time_dim(wh, pending)
     return refresh.load_delivery_dim(wh, pending)
 
@@ -201,21 +209,17 @@ def load_dm_orders(spark: SparkSession, source: str, warehouse: str | None = Non
     """Append unseen orders with courier and time surrogates; unloadable orders go to quarantine."""
     wh = _warehouse(spark, source, warehouse, ["courier_dim"], read_only=("deliveries", "couriers"))
     refresh.load_courier_dim(wh)
-    pending = refresh.pending_rows(wh)
+    pending = refresh.Pending(wh)
     refresh.load_time_dim(wh, pending)
-    orders = refresh.pending_orders(pending)
-    refresh.quarantine_orders(wh, orders)
-    return refresh.load_order_dim(wh, orders)
+    return refresh.load_order_dim(wh, pending)
 
 
 def _load_facts(wh: Warehouse) -> DataFrame:
     refresh.load_courier_dim(wh)
-    pending = refresh.pending_rows(wh)
+    pending = refresh.Pending(wh)
     refresh.load_time_dim(wh, pending)
-    orders = refresh.pending_orders(pending)
-    refresh.quarantine_orders(wh, orders)
-    refresh.load_order_dim(wh, orders)
-    return refresh.load_sales_fact(wh, orders)
+    refresh.load_order_dim(wh, pending)
+    return refresh.load_sales_fact(wh, pending)
 
 
 def load_fct_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -250,7 +254,7 @@ def ledger_month_backfill(
     after = last[0] + last[1] // 12, last[1] % 12 + 1
     inside = (F.col("order_ts") >= start(*first)) & (F.col("order_ts") < start(*after))
     orders = dl.orders_among(staged, staged.where(inside).select("order_id").distinct())
-    computed = ledger.computed_ledger_rows(orders, wh.read("dds", "dm_courier"))
+    computed = ledger.computed_ledger_rows(orders, wh.read("dds", "dm_courier"), keep_long_names=True)
     refresh.upsert_ledger(wh, computed.where(ledger.month_in_range(first, last)))
     return wh.read("cdm", "dm_courier_ledger").where(ledger.month_in_range(first, last))
 
@@ -281,6 +285,18 @@ def refresh_warehouse(spark: SparkSession, source: str, warehouse: str | None =
     return refresh.refresh_warehouse(wh, read_table(spark, source, "feed_pages"))
 
 
+def validated_warehouse_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load an empty warehouse twice: once stopping at the first rule broken, once setting violations aside.
+
+    Returns what became of each table in each mode.
+    """
+    report = []
+    for mode in (FAIL, QUARANTINE):
+        wh = _warehouse(spark, source, None, [], read_only=("deliveries", "couriers", "restaurants"))
+        report += [(mode, *row) for row in refresh.validated_load(wh, mode)]
+    return spark.createDataFrame(report, "mode string, table_name string, status string, violations long, rows_written long")
+
+
 def rebuild_from_raw_history(
     spark: SparkSession, source: str, batch: int | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -290,10 +306,7 @@ def rebuild_from_raw_history(
     """
     wh = _warehouse(spark, source, warehouse, [])
     refresh.keep_raw_pages(wh, read_table(spark, source, "feed_pages"))
-    rebuilt = refresh.rebuild_from_raw_pages(wh, batch)
-    keys = wh.read("dds", "dm_courier").select(F.col("id").alias("_id"), F.col("object_id").alias("courier_key"))
-    named = rebuilt.join(keys, rebuilt["courier_id"] == keys["_id"]).drop("courier_id", "_id")
-    return payout.payout_output(named.withColumnRenamed("courier_key", "courier_id"))
+    return live.by_business_key(wh, refresh.rebuild_from_raw_pages(wh, batch))
 
 
 def stage_restaurants(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -472,7 +485,7 @@ def late_order_restatement(spark: SparkSession, source: str, warehouse: str | No
     frozen); there is no lateness limit.
     """
     wh = _warehouse(spark, source, warehouse, ["deliveries", "courier_dim", "courier_ledger"], read_only=("couriers",))
-    incremental_ingest(spark, source, wh.root)
+    streaming.incremental_ingest(spark, table_path(source, "feed_pages"), wh)
     refresh.load_courier_dim(wh)
     return streaming.restate_late_orders(wh)
 

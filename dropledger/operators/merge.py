@@ -21,6 +21,19 @@ def anti_join_new(
     return source.join(keys, source[source_key] == keys["_k"], "left_anti")
 
 
+def missing_from(source: DataFrame, target: DataFrame, source_key: str, target_key: str | None = None) -> DataFrame:
+    """``anti_join_new`` for a small, stored ``source`` and a large ``target``.
+
+    The target is first cut down to the source's keys. Spark sends those to the target's
+    tasks if they are below its broadcast threshold, so the target isn't shuffled.
+    ``source`` is read twice and should be a stored table.
+    """
+    keys = source.select(F.col(source_key).alias("_k")).distinct()
+    target_key = target_key or source_key
+    known = target.select(F.col(target_key).alias("_k")).join(keys, "_k", "left_semi")
+    return anti_join_new(source, known, source_key, "_k")
+
+
 def upsert(
     target: DataFrame,
     updates: DataFrame,

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropledger.config import MAX_YEAR, MIN_YEAR
 from dropledger.functions import calendar_parts, time_of_day, year_in_range
-from dropledger.operators import anti_join_new, assign_ids, max_id
+from dropledger.operators import anti_join_new, assign_ids, max_id, missing_from
 from dropledger.plans.deliveries import order_level_ok
 
 
@@ -31,20 +30,10 @@ def load_dm_restaurants(restaurants: DataFrame, dm_restaurants: DataFrame) -> Da
     return assign_ids(new, start_after=max_id(dm_restaurants)).select("id", "restaurant_id", "restaurant_name")
 
 
-def timestamp_violations(deliveries: DataFrame, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> DataFrame:
-    """Distinct order times whose year is outside the accepted range."""
-    return (
-        deliveries.select(F.col("order_ts").alias("ts"))
-        .where(~year_in_range(F.col("ts"), min_year, max_year))
-        .distinct()
-        .select("ts", F.year("ts").cast("int").alias("year"), F.lit("order_year").alias("rule"))
-    )
-
-
 def load_dm_timestamps(deliveries: DataFrame, dm_timestamps: DataFrame) -> DataFrame:
     """New order times with calendar parts; ``delivery_ts`` is never loaded."""
     ts = deliveries.select(F.col("order_ts").alias("ts")).where(year_in_range(F.col("ts"))).distinct()
-    new = anti_join_new(ts, dm_timestamps, "ts")
+    new = missing_from(ts, dm_timestamps, "ts")
     parts = calendar_parts(F.col("ts"))
     with_parts = new.select(
         "ts", parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day"),
@@ -57,7 +46,7 @@ def load_dm_timestamps(deliveries: DataFrame, dm_timestamps: DataFrame) -> DataF
 
 def load_dm_delivery(unique_deliveries: DataFrame, dm_timestamps: DataFrame, dm_delivery: DataFrame) -> DataFrame:
     """New deliveries filed under their order's time id, with the surviving address."""
-    new = anti_join_new(unique_deliveries, dm_delivery, "delivery_id")
+    new = missing_from(unique_deliveries, dm_delivery, "delivery_id")
     times = dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
     rows = new.join(times, "order_ts", "inner").select(
         "timestamp_id", "delivery_id", "address", F.col("order_ts").alias("ts")

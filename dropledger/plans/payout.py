@@ -22,13 +22,30 @@ from dropledger.functions import (
     dec, mean_2dp, money, pick, tier_index, tier_minimum, tier_payout, tier_share,
     tier_share_pct,
 )
-from dropledger.plans.deliveries import known_courier_keys, order_level_ok
+from dropledger.plans.deliveries import known_courier_keys, order_level_ok, orders_among
 from dropledger.schemas import MONEY, PAYOUT_COLUMNS, WIDE_MONEY
 
 MONTH_KEYS = ["settlement_year", "settlement_month"]
+PAYOUT_KEY = ["courier_id", *MONTH_KEYS]
 FLOOR_MODES = ("month", "order")
 
 
+def month_of(ts: str = "order_ts") -> list[F.Column]:
+    """Settlement year and month of a time."""
+    return [F.year(ts).cast("int").alias("settlement_year"), F.month(ts).cast("int").alias("settlement_month")]
+
+
+def orders_of_months(received: DataFrame, touched: DataFrame) -> DataFrame:
+    """Order measures of the touched courier-months, equal to those over everything received.
+
+    An order settles in the courier-month of its first delivery, which is one
+    of its rows, so the orders of a touched month all have a row keyed to it.
+    Some of the orders returned may settle in another month.
+    """
+    ids = received.join(touched, PAYOUT_KEY, "left_semi").select("order_id").distinct()
+    return orders_among(received.drop(*MONTH_KEYS), ids)
+
+
 def month_aggregates(orders: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     """Exact sums per courier key and settlement month (month of ``order_ts``).
 

@@ -8,7 +8,9 @@ only missing keys, and the ledger upsert is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache, cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
@@ -16,10 +18,12 @@ from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
 from dropledger.plans import ledger as lg
 from dropledger.plans import staging
+from dropledger.functions import year_in_range
+from dropledger.operators import anti_join_new, missing_from
+from dropledger.plans.validation import QUARANTINE, Gate, RuleViolation, first_broken
 from dropledger.plans.warehouse import Warehouse
-from dropledger.schemas import LEDGER_COLUMNS, PAGE_REJECTS, QUARANTINE_ORDERS
-from dropledger.operators import anti_join_new
-from dropledger.session import materialize
+from dropledger.schemas import LAYERS, LEDGER_COLUMNS, PAGE_REJECTS, QUARANTINE_ORDERS
+from dropledger.session import materialize, stored
 from dropledger.sources import feed_pages as fp
 
 RAW_PAGES = fp.PAGE_META + ["http_status", "body"]
@@ -90,27 +94,60 @@ def staged_orders(wh: Warehouse) -> DataFrame:
     return dl.order_totals(dl.deduplicate_deliveries(wh.read("stg", "deliveries")))
 
 
-def pending_rows(wh: Warehouse) -> DataFrame:
-    """Staged rows the detail layer has not absorbed, with every version of their deliveries.
+def absorbed_load(wh: Warehouse) -> tuple[int, int]:
+    """The last load of staged deliveries that the detail layer has taken in, (-1, 0) before the first."""
+    if not wh.exists("meta", "absorbed_loads"):
+        return -1, 0
+    last = wh.spark.read.parquet(wh.path("meta", "absorbed_loads")).agg(F.max(F.struct("version", "load")).alias("last")).first()["last"]
+    return last["version"], last["load"]
 
-    Pending are deliveries missing from the delivery dimension and orders
-    without a sales fact (new orders, and loaded orders still waiting for a
-    rating). Only key columns of the staged table are compared; full rows are
-    then fetched with a semi join whose key side is the increment, which
-    adaptive execution broadcasts when it is small. A refresh therefore costs
-    in proportion to what arrived, plus one scan of two key columns.
-    """
-    staged = wh.read("stg", "deliveries")
-    new_deliveries = anti_join_new(staged.select("delivery_id").distinct(), wh.read("dds", "dm_delivery"), "delivery_id")
-    open_orders = anti_join_new(staged.select("order_id").distinct(), wh.read("dds", "fct_sales"), "order_id", "order_key")
-    deliveries_of_open_orders = staged.join(open_orders, "order_id", "left_semi").select("delivery_id")
-    ids = new_deliveries.unionByName(deliveries_of_open_orders).distinct()
-    return materialize(staged.join(ids, "delivery_id", "left_semi"))
+
+def mark_absorbed(wh: Warehouse) -> None:
+    """Note that every staged delivery has been through the detail loads."""
+    last = wh.latest_load("stg", "deliveries")
+    if last != absorbed_load(wh):
+        wh.spark.createDataFrame([last], "version long, load long").write.mode("append").parquet(wh.path("meta", "absorbed_loads"))
+
+
+def waiting_orders(wh: Warehouse) -> DataFrame:
+    """Ids of orders set aside for an unknown courier who has since become known."""
+    held = wh.read(QUARANTINE, "dm_orders", QUARANTINE_ORDERS).where("reason = 'unknown_courier'")
+    keys = wh.read("dds", "dm_courier").select(F.col("object_id").alias("courier_id"))
+    known = stored(held.join(keys, "courier_id", "left_semi").select("order_id").distinct(), "waiting-orders")
+    return missing_from(known, wh.read("dds", "dm_orders"), "order_id")
 
 
-def pending_orders(pending: DataFrame) -> DataFrame:
-    """Order measures of the pending rows; complete for every order without a fact."""
-    return materialize(dl.order_totals(dl.deduplicate_deliveries(pending)))
+class Pending:
+    """Staged rows that the detail loads have to look at, and the measures of their orders.
+
+    At first these are all. Later, an order can have changed only if a new row belongs to
+    it or repeats one of its deliveries, or if its courier has become known; the rows of
+    those orders are read, with every version of their deliveries. Their ids are small
+    stored tables that Spark sends to the tasks reading the staged one, so a refresh
+    shuffles what has arrived, not what is there.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.rows, self.order_ids = wh.read("stg", "deliveries"), None
+        upto = absorbed_load(wh)
+        if upto[0] == wh.latest_load("stg", "deliveries")[0]:
+            staged = self.rows
+            new = stored(wh.loaded_after("stg", "deliveries", upto).select("delivery_id").distinct(), "new-deliveries")
+            touched = staged.join(new, "delivery_id", "left_semi").select("order_id")
+            self.order_ids = stored(touched.unionByName(waiting_orders(wh)).distinct(), "touched-orders")
+            deliveries = staged.join(self.order_ids, "order_id", "left_semi").select("delivery_id").distinct()
+            self.rows = stored(staged.join(stored(deliveries, "touched-deliveries"), "delivery_id", "left_semi"), "pending-rows")
+
+    @cached_property
+    def unique(self) -> DataFrame:
+        """The surviving version of every pending delivery."""
+        return stored(dl.deduplicate_deliveries(self.rows), "pending-deliveries")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Measures of the pending orders; other orders that share a delivery with them are left out."""
+        totals = dl.order_totals(self.unique)
+        return stored(totals if self.order_ids is None else totals.join(self.order_ids, "order_id", "left_semi"), "pending-orders")
 
 
 def load_courier_dim(wh: Warehouse) -> DataFrame:
@@ -125,59 +162,63 @@ def load_restaurant_dim(wh: Warehouse) -> DataFrame:
     return new
 
 
-def load_time_dim(wh: Warehouse, pending: DataFrame | None = None) -> DataFrame:
-    staged = pending if pending is not None else wh.read("stg", "deliveries")
-    bad = dims.timestamp_violations(staged)
-    wh.overwrite("quarantine", "order_years", bad, bad.schema)
-    new = dims.load_dm_timestamps(staged, wh.read("dds", "dm_timestamps"))
+def year_rule() -> tuple[str, Column]:
+    return "bad_year", year_in_range(F.col("order_ts"))
+
+
+def load_time_dim(wh: Warehouse, pending: Pending, gate: Gate | None = None) -> DataFrame:
+    """Add order times; those of years outside the range are violations."""
+    times = pending.rows.select("order_ts").distinct().withColumn("reason", first_broken([year_rule()]))
+    new = dims.load_dm_timestamps((gate or Gate(wh)).passed("dm_timestamps", times), wh.read("dds", "dm_timestamps"))
     wh.append("dds", "dm_timestamps", new)
     return new
 
 
-def load_delivery_dim(wh: Warehouse, pending: DataFrame | None = None) -> DataFrame:
-    unique = dl.deduplicate_deliveries(pending if pending is not None else wh.read("stg", "deliveries"))
-    new = dims.load_dm_delivery(unique, wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_delivery"))
+def load_delivery_dim(wh: Warehouse, pending: Pending, gate: Gate | None = None) -> DataFrame:
+    """Add deliveries; those ordered in a year outside the range are violations."""
+    judged = pending.unique.withColumn("reason", first_broken([year_rule()]))
+    new = dims.load_dm_delivery((gate or Gate(wh)).passed("dm_delivery", judged), wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_delivery"))
     wh.append("dds", "dm_delivery", new)
     return new
 
 
-def quarantine_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
-    """Write the orders that cannot load, with reasons, apart from the loads."""
-    keys = dl.known_courier_keys(wh.read("stg", "couriers"), wh.read("dds", "dm_courier"))
-    bad = dl.quarantine_unloadable_orders(orders, keys)
-    wh.overwrite("quarantine", "orders", bad, QUARANTINE_ORDERS)
-    return wh.read("quarantine", "orders", QUARANTINE_ORDERS)
-
-
-def load_order_dim(wh: Warehouse, orders: DataFrame | None = None) -> DataFrame:
-    orders = orders if orders is not None else staged_orders(wh)
-    new = dims.load_dm_orders(orders, wh.read("dds", "dm_courier"), wh.read("dds", "dm_timestamps"), wh.read("dds", "dm_orders"))
+def load_order_dim(wh: Warehouse, pending: Pending, gate: Gate | None = None) -> DataFrame:
+    """Add orders; those of an unknown courier or a year outside the range are violations."""
+    loaded = wh.read("dds", "dm_orders")
+    keys = dims.courier_keys(wh.read("dds", "dm_courier")).select("courier_key")
+    flagged = dl.with_courier_known(missing_from(pending.orders, loaded, "order_id"), keys)
+    judged = flagged.withColumn("reason", first_broken([("unknown_courier", F.col("courier_known")), year_rule()]))
+    passed = (gate or Gate(wh)).passed("dm_orders", judged.drop("courier_known"))
+    new = dims.load_dm_orders(passed, wh.read("dds", "dm_courier"), wh.read("dds", "dm_timestamps"), loaded)
     wh.append("dds", "dm_orders", new)
     return new
 
 
-def load_sales_fact(wh: Warehouse, orders: DataFrame | None = None) -> DataFrame:
-    orders = orders if orders is not None else staged_orders(wh)
-    new = dims.load_fct_sales(orders, wh.read("dds", "dm_orders"), wh.read("dds", "fct_sales"))
+def load_sales_fact(wh: Warehouse, pending: Pending, gate: Gate | None = None) -> DataFrame:
+    """Add facts of loaded orders; those without a rating or with a negative amount are violations."""
+    facts, orders = wh.read("dds", "fct_sales"), wh.read("dds", "dm_orders")
+    loaded = orders.join(pending.orders.select("order_id"), "order_id", "left_semi")
+    waiting = missing_from(pending.orders, facts, "order_id", "order_key").join(loaded.select("order_id"), "order_id", "left_semi")
+    rules = [("no_rating", F.col("rate_count") > 0), ("negative_amount", (F.col("total_sum") >= 0) & (F.col("tip_sum") >= 0))]
+    passed = (gate or Gate(wh)).passed("fct_sales", waiting.withColumn("reason", first_broken(rules)))
+    new = dims.load_fct_sales(passed, loaded, facts)
     wh.append("dds", "fct_sales", new)
     return new
 
 
-def load_details(wh: Warehouse) -> dict[str, DataFrame]:
-    """The six detail loads in dependency order, each written before the next reads it.
+def load_details(wh: Warehouse, gate: Gate | None = None) -> None:
+    """The six detail loads in dependency order, each checked, then written before the next reads it.
 
     Works on the pending rows only; every load also skips keys already
     present, so a rerun or a resumed run adds nothing twice.
     """
-    out = {"dm_courier": load_courier_dim(wh), "dm_restaurants": load_restaurant_dim(wh)}
-    pending = pending_rows(wh)
-    out["dm_timestamps"] = load_time_dim(wh, pending)
-    out["dm_delivery"] = load_delivery_dim(wh, pending)
-    orders = pending_orders(pending)
-    out["quarantine_orders"] = quarantine_orders(wh, orders)
-    out["dm_orders"] = load_order_dim(wh, orders)
-    out["fct_sales"] = load_sales_fact(wh, orders)
-    return out
+    gate = gate or Gate(wh)
+    load_courier_dim(wh)
+    load_restaurant_dim(wh)
+    pending = Pending(wh)
+    for load in (load_time_dim, load_delivery_dim, load_order_dim, load_sales_fact):
+        load(wh, pending, gate)
+    mark_absorbed(wh)
 
 
 def fact_orders(wh: Warehouse, touched: DataFrame | None = None) -> DataFrame:
@@ -218,17 +259,16 @@ def touched_by_new_facts(wh: Warehouse, after_fact_id: int) -> DataFrame:
     ).distinct()
 
 
-def upsert_ledger(wh: Warehouse, computed: DataFrame) -> DataFrame:
-    """Validate computed rows, merge them into their months and rewrite only those months."""
-    computed = materialize(computed.select(*LEDGER_COLUMNS[1:]))
-    lg.assert_valid(computed, "computed ledger rows")
+def upsert_ledger(wh: Warehouse, computed: DataFrame, gate: Gate | None = None) -> None:
+    """Check computed rows, merge them into their months and rewrite only those months."""
+    judged = computed.select(*LEDGER_COLUMNS[1:], first_broken(lg.ledger_rules()).alias("reason"))
+    passed = (gate or Gate(wh)).passed("dm_courier_ledger", judged)
     ledger = wh.read("cdm", "dm_courier_ledger")
-    merged = lg.upsert_ledger(ledger, computed, start_after=wh.max_id("cdm", "dm_courier_ledger"))
+    merged = lg.upsert_ledger(ledger, passed, start_after=wh.max_id("cdm", "dm_courier_ledger"))
     wh.overwrite_partitions("cdm", "dm_courier_ledger", merged)
-    return computed
 
 
-def refresh_ledger_from_facts(wh: Warehouse, floor_scope: str = "month") -> DataFrame:
+def refresh_ledger_from_facts(wh: Warehouse, floor_scope: str = "month", gate: Gate | None = None) -> DataFrame:
     """Restate the courier-months that facts added since the last ledger refresh touch.
 
     Facts are frozen, so only those months can change. The fact-id watermark
@@ -238,24 +278,59 @@ def refresh_ledger_from_facts(wh: Warehouse, floor_scope: str = "month") -> Data
     mark = ledger_watermark(wh)
     top = wh.max_id("dds", "fct_sales")
     if top > mark:
-        touched = materialize(touched_by_new_facts(wh, mark))
-        computed = lg.computed_ledger_rows(fact_orders(wh, touched), wh.read("dds", "dm_courier"), floor_scope)
-        upsert_ledger(wh, computed)
+        touched = stored(touched_by_new_facts(wh, mark), "touched-months") if mark else None
+        computed = lg.computed_ledger_rows(fact_orders(wh, touched), wh.read("dds", "dm_courier"), floor_scope, keep_long_names=True)
+        upsert_ledger(wh, computed, gate)
         wh.spark.createDataFrame([(top,)], "fact_id long").write.mode("overwrite").parquet(wh.path("meta", "ledger_watermark"))
     return wh.read("cdm", "dm_courier_ledger")
 
 
 def refresh_ledger_from_orders(wh: Warehouse, orders: DataFrame, floor_scope: str = "month") -> DataFrame:
-    computed = lg.computed_ledger_rows(orders, wh.read("dds", "dm_courier"), floor_scope)
-    upsert_ledger(wh, computed)
+    upsert_ledger(wh, lg.computed_ledger_rows(orders, wh.read("dds", "dm_courier"), floor_scope, keep_long_names=True))
     return wh.read("cdm", "dm_courier_ledger")
 
 
-def refresh_warehouse(wh: Warehouse, pages: DataFrame) -> DataFrame:
-    """Stage the feeds, load the detail layer, upsert the ledger; returns the ledger."""
+def validated_load(wh: Warehouse, on_violation: str) -> list[tuple[str, str, int | None, int]]:
+    """Load every detail table and the ledger in order; stop at the first violation in fail mode.
+
+    Returns per table its name, ``loaded``, ``failed`` or ``skipped``, the rows that broke
+    a rule (None if skipped) and the rows that the table holds now.
+    """
+    gate, report = Gate(wh, on_violation), []
+    loads = {
+        "dm_courier": lambda: load_courier_dim(wh),
+        "dm_restaurants": lambda: load_restaurant_dim(wh),
+        "dm_timestamps": lambda: load_time_dim(wh, pending, gate),
+        "dm_delivery": lambda: load_delivery_dim(wh, pending, gate),
+        "dm_orders": lambda: load_order_dim(wh, pending, gate),
+        "fct_sales": lambda: load_sales_fact(wh, pending, gate),
+        "dm_courier_ledger": lambda: refresh_ledger_from_facts(wh, gate=gate),
+    }
+    pending, stopped = Pending(wh), False
+    for table, load in loads.items():
+        status = "skipped" if stopped else "loaded"
+        try:
+            if not stopped:
+                load()
+        except RuleViolation:
+            status, stopped = "failed", True
+        layer = next(name for name, tables in LAYERS.items() if table in tables)
+        violations = None if status == "skipped" else gate.violations.get(table, 0)
+        report.append((table, status, violations, wh.read(layer, table).count()))
+    if not stopped:
+        mark_absorbed(wh)
+    return report
+
+
+def refresh_warehouse(wh: Warehouse, pages: DataFrame, on_violation: str = QUARANTINE) -> DataFrame:
+    """Stage the feeds, load the detail layer, upsert the ledger; returns the ledger.
+
+    Every table's new rows are checked before they are written (see ``Gate``).
+    """
+    gate = Gate(wh, on_violation)
     stage_feeds(wh, pages)
-    load_details(wh)
-    return refresh_ledger_from_facts(wh)
+    load_details(wh, gate)
+    return refresh_ledger_from_facts(wh, gate=gate)
 
 
 def rebuild_from_raw_pages(wh: Warehouse, batch: int | None = None) -> DataFrame:
@@ -301,18 +376,7 @@ def resumable_refresh(wh: Warehouse, pages: DataFrame, run_id: str, stop_after:
     """
     done = completed_steps(wh, run_id)
     landed = staging.LandedPages(pages)
-    cache: dict[str, DataFrame] = {}
-
-    def pending() -> DataFrame:
-        if "p" not in cache:
-            cache["p"] = pending_rows(wh)
-        return cache["p"]
-
-    def orders() -> DataFrame:
-        if "o" not in cache:
-            cache["o"] = pending_orders(pending())
-        return cache["o"]
-
+    pending = cache(lambda: Pending(wh))
     actions = {
         "stage_restaurants": lambda: (keep_raw_pages(wh, pages), record_page_rejects(wh, landed),
                                       stage_snapshot(wh, landed, FEED_RESTAURANTS)),
@@ -322,8 +386,8 @@ def resumable_refresh(wh: Warehouse, pages: DataFrame, run_id: str, stop_after:
         "dm_restaurants": lambda: load_restaurant_dim(wh),
         "dm_timestamps": lambda: load_time_dim(wh, pending()),
         "dm_delivery": lambda: load_delivery_dim(wh, pending()),
-        "dm_orders": lambda: (quarantine_orders(wh, orders()), load_order_dim(wh, orders())),
-        "fct_sales": lambda: load_sales_fact(wh, orders()),
+        "dm_orders": lambda: load_order_dim(wh, pending()),
+        "fct_sales": lambda: (load_sales_fact(wh, pending()), mark_absorbed(wh)),
         "courier_ledger": lambda: refresh_ledger_from_facts(wh),
     }
     for step in STEPS:

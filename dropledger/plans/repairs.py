@@ -17,7 +17,7 @@ def repeated_couriers(dim: DataFrame) -> DataFrame:
 
 
 def merge_duplicate_couriers(wh: Warehouse) -> DataFrame:
-    """Keep one dimension row per courier and move the others' ledger months to it.
+    """Keep one dimension row per courier and move the others' orders, facts and ledger months to it.
 
     Months that several of a courier's rows hold repeat the same orders, so one stays
     and the rest are dropped. The ledger is written before the dimension: a run that
@@ -38,7 +38,12 @@ def merge_duplicate_couriers(wh: Warehouse) -> DataFrame:
     if not removed.isEmpty():
         others = placed.where(F.col("_owner").isNull()).select(*ledger.columns)
         stays = merged.where("_stays").withColumn("courier_id", F.col("_owner")).select(*ledger.columns)
-        # Both writes make new versions, so the report still reads the old ones.
+        # These writes make new versions, so the report still reads the old ones.
+        owner = removed.select(F.col("removed_id").alias("courier_id"), "kept_id")
+        for name in ("dm_orders", "fct_sales"):
+            if wh.versions("dds", name):
+                rows = wh.read("dds", name)
+                wh.overwrite("dds", name, rows.join(owner, "courier_id", "left").withColumn("courier_id", F.coalesce("kept_id", "courier_id")).select(*rows.columns))
         wh.overwrite("cdm", "dm_courier_ledger", others.unionByName(stays))
         wh.overwrite("dds", "dm_courier", dim.join(removed.select(F.col("removed_id").alias("id")), "id", "left_anti"))
     return report.select("removed_id", "kept_id", "object_id", "moved_rows", "dropped_rows")

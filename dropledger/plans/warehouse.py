@@ -6,8 +6,10 @@ Layout under one root folder: ``stg/<table>``, ``dds/<table>``,
 Each table's folder holds numbered versions (``v1``, ``v2``, ...), of which the
 latest complete one counts. Writes are Spark writes: append for insert-only
 tables, a new version for staged snapshots, dynamic partition overwrite for the
-ledger's touched months. One writer per warehouse is assumed, and old versions
-are left for the owner of the warehouse to remove.
+ledger's touched months. Every append to staged deliveries is a partition of its
+own, numbered, so that a later step can read just what is new. One writer per
+warehouse is assumed, and old versions are left for the owner of the warehouse to
+remove.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dropledger import schemas
 from dropledger.session import materialize, scratch_path
@@ -79,19 +81,44 @@ class Warehouse:
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table; an attached source table stands in for one never written, else it reads empty."""
         schema = schema or self.schema(layer, name)
+        written = bool(self.versions(layer, name))
+        if (layer, name) in self.attached and (not written or name in schemas.NUMBERED):
+            folder, table = self.attached[(layer, name)]
+            source = conform(read_table(self.spark, folder, table), schema)
+            return source.unionByName(self._stored(layer, name, schema)) if written else source
+        return self._stored(layer, name, schema) if written else self.spark.createDataFrame([], schema)
+
+    def _stored(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        return conform(self.spark.read.schema(schema).parquet(self.data(layer, name)), schema)
+
+    def latest_load(self, layer: str, name: str) -> tuple[int, int]:
+        """Version of a numbered table and the number of its last load, (0, 0) before the first."""
         if not self.versions(layer, name):
-            if (layer, name) in self.attached:
-                folder, table = self.attached[(layer, name)]
-                return conform(read_table(self.spark, folder, table), schema)
+            return 0, 0
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.data(layer, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return max(self.versions(layer, name)), max((int(n.split("=")[1]) for n in names if n.startswith("_load=")), default=0)
+
+    def loaded_after(self, layer: str, name: str, load: tuple[int, int]) -> DataFrame:
+        """Rows of a numbered table that came after ``load``; all rows if the table was replaced since."""
+        version, number = load
+        if version != self.latest_load(layer, name)[0]:
+            return self.read(layer, name)
+        schema = self.schema(layer, name)
+        if not version:
             return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.schema(schema).parquet(self.data(layer, name)), schema)
+        return conform(self.spark.read.schema(StructType([*schema.fields, StructField("_load", IntegerType())])).parquet(self.data(layer, name)).where(F.col("_load") > number), schema)
 
     # --- writes --------------------------------------------------------------
 
     def append(self, layer: str, name: str, df: DataFrame, schema: StructType | None = None) -> None:
         schema = schema or self.schema(layer, name)
-        writer = conform(df, schema).write.mode("append")
-        parts = schemas.PARTITIONING.get(name)
+        rows, parts = conform(df, schema), schemas.PARTITIONING.get(name)
+        if name in schemas.NUMBERED:
+            rows, parts = rows.withColumn("_load", F.lit(self.latest_load(layer, name)[1] + 1)), ["_load"]
+        writer = rows.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.data(layer, name))
@@ -104,11 +131,14 @@ class Warehouse:
         """
         schema = schema or self.schema(layer, name)
         version = max(self.versions(layer, name), default=0) + 1
-        writer = conform(df, schema).write.mode("overwrite")
-        parts = schemas.PARTITIONING.get(name)
+        rows, parts = conform(df, schema), schemas.PARTITIONING.get(name)
+        if name in schemas.NUMBERED:
+            rows, parts = rows.withColumn("_load", F.lit(1)), ["_load"]
+        writer = rows.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.path(layer, name)}/v{version}")
+        self.attached.pop((layer, name), None)
 
     def overwrite_partitions(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace only the partitions ``df`` has rows for (dynamic partition overwrite)."""
@@ -143,10 +173,11 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
     def attach(self, source: str, tables: list[str]) -> "Warehouse":
-        """Read input tables of a source folder in place, for tables this run only reads.
+        """Read input tables of a source folder in place, while this object is in use.
 
-        Nothing is copied. A write to an attached table would start a new
-        warehouse table without the source rows, so seed tables that are written.
+        Nothing is copied. Rows appended to staged deliveries are kept beside the
+        source's. A write to any other attached table would start a new warehouse
+        table without the source rows, so seed tables that are written.
         """
         for t in tables:
             self.attached[SEED_TABLES[t]] = (source, t)

@@ -183,6 +183,9 @@ LAYERS: dict[str, dict[str, StructType]] = {
     "cdm": {"dm_courier_ledger": COURIER_LEDGER},
 }
 
+# Append-only tables whose rows carry the number of the load that brought them.
+NUMBERED = ("deliveries",)
+
 # Partition columns of tables that are rewritten a partition at a time.
 PARTITIONING: dict[str, list[str]] = {
     "dm_courier_ledger": ["settlement_year", "settlement_month"],

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Read from the context or from ``spark.checkpoint.dir``. When the session
-    names none, a folder under the session's SQL warehouse folder (shared
-    storage on a cluster) is set as the checkpoint folder.
+    Read from the context or from ``spark.checkpoint.dir``. A local session that
+    names none gets a folder under its SQL warehouse folder; on a cluster that
+    could be one machine's own disk, so there the setting is required.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_dropledger_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir() or path
@@ -34,6 +36,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/dropledger/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back.
+
+    Unlike a checkpoint, a table of files has a known size, so Spark can decide to
+    broadcast it when it plans a join, before it shuffles the other side.
+    """
+    folder = scratch_path(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 

@@ -11,7 +11,7 @@ from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
 from dropledger.plans import ledger as lg
 from dropledger.plans import payout
-from dropledger.plans.payout import MONTH_KEYS
+from dropledger.plans.payout import MONTH_KEYS, PAYOUT_KEY, month_of, orders_of_months
 from dropledger.plans.refresh import load_courier_dim, upsert_ledger
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import DELIVERIES, DELIVERY_COLUMNS, FCT_SALES, MONTHLY_PAYOUT
@@ -19,28 +19,12 @@ from dropledger.session import materialize
 from dropledger.streaming.ingest import BATCH, INGEST_LOG, keep_batch, kept_batches, run_available, watch
 
 RECEIVED = StructType([*DELIVERIES.fields, BATCH])
-PAYOUT_KEY = ["courier_id", *MONTH_KEYS]
 
 
 def _received(wh: Warehouse) -> DataFrame:
     return kept_batches(wh, "received_deliveries", RECEIVED).select(*DELIVERY_COLUMNS)
 
 
-def _month_key(ts: str = "order_ts") -> list:
-    return [F.year(ts).cast("int").alias("settlement_year"), F.month(ts).cast("int").alias("settlement_month")]
-
-
-def orders_of_months(received: DataFrame, touched: DataFrame) -> DataFrame:
-    """Order measures of the touched courier-months, equal to those over everything received.
-
-    An order settles in the courier-month of its first delivery, which is one
-    of its rows, so the orders of a touched month all have a row keyed to it.
-    Some of the orders returned may settle in another month.
-    """
-    ids = received.join(touched, PAYOUT_KEY, "left_semi").select("order_id").distinct()
-    return dl.orders_among(received.drop(*MONTH_KEYS), ids)
-
-
 def streaming_ledger_refresh(
     spark: SparkSession, deliveries_path: str, couriers: DataFrame, wh: Warehouse,
     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
@@ -59,12 +43,12 @@ def streaming_ledger_refresh(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keep_batch(wh, "received_deliveries", batch.select(*DELIVERY_COLUMNS), batch_id)
-        received = _received(wh).select("*", *_month_key())
+        received = _received(wh).select("*", *month_of())
         batch_deliveries = batch.select("delivery_id").distinct()
         orders_hit = received.join(batch_deliveries, "delivery_id", "left_semi").select("order_id").distinct()
         touched = materialize(received.join(orders_hit, "order_id", "left_semi").select(*PAYOUT_KEY).distinct())
         orders = orders_of_months(received, touched)
-        affected = orders.select("*", *_month_key()).join(touched, PAYOUT_KEY, "left_semi").drop(*MONTH_KEYS)
+        affected = orders.select("*", *month_of()).join(touched, PAYOUT_KEY, "left_semi").drop(*MONTH_KEYS)
         restated = payout.courier_monthly_payout(affected, couriers)
         current = wh.read("stream", "courier_payout", MONTHLY_PAYOUT)
         kept = current.join(touched, PAYOUT_KEY, "left_anti")
@@ -109,7 +93,7 @@ def restated_upto(wh: Warehouse) -> int:
     if not wh.exists("meta", "restated_batches"):
         return -1
     row = wh.spark.read.parquet(wh.path("meta", "restated_batches")).agg(F.max("batch").alias("m")).first()
-    return int(row["m"])
+    return -1 if row["m"] is None else int(row["m"])
 
 
 def restate_late_orders(wh: Warehouse) -> DataFrame:
@@ -133,9 +117,10 @@ def restate_late_orders(wh: Warehouse) -> DataFrame:
     dim = wh.read("dds", "dm_courier")
     new_orders = materialize(dl.orders_among(rows, new_ids))
     keys = materialize(lg.computed_ledger_rows(new_orders, dim).select(*lg.LEDGER_KEY).distinct())
-    touched = new_orders.select("courier_id", *_month_key()).distinct()
-    orders = orders_of_months(rows.select("*", *_month_key()), touched)
+    touched = new_orders.select("courier_id", *month_of()).distinct()
+    orders = orders_of_months(rows.select("*", *month_of()), touched)
     upsert_ledger(wh, lg.computed_ledger_rows(orders, dim).join(keys, lg.LEDGER_KEY, "left_semi"))
-    last = new.agg(F.max("_batch").alias("batch")).where(F.col("batch").isNotNull())
-    last.write.mode("append").parquet(wh.path("meta", "restated_batches"))
+    last = new.agg(F.max("_batch").alias("batch")).first()["batch"]
+    if last is not None:
+        wh.spark.createDataFrame([(last,)], "batch long").write.mode("append").parquet(wh.path("meta", "restated_batches"))
     return lg.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)

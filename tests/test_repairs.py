@@ -29,11 +29,15 @@ def test_couriers_loaded_twice_are_merged_once(spark, scratch):
     ledger = spark.createDataFrame(months, "id long, courier_id long, settlement_month int")
     rest = [F.lit(2023 if f.name == "settlement_year" else 1).cast(f.dataType).alias(f.name) for f in schemas.COURIER_LEDGER if f.name not in ledger.columns]
     wh.append("cdm", "dm_courier_ledger", ledger.select("*", *rest))
+    fact = {"id": 1, "order_id": 7, "order_key": "o", "courier_id": 3, "count": 1, "rate": 5}
+    values = [F.lit(fact.get(f.name, 1)).cast(f.dataType).alias(f.name) for f in schemas.FCT_SALES]
+    wh.append("dds", "fct_sales", spark.range(1).select(*values))
     got = sorted(map(tuple, repairs.merge_duplicate_couriers(wh).collect()))
     assert got == [(3, 1, "a", 1, 1), (5, 1, "a", 0, 1)]
     left = wh.read("cdm", "dm_courier_ledger").select("id", "courier_id", "settlement_month")
     assert sorted(map(tuple, left.collect())) == [(10, 1, 1), (12, 1, 2), (14, 2, 1), (15, 4, 1)]
     assert sorted(r["id"] for r in wh.read("dds", "dm_courier").collect()) == [1, 2, 4]
+    assert [r.courier_id for r in wh.read("dds", "fct_sales").collect()] == [1]
     assert repairs.merge_duplicate_couriers(wh).count() == 0
 
 
