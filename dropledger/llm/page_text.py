@@ -7,10 +7,14 @@ the main content, learned from pages that mark it themselves with an ``article``
 item, a ``div`` of some class), tags by their name and never above 0. What training
 hasn't seen counts +1 for a word and -1 for a tag.
 
-Inside the region, elements that say by name, class or role that they are navigation,
+A long list or table costs more than it gains and would cut an article in two, so the
+region then grows to the article's element, or else to the innermost one that holds most of
+its words. Inside the region, elements that say by name, class or role that they are navigation,
 notices, adverts, forms, comments and the like are left out. Layout classes such as
 ``with-sidebar`` name what stands beside the text, so an element that holds the page's
-article, or most of the region's words, stays whatever it is called.
+article, or most of the region's words, stays whatever it is called. A name of several
+parts counts only if the others are words of layout: ``comment-list``, but not
+``share-price``. The captions of buttons are no text.
 """
 
 from __future__ import annotations
@@ -38,6 +42,11 @@ APART_NAMES = frozenset(
     "cookie cookies dialog disqus footer form menu modal nav navbar navigation newsletter notice popup promo promotion "
     "related replies responses search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# What else such names are made of.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box button buttons column container content group holder icon icons inner item items left link links "
+    "list main outer overlay panel post posts right section site slot thread top unit wrap wrapper".split()
+)
 # Parts of names of what readers write; it may well be longer than the article.
 REPLIES = frozenset("comment comments disqus replies responses".split())
 INLINE = frozenset(
@@ -46,6 +55,7 @@ INLINE = frozenset(
 )
 CONTAINERS = frozenset("article main body section div nav footer aside form dialog menu header ul ol dl table blockquote figure details fieldset".split())
 MARKS = frozenset(("article", "main"))
+REGIONS = MARKS | {"div", "form"}  # elements that a whole article may be in
 WHOLE = MARKS | {"body"}  # never set apart by their names
 
 TOKEN = re.compile(
@@ -74,6 +84,17 @@ class Element:
         return bool(self.names) or (self.name in APART and not (self.name == "header" and self.marked))
 
 
+def apart_names(rest: str) -> frozenset[str]:
+    """Words in a tag's class, id or role that set its element apart."""
+    found: set[str] = set()
+    for value in NAMED.findall(rest):
+        for name in value.lower().strip("\"'").split():
+            parts = {part for part in re.split(r"[^a-z]+", name) if part}
+            if parts <= APART_NAMES | LAYOUT_NAMES:
+                found |= parts & APART_NAMES
+    return frozenset(found)
+
+
 def segments(page: str, elements: list[Element]) -> Iterator[tuple[str, str, str, int]]:
     """The page's tags and texts in order; the elements they stand in are added to ``elements``.
 
@@ -82,6 +103,7 @@ def segments(page: str, elements: list[Element]) -> Iterator[tuple[str, str, str
     """
     elements.append(Element("", "body", 0))
     open_, block, link = [0], 0, False
+    opened: Counter[str] = Counter()
     for token in TOKEN.finditer(page):
         text, name = token["text"], token["name"]
         around = open_[-1]
@@ -94,19 +116,36 @@ def segments(page: str, elements: list[Element]) -> Iterator[tuple[str, str, str
             if name not in INLINE:
                 block = 0
                 if not token["close"]:
-                    parts = {part for value in NAMED.findall(token["rest"]) for part in re.split(r"[^a-z]+", value.lower()) if part}
-                    names = frozenset() if name in WHOLE else APART_NAMES & parts
+                    names = frozenset() if name in WHOLE else apart_names(token["rest"])
                     elements.append(Element(name, " ".join([name, *sorted(names)]), around, names, elements[around].marked or name in MARKS))
                     if name in CONTAINERS:
                         open_.append(len(elements) - 1)
+                        opened[name] += 1
                     else:
                         block = len(elements) - 1
-                elif name in CONTAINERS and any(elements[i].name == name for i in open_):
-                    while elements[open_.pop()].name != name:
-                        pass
+                elif opened[name]:
+                    while (closed := elements[open_.pop()].name) != name:
+                        opened[closed] -= 1
+                    opened[name] -= 1
             yield name, "", "", around
 
 
+def whole_article(elements: list[Element], words: list[int]) -> list[bool]:
+    """Which elements belong to the article that most of the region's words stand in; none if only the page holds them."""
+    words, total = list(words), sum(words)
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    at = max((i for i, e in enumerate(elements) if e.name in REGIONS and 2 * words[i] > total), default=0)
+    around = [at]
+    while around[-1]:
+        around.append(elements[around[-1]].parent)
+    at = next((i for name in ("article", "main") for i in around if elements[i].name == name), at)
+    inside = [False] * len(elements)
+    for i in range(at, len(elements) if at else 0):
+        inside[i] = i == at or inside[elements[i].parent]
+    return inside
+
+
 def left_out(elements: list[Element], words: list[int]) -> list[bool]:
     """Whether each element is set apart from the article, by the region's words directly in each."""
     words, parents = list(words), [e.parent for e in elements]
@@ -156,10 +195,18 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    words = [0] * len(elements)
-    for _, text, _, at in parts[slice(*region)]:
-        words[at] += len(text.split())
-    apart = left_out(elements, words)
+
+    def words() -> list[int]:
+        count = [0] * len(elements)
+        for _, text, _, at in parts[slice(*region)]:
+            count[at] += len(text.split())
+        return count
+
+    inside = whole_article(elements, words())
+    own = [i for i, part in enumerate(parts) if inside[part[3]]]
+    if own:
+        region = min(region[0], own[0]), max(region[1], own[-1] + 1)
+    apart = left_out(elements, words())
     blocks, current = [], []
     for tag, text, _, at in parts[slice(*region)]:
         if tag and tag not in INLINE:

@@ -27,13 +27,15 @@ ASSIGNED = r"(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|priva
 ISSUED = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[\w-]{35}|sk_live_[A-Za-z0-9]{20,})(?![A-Za-z0-9])"
 # Surroundings that tell a secret by themselves, each with what the secret looks like there:
 # a private key's block, cut off or not; a bearer token; user and password in a URL; a JWT.
+# A bearer token has a digit or a capital after a small letter, which words lack.
+TOKEN = r"(?=[\w.~+/=-]*?(?:[0-9]|[a-z][A-Z]))[\w.~+/=-]{16,}"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
 BEARER = r"\b(?i:bearer)\s{1,3}[\"']?"
 SCHEME = r"(?<![\w+.-])[A-Za-z][\w+.-]{1,30}://"
 PARAMETER = r"(?<![\w+/=-])(?:[\w-]{1,40}=)?(?=eyJ[\w-]{8,}\.)"
 TELLING = (
     (PRIVATE_KEY, r"(?:(?:[^-]*+-(?!----)){0,16}+[^-]++(?=-----END)|(?:(?:\s|\\[nr])*+[\w+/=]{16,}+)++)"),
-    (BEARER, r"[\w.~+/=-]{16,}"),
+    (BEARER, TOKEN),
     (SCHEME, r"[^\s/:@\"'<>]*:[^\s/@\"'<>]+(?=@)"),
     (PARAMETER, r"eyJ[\w-]{8,}(?:\.[\w-]*){2,4}"),
 )
@@ -42,7 +44,7 @@ TOLD = "|".join([*(before + value for before, value in TELLING), ISSUED])
 # Every match of TOLD holds one of these, or a URL and an @; few texts do, and only they are searched for it.
 HINTS = "PRIVATE KEY eyJ AKIA ASIA ghp_ gho_ ghu_ ghs_ ghr_ xox AIza sk_live_".split()
 BEFORE = "^(?:" + "|".join([ASSIGNED, *(before for before, _ in TELLING)]) + ")"
-CERTAIN = rf"{ISSUED}|^{PRIVATE_KEY}|^{BEARER}.{{16}}|^{SCHEME}|://[^\s/:@]*:[^\s/@]+@|eyJ[\w-]{{8,}}\.[\w-]*\."
+CERTAIN = rf"{ISSUED}|^{PRIVATE_KEY}|^{BEARER}{TOKEN}|^{SCHEME}|://[^\s/:@]*:[^\s/@]+@|eyJ[\w-]{{8,}}\.[\w-]*\."
 # Words of placeholders and of everyday identifiers.
 DICTIONARY = (
     "account admin change changeme code commit customer data date default demo dummy example file foo green hello "
@@ -73,6 +75,7 @@ def candidates(text: str = "text", path: str = "source") -> Column:
         number = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
         return F.struct(
             value.alias("value"),
+            found["match"].alias("match"),
             (at + F.length(found["match"]) - F.length(value)).alias("start"),
             F.length(value).cast("double").alias("length"),
             (F.regexp_count(value, F.lit(r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])")) / size).alias("transitions"),
@@ -129,25 +132,33 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int =
 
 
 def find_secrets(docs: DataFrame, forest: str, text: str = "text", path: str = "source") -> DataFrame:
-    """Add ``findings``: an array of ``value``, ``start``, ``score`` and ``is_secret`` per candidate.
+    """Add ``findings``: an array of ``value``, ``match``, ``start``, ``score`` and ``is_secret`` per candidate.
 
-    The forest has no say in candidates that are certain; their score is 1. ``start`` is the first character's place, from 1. Null and empty texts have none. A
-    column already named so is replaced.
+    ``match`` is the value with what it is assigned to or what announces it.
+
+    The forest has no say in candidates that are certain; their score is 1.
+    ``start`` is the place of the value's first character, from 1, where the match first
+    occurs. Null and empty texts have none. A column already named so is replaced.
     """
     docs = docs.drop("findings", "_candidates").withColumn("_candidates", candidates(text, path))
-    scored = F.expr(f"transform(_candidates, c -> named_struct('value', c.value, 'start', c.start, 'score', if(c.certain, 1D, cast({forest} as double))))")
+    scored = F.expr(f"transform(_candidates, c -> named_struct('value', c.value, 'match', c.match, 'start', c.start, 'score', if(c.certain, 1D, cast({forest} as double))))")
     docs = docs.withColumn("findings", scored).drop("_candidates")
-    judged = lambda c: F.struct(c["value"].alias("value"), c["start"].alias("start"), c["score"].alias("score"), (c["score"] >= 0.5).alias("is_secret"))
+    judged = lambda c: F.struct(c["value"].alias("value"), c["match"].alias("match"), c["start"].alias("start"), c["score"].alias("score"), (c["score"] >= 0.5).alias("is_secret"))
     return docs.withColumn("findings", F.transform("findings", judged))
 
 
 def mask_secrets(found: DataFrame, text: str = "text", characters: str = "n_chars") -> DataFrame:
-    """Replace every secret of ``find_secrets`` in the text, wherever it occurs, and drop ``findings``.
+    """Replace the value in every match that ``find_secrets`` calls a secret, and drop ``findings``.
+
+    The same characters elsewhere in the text stay. Longer matches come first, since they
+    may hold shorter ones.
 
     ``n_chars``, where there is such a column, follows the change. Other texts stay as they are.
     """
     secrets = F.filter("findings", lambda c: c["is_secret"] & (F.length(c["value"]) > 0))
-    masked = F.aggregate(secrets, F.col(text), lambda t, c: F.replace(t, c["value"], F.lit(MASK)))
+    by_length = F.sort_array(F.transform(secrets, lambda c: F.struct(F.length(c["match"]).alias("length"), c["match"].alias("match"), c["value"].alias("value"))), asc=False)
+    before = lambda c: F.substring(c["match"], F.lit(1), F.length(c["match"]) - F.length(c["value"]))
+    masked = F.aggregate(by_length, F.col(text), lambda t, c: F.replace(t, c["match"], F.concat(before(c), F.lit(MASK))))
     out = found.withColumn("_masked", F.size(secrets) > 0).withColumn(text, masked)
     if characters in found.columns:
         length = F.when(F.col("_masked"), F.length(text)).otherwise(F.col(characters)).cast(found.schema[characters].dataType)

@@ -142,13 +142,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, recal
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of each query's neighbours.
 
     Queries are the rows of ``table`` for which ``is_query`` holds; every other row is a
-    candidate. Vectors without a defined cosine (see ``usable_vectors``) take no part.
+    candidate. Without queries there are no rows. Vectors without a defined cosine (see ``usable_vectors``) take no part.
     Equal scores go to the smaller id; repeated rows count once.
     """
     usable = usable_vectors(table, key, vector)
-    chosen = usable_vectors(table.where(is_query), key, vector).select("id").distinct()
+    chosen = table.where(is_query).select(F.col(key).cast("long").alias("id")).distinct()
     rows = usable.count()
-    if rows == 0:
+    if rows == 0 or usable.join(chosen, "id", "left_semi").isEmpty():
         return usable.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
     tree = fit_tree(sample(usable, SAMPLE), min(MOST_LEAVES, max(1, rows // LEAF_ROWS)))
     shared = table.sparkSession.sparkContext.broadcast(tree)

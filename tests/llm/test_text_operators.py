@@ -219,3 +219,27 @@ def test_layout_classes_do_not_hide_the_article():
         page(f"<div>{story}<div class=comments>{'<p>Readers write more than the author did.</p>' * 9}</div></div>"),
     ]
     assert [page_text.main_text(p, weights) for p in pages] == [expected] * len(pages)
+
+
+def test_words_are_not_masked_as_secrets(spark):
+    """Only the credentials, which are made up for this test, go; equal characters elsewhere stay."""
+    texts = {
+        "The office bearer responsibilities are many.": None,
+        "ftp://a:b@host serves data:base64": "ftp://[secret]@host serves data:base64",
+        "Authorization: Bearer abcdefgh12345678ijkl": "Authorization: Bearer [secret]",
+    }
+    table = spark.createDataFrame([(t, "web") for t in texts], "text string, source string")
+    masked = secrets.mask_secrets(secrets.find_secrets(table, "0D"))
+    assert [r.text for r in masked.select("text").collect()] == [new or old for old, new in texts.items()]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    names = ["findings", "mix_slot", "mix_block", "has_letter", "score", "lang_pred", "ids"]
+    words = "one two three four five six seven eight nine ten".split()
+    rows = [(i, f"Text {words[i]} tells of {words[-i]} things that {words[i]} of us know.", "en", "web", 50, *[f"{n}{i}" for n in names]) for i in range(10)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(found) == 10
+    for r in found:
+        assert [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
+        assert len(r["ids_"]) > 5 and r["mix_slot_"] >= 0

@@ -74,6 +74,8 @@ def test_neighbours_reach_recall_and_break_ties(table, vectors):
     assert hits >= 0.9 * 5 * len(range(0, len(vectors), 20))
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 260] == [5, 261, 262, 263, 264]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+    assert nearest_neighbours(table, F.col("vec_id") == 900).count() == 0
+    assert nearest_neighbours(table, F.col("vec_id") < 0).count() == 0
 
 
 def test_components_of_a_chain_and_a_star(spark):
