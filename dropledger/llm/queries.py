@@ -137,9 +137,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = token_alignment.token_groups(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     folder = scratch_path(spark, "token-links")
-    token_alignment.token_groups(aligned).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links").write.parquet(folder)
+    groups.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links").write.parquet(folder)
     linked = spark.read.parquet(folder)
     return token_alignment.link_support(linked, token_alignment.link_counts(linked))

@@ -215,6 +215,22 @@ def aligned(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> list[pa.A
     return [as_lists(n, x) for n, x in zip(tokens_before, ids, strict=True)] + [as_lists(cuts_before, x) for x in local]
 
 
+def aligned_batches(batches: Iterator[pa.RecordBatch], first: str, second: str) -> Iterator[pa.RecordBatch]:
+    """Keys and aligned tokens of batches of keys and texts that start with a space."""
+    vocabularies = vocabulary(first), vocabulary(second)
+    for batch in batches:
+        texts = as_binary(batch.column(1))
+        for start, end in chunks(offsets_and_bytes(texts)[0], CHUNK):
+            lists = aligned(texts[start:end], *vocabularies)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], *lists], names=["key", "a_ids", "b_ids", "a_ends", "b_ends"])
+            pa.default_memory_pool().release_unused()
+
+
+def spaced(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Keys and texts after a space; null and empty texts are null."""
+    return docs.select(F.col(key), F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).alias("spaced"))
+
+
 def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text with two tokenizers and align their tokens.
 
@@ -225,18 +241,10 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     or that one of the tokenizers doesn't keep byte by byte, have empty lists. Rows with
     null or repeated keys are documents like all others; other columns are left out.
     """
-    spaced = docs.select(F.col(key), F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).alias("spaced"))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = vocabulary(first), vocabulary(second)
-        for batch in batches:
-            texts = as_binary(batch.column(1))
-            for start, end in chunks(offsets_and_bytes(texts)[0], CHUNK):
-                lists = aligned(texts[start:end], *vocabularies)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], *lists], names=[key, "a_ids", "b_ids", "a_ends", "b_ends"])
-
-    kind = spaced.schema[key].dataType.simpleString()
-    return spaced.mapInArrow(align, f"`{key}` {kind}, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>")
+    texts = spaced(docs, key, text)
+    kind = texts.schema[key].dataType.simpleString()
+    align = lambda batches: aligned_batches(batches, first, second)
+    return texts.mapInArrow(align, f"`{key}` {kind}, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>")
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -278,28 +286,31 @@ def spelled_groups(ids: list[np.ndarray], ends: list[np.ndarray], first_cut: np.
     return shown[shown != 0], lengths
 
 
-def token_groups(alignment: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Groups and links of aligned documents.
+def grouped_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts, groups and links of batches of aligned tokens."""
+    for batch in pieces(batches, 1):
+        (a, n_a), (b, n_b), (ends_a, cuts), (ends_b, _) = (flat(batch.column(i)) for i in range(1, 5))
+        ends = [x + np.repeat(np.cumsum(n) - n, cuts) for x, n in ((ends_a, n_a), (ends_b, n_b))]
+        before = np.append(0, np.cumsum(cuts))
+        data, lengths = spelled_groups([a, b], ends, before[:-1][cuts > 0])
+        at = np.append(0, np.cumsum(lengths))[before].astype(np.int32)
+        groups = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(at), pa.py_buffer(data)])
+        links = pa.ListArray.from_arrays(before.astype(np.int32), pa.array((a[ends[0] - 1].astype(np.int64) << 32) | b[ends[1] - 1]))
+        columns = [batch.column(0), pa.array(n_a), pa.array(n_b), pa.array(cuts), groups, links]
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "n_a", "n_b", "n_groups", "groups", "links"])
+
 
-    Per row of ``align_tokens``: ``n_a`` and ``n_b`` tokens, ``n_groups``, the ``groups``
-    spelled ``a1,a2|b1;a3|b2`` with decimal ids, and ``links``, the id pairs of the tokens
+def token_groups(docs: DataFrame, first: str, second: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Align every text as ``align_tokens`` does and describe its groups and links.
+
+    Returns per document ``key``; ``n_a`` and ``n_b`` tokens; ``n_groups``; the ``groups``
+    spelled ``a1,a2|b1;a3|b2`` with decimal ids; and ``links``, the id pairs of the tokens
     that end at each cut, as the first id times 2^32 plus the second.
     """
-
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 1):
-            (a, n_a), (b, n_b), (ends_a, cuts), (ends_b, _) = (flat(batch.column(i)) for i in range(1, 5))
-            ends = [x + np.repeat(np.cumsum(n) - n, cuts) for x, n in ((ends_a, n_a), (ends_b, n_b))]
-            before = np.append(0, np.cumsum(cuts))
-            data, lengths = spelled_groups([a, b], ends, before[:-1][cuts > 0])
-            at = np.append(0, np.cumsum(lengths))[before].astype(np.int32)
-            groups = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(at), pa.py_buffer(data)])
-            links = pa.ListArray.from_arrays(before.astype(np.int32), pa.array((a[ends[0] - 1].astype(np.int64) << 32) | b[ends[1] - 1]))
-            columns = [batch.column(0), pa.array(n_a), pa.array(n_b), pa.array(cuts), groups, links]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_a", "n_b", "n_groups", "groups", "links"])
-
-    kind = alignment.schema[key].dataType.simpleString()
-    return alignment.mapInArrow(group, f"`{key}` {kind}, n_a long, n_b long, n_groups long, groups binary, links array<long>")
+    texts = spaced(docs, key, text)
+    kind = texts.schema[key].dataType.simpleString()
+    group = lambda batches: grouped_batches(aligned_batches(batches, first, second))
+    return texts.mapInArrow(group, f"`{key}` {kind}, n_a long, n_b long, n_groups long, groups binary, links array<long>")
 
 
 def link_counts(groups: DataFrame) -> DataFrame:

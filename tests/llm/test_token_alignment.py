@@ -42,7 +42,7 @@ def groups_of(text, files):
 def test_equals_a_plain_walk(spark, files, monkeypatch, stretch):
     monkeypatch.setattr(token_alignment, "STRETCH", stretch)
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_a int")
-    found = token_groups(align_tokens(table, *files)).cache()
+    found = token_groups(table, *files).cache()
     got = {r.doc_id: r for r in link_support(found, link_counts(found)).collect()}
     wanted = [groups_of(t, files) for t in TEXTS]
     counts = Counter(link for _, links in wanted for link in links)
@@ -57,8 +57,14 @@ def test_equals_a_plain_walk(spark, files, monkeypatch, stretch):
         assert row.count_sum == sum(counts[link] for link in links)
         assert row.n_best == sum(counts[link] == highest[link[1]] for link in links)
     found.unpersist()
+    tokens = {r.doc_id: r for r in align_tokens(table, *files).collect()}
+    for i, (groups, _) in enumerate(wanted):
+        ends = zip([0, *tokens[i].a_ends], tokens[i].a_ends, strict=False)
+        assert [tokens[i].a_ids[a:b] for a, b in ends] == [[int(x) for x in g.split("|")[0].split(",")] for g in groups]
 
 
 def test_empty_table(spark, files):
-    found = token_groups(align_tokens(spark.createDataFrame([], "doc_id string, text string"), *files))
+    empty = spark.createDataFrame([], "doc_id string, text string")
+    assert align_tokens(empty, *files).count() == 0
+    found = token_groups(empty, *files)
     assert link_support(found, link_counts(found)).count() == 0
