@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
-from dropledger.plans import ledger, live, payout, quality, refresh, repairs, reports, staging
-from dropledger.plans.validation import FAIL, QUARANTINE
+from dropledger.plans import ledger, live, marts, payout, quality, refresh, repairs, reports, staging
+from dropledger.plans.validation import FAIL, QUARANTINE, Gate
 from dropledger.plans.warehouse import SEED_TABLES, Warehouse
-from dropledger.schemas import NUMBERED
+from dropledger.schemas import NUMBERED, QUARANTINE_ORDERS
 from dropledger.sources import feed_pages as fp
 from dropledger.sources.tables import read_table, table_path
 from dropledger import streaming
@@ -41,9 +41,19 @@ def order_totals(spark: SparkSession, source: str) -> DataFrame:
     return _orders(spark, source)
 
 
-def courier_monthly_payout(spark: SparkSession, source: str) -> DataFrame:
-    """What each snapshot courier is owed per month, with the minimum applied to the month."""
-    return payout.courier_monthly_payout(_orders(spark, source), read_table(spark, source, "couriers"))
+def courier_monthly_payout(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """What each snapshot courier is owed per month, with the minimum applied to the month.
+
+    Orders that cannot be loaded and payouts whose name is too long for the ledger are set
+    aside, with their reasons, in the quarantine of ``warehouse`` (by default a new one).
+    """
+    gate = Gate(_warehouse(spark, source, warehouse, []))
+    couriers = read_table(spark, source, "couriers")
+    flagged = dl.with_courier_known(_orders(spark, source), dl.known_courier_keys(couriers))
+    orders = gate.passed("orders", flagged.withColumn("reason", dl.unloadable_reason()).drop("courier_known"))
+    payouts = payout.courier_monthly_payout(orders, couriers, keep_long_names=True)
+    too_long = F.when(payout.name_too_long(F.col("courier_name")), F.lit("long_name"))
+    return gate.passed("payouts", payouts.withColumn("reason", too_long))
 
 
 def tiered_payout_per_order(spark: SparkSession, source: str) -> DataFrame:
@@ -76,10 +86,15 @@ def payout_mode_comparison(spark: SparkSession, source: str) -> DataFrame:
     return payout.payout_mode_comparison(_orders(spark, source), read_table(spark, source, "couriers"))
 
 
-def quarantine_unloadable_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Orders that cannot be loaded into the fact table, with the first failing reason."""
+def quarantine_unloadable_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Set aside the orders that cannot be loaded into the fact table, with the first failing reason.
+
+    They replace the orders in the quarantine of ``warehouse`` (by default a new one).
+    """
+    wh = _warehouse(spark, source, warehouse, [])
     keys = dl.known_courier_keys(read_table(spark, source, "couriers"), read_table(spark, source, "courier_dim"))
-    return dl.quarantine_unloadable_orders(_orders(spark, source), keys)
+    wh.overwrite(QUARANTINE, "unloadable_orders", dl.quarantine_unloadable_orders(_orders(spark, source), keys), QUARANTINE_ORDERS)
+    return wh.read(QUARANTINE, "unloadable_orders", QUARANTINE_ORDERS)
 
 
 # --- landed pages -----------------------------------------------------------
@@ -520,3 +535,19 @@ def overlong_name_payouts(spark: SparkSession, source: str) -> DataFrame:
 def courier_delivery_times(spark: SparkSession, source: str) -> DataFrame:
     """Per courier and month, how long deliveries took: median, slow tail and longest."""
     return reports.courier_delivery_times(deduplicate_deliveries(spark, source))
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Of the addresses that first ordered in a month, how many ordered again in each later one."""
+    return marts.customer_retention(deduplicate_deliveries(spark, source))
+
+
+def hourly_courier_load(spark: SparkSession, source: str) -> DataFrame:
+    """Per clock hour, orders placed, deliveries under way, their peak and the couriers busy with them."""
+    return marts.hourly_courier_load(deduplicate_deliveries(spark, source))
+
+
+def source_correction_impact(spark: SparkSession, source: str) -> DataFrame:
+    """What the source's later corrections of loaded deliveries would change in each courier-month's pay."""
+    landed = _landed(spark, source).accepted_deliveries()
+    return marts.source_correction_impact(read_table(spark, source, "deliveries"), landed, read_table(spark, source, "couriers"))

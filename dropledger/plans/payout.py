@@ -123,7 +123,7 @@ def name_too_long(name: F.Column) -> F.Column:
 
 
 def courier_monthly_payout(
-    orders: DataFrame, couriers: DataFrame, floor_scope: str = "month"
+    orders: DataFrame, couriers: DataFrame, floor_scope: str = "month", keep_long_names: bool = False
 ) -> DataFrame:
     """What each snapshot courier is owed per month, keyed by the courier's business key.
 
@@ -131,7 +131,7 @@ def courier_monthly_payout(
     ``long_name_violations``.
     """
     rows = _named_payout_rows(orders, couriers, floor_scope)
-    return payout_output(rows.where(~name_too_long(F.col("courier_name"))))
+    return payout_output(rows if keep_long_names else rows.where(~name_too_long(F.col("courier_name"))))
 
 
 def payout_output(rows: DataFrame, key_columns: Sequence[str] = ("courier_id", "courier_name")) -> DataFrame:

@@ -140,12 +140,12 @@ class Warehouse:
         writer.parquet(f"{self.path(layer, name)}/v{version}")
         self.attached.pop((layer, name), None)
 
-    def overwrite_partitions(self, layer: str, name: str, df: DataFrame) -> None:
+    def overwrite_partitions(self, layer: str, name: str, df: DataFrame, schema: StructType | None = None) -> None:
         """Replace only the partitions ``df`` has rows for (dynamic partition overwrite)."""
-        parts = schemas.PARTITIONING[name]
+        schema, parts = schema or self.schema(layer, name), schemas.PARTITIONING[name]
         if not self.versions(layer, name):
-            return self.overwrite(layer, name, df)
-        fixed = materialize(conform(df, self.schema(layer, name)))
+            return self.overwrite(layer, name, df, schema)
+        fixed = materialize(conform(df, schema))
         (
             fixed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

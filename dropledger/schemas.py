@@ -189,4 +189,5 @@ NUMBERED = ("deliveries",)
 # Partition columns of tables that are rewritten a partition at a time.
 PARTITIONING: dict[str, list[str]] = {
     "dm_courier_ledger": ["settlement_year", "settlement_month"],
+    "courier_payout": ["settlement_year", "settlement_month"],
 }

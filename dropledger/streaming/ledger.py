@@ -15,7 +15,7 @@ from dropledger.plans.payout import MONTH_KEYS, PAYOUT_KEY, month_of, orders_of_
 from dropledger.plans.refresh import load_courier_dim, upsert_ledger
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import DELIVERIES, DELIVERY_COLUMNS, FCT_SALES, MONTHLY_PAYOUT
-from dropledger.session import materialize
+from dropledger.session import materialize, stored
 from dropledger.streaming.ingest import BATCH, INGEST_LOG, keep_batch, kept_batches, run_available, watch
 
 RECEIVED = StructType([*DELIVERIES.fields, BATCH])
@@ -35,8 +35,8 @@ def streaming_ledger_refresh(
     the rows received so far: the months of every received row of the orders
     whose deliveries the batch carries (an order can move between months only
     among those). Late rows restate old months; there is no watermark, so
-    nothing is dropped. The payout table holds one row per courier-month and
-    is rewritten from its untouched rows plus the restated ones.
+    nothing is dropped. The payout table holds one row per courier-month in a
+    partition per month; only the months of restated rows are written again.
     """
     checkpoint = checkpoint or f"{wh.root}/_streams/ledger_refresh"
     stream = watch(spark, deliveries_path, DELIVERIES, max_files_per_trigger)
@@ -50,9 +50,15 @@ def streaming_ledger_refresh(
         orders = orders_of_months(received, touched)
         affected = orders.select("*", *month_of()).join(touched, PAYOUT_KEY, "left_semi").drop(*MONTH_KEYS)
         restated = payout.courier_monthly_payout(affected, couriers)
+        months = stored(touched.select(*MONTH_KEYS).distinct(), "touched-months")
         current = wh.read("stream", "courier_payout", MONTHLY_PAYOUT)
-        kept = current.join(touched, PAYOUT_KEY, "left_anti")
-        wh.overwrite("stream", "courier_payout", kept.unionByName(restated), MONTHLY_PAYOUT)
+        kept = current.join(months, MONTH_KEYS, "left_semi").join(touched, PAYOUT_KEY, "left_anti")
+        after = stored(kept.unionByName(restated), "restated-months")
+        emptied = current.join(months, MONTH_KEYS, "left_semi").join(after, MONTH_KEYS, "left_anti")
+        if emptied.isEmpty():
+            wh.overwrite_partitions("stream", "courier_payout", after, MONTHLY_PAYOUT)
+        else:  # a month whose last payout moved away: its partition would stay
+            wh.overwrite("stream", "courier_payout", current.join(months, MONTH_KEYS, "left_anti").unionByName(after), MONTHLY_PAYOUT)
 
     run_available(stream, handle, checkpoint, "ledger_refresh")
     return wh.read("stream", "courier_payout", MONTHLY_PAYOUT)
