@@ -31,9 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Latin letters and common marks, whose classes are the same in every version of Unicode.
 LATIN = re.compile("[\0-\u024f\u2010-\u2027]*")
 
-CHUNK = 2 << 20
-CHUNK_TOKENS = 1 << 19
-CACHED_WORDS = 100_000
+CHUNK = 1 << 20
+CHUNK_TOKENS = 1 << 18
+CACHED_WORDS = 80_000
 STRETCH = 256
 JOINED_WORDS = 2000
 SPACE = 32
