@@ -448,8 +448,10 @@ def courier_delivery_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.courier_delivery_counts(deduplicate_deliveries(spark, source))
 
 
-def ordered_page(spark: SparkSession, source: str, offset: int = 0, limit: int = 50) -> DataFrame:
-    """One slice of staged deliveries in the stable page order."""
+def ordered_page(spark: SparkSession, source: str, offset: int = 0, limit: int = 50, warehouse: str | None = None) -> DataFrame:
+    """One slice of staged deliveries in the stable page order; a ``warehouse`` keeps their positions for later pages."""
+    if warehouse:
+        return refresh.staged_page(_warehouse(spark, source, warehouse, ["deliveries"]), offset, limit)
     return reports.ordered_page(read_table(spark, source, "deliveries"), offset, limit)
 
 

@@ -17,12 +17,12 @@ from dropledger.config import FEED_COURIERS, FEED_RESTAURANTS
 from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions as dims
 from dropledger.plans import ledger as lg
-from dropledger.plans import staging
+from dropledger.plans import reports, staging
 from dropledger.functions import year_in_range
 from dropledger.operators import anti_join_new, missing_from
 from dropledger.plans.validation import QUARANTINE, Gate, RuleViolation, first_broken
 from dropledger.plans.warehouse import Warehouse
-from dropledger.schemas import LAYERS, LEDGER_COLUMNS, PAGE_REJECTS, QUARANTINE_ORDERS
+from dropledger.schemas import DELIVERIES, LAYERS, LEDGER_COLUMNS, PAGE_REJECTS, QUARANTINE_ORDERS
 from dropledger.session import materialize, stored
 from dropledger.sources import feed_pages as fp
 
@@ -221,6 +221,20 @@ def load_details(wh: Warehouse, gate: Gate | None = None) -> None:
     mark_absorbed(wh)
 
 
+def staged_page(wh: Warehouse, offset: int, limit: int) -> DataFrame:
+    """One page of staged deliveries in the stable page order.
+
+    The positions are stored by range after the first page that a load's rows are asked
+    for; later pages read only the ranges that hold them.
+    """
+    version, load = wh.latest_load("stg", "deliveries")
+    name = f"delivery_positions/{version}-{load}"
+    if not wh.exists("meta", f"{name}/_SUCCESS"):
+        reports.positioned_deliveries(wh.read("stg", "deliveries")).write.mode("overwrite").partitionBy("range").parquet(wh.path("meta", name))
+    schema = f"pos long, {DELIVERIES.toDDL()}, range int"
+    return reports.page_at(wh.spark.read.schema(schema).parquet(wh.path("meta", name)), offset, limit)
+
+
 def fact_orders(wh: Warehouse, touched: DataFrame | None = None) -> DataFrame:
     """Loaded facts shaped as orders (courier key, order time, measures) for the ledger.
 

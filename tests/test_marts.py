@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from dropledger import streaming
-from dropledger.plans import marts
+from dropledger.plans import marts, refresh, reports
 from dropledger.plans.warehouse import Warehouse
 from tests import builders as b
 
@@ -49,6 +49,22 @@ def test_corrections_move_pay_between_months(spark):
     assert marts.source_correction_impact(b.deliveries(spark, [order]), fetch([order], 1), b.golden_couriers(spark)).count() == 0
 
 
+def test_pages_near_the_start_stored_and_numbered_are_the_same(spark, scratch, monkeypatch):
+    rows = b.golden_deliveries(spark).unionByName(b.golden_deliveries(spark).limit(3))
+    wh = Warehouse(spark, scratch)
+    wh.append("stg", "deliveries", rows)
+    monkeypatch.setattr(reports, "POSITION_RANGE", 4)
+    for offset, limit in ((0, 5), (3, 9), (17, 50), (19, 1), (0, 0)):
+        monkeypatch.setattr(reports, "NEAR_START", 10_000)
+        near = sorted(map(tuple, reports.ordered_page(rows, offset, limit).collect()))
+        assert [r[0] for r in near] == list(range(offset + 1, min(offset + limit, 19) + 1))
+        monkeypatch.setattr(reports, "NEAR_START", -1)
+        assert sorted(map(tuple, reports.ordered_page(rows, offset, limit).collect())) == near
+        assert sorted(map(tuple, refresh.staged_page(wh, offset, limit).collect())) == near
+    plan = refresh.staged_page(wh, 8, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(range" in plan
+
+
 def test_streamed_payouts_leave_other_months_alone(spark, scratch):
     source, wh = f"{scratch}/in", Warehouse(spark, f"{scratch}/wh")
     b.golden_deliveries(spark).coalesce(1).write.parquet(source)
