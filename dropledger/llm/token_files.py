@@ -108,11 +108,18 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def arrow_address(folder: str) -> str:
+    """A folder's address as Arrow spells it: Hadoop has other names for some stores, and mounts others."""
+    folder = re.sub(r"^file:/+", "/", folder)
+    folder = re.sub(r"^dbfs:/+", "/dbfs/", folder)
+    folder = re.sub(r"^s3[an]://", "s3://", folder)
+    return re.sub(r"^wasbs?://([^/]+?)\.blob\.", r"abfss://\1.dfs.", folder)
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
-    if re.match(r"file:/|/", folder):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", folder)
-    return fs.FileSystem.from_uri(folder)
+    address = arrow_address(folder)
+    return (fs.LocalFileSystem(), address) if address.startswith("/") else fs.FileSystem.from_uri(address)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:

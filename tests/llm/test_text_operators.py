@@ -243,3 +243,16 @@ def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
     for r in found:
         assert [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
         assert len(r["ids_"]) > 5 and r["mix_slot_"] >= 0
+
+
+def test_folders_of_spark_are_found_by_arrow():
+    addresses = {
+        "/mnt/a b": "/mnt/a b",
+        "file:///mnt/x": "/mnt/x",
+        "file:/mnt/x": "/mnt/x",
+        "dbfs:/ckpt/x": "/dbfs/ckpt/x",
+        "s3a://bucket/x": "s3://bucket/x",
+        "hdfs://name:8020/x": "hdfs://name:8020/x",
+        "wasbs://box@store.blob.core.windows.net/x": "abfss://box@store.dfs.core.windows.net/x",
+    }
+    assert {a: token_files.arrow_address(a) for a in addresses} == addresses
