@@ -35,30 +35,46 @@ def smoothed_shares(docs: DataFrame, source: str = "source", exponent: float = 0
 def frame_schedule(shares: DataFrame) -> DataFrame:
     """``source``, ``share``, ``frame``, ``turn``, ``slot``: one row per slot of the frame.
 
-    Earliest deadline first among the released blocks; ties go to the source that sorts
-    first. ``turn`` numbers a source's blocks within the frame.
+    Earliest deadline first among the released blocks. ``turn`` numbers a source's blocks
+    within the frame. Sources with equal shares have the same releases and deadlines, so
+    they take turns in the order of their names and are scheduled as one class; there are
+    few different shares, however many sources. Ties between classes go to the one whose
+    first source sorts first.
     """
-    listed = shares.where("share > 0").groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("all"))
-    listed = listed.where(F.size("all") > 0).withColumn("share", F.col("all.share")).withColumn("frame", F.aggregate("share", F.lit(0).cast("long"), lambda a, x: a + x))
+    shares = shares.where("share > 0").select("source", F.col("share").cast("long").alias("share"))
+    # A null source sorts before all others, also as the first of its class.
+    classes = shares.groupBy("share").agg(F.min(F.struct("source"))["source"].alias("first"), F.count("*").alias("members"))
+    listed = classes.groupBy().agg(F.sort_array(F.collect_list(F.struct("first", "share", "members"))).alias("all"), F.sum(F.col("share") * F.col("members")).alias("frame"))
+    listed = listed.where(F.size("all") > 0).withColumn("stretch", F.ceil(F.sqrt("frame")))
 
     def place(state: Column, slot: Column) -> Column:
-        def waiting(share: Column, i: Column) -> Column:
+        def waiting(of: Column, i: Column) -> Column:
             done = F.element_at(state["done"], i + 1)
-            released = F.floor(done * F.col("frame") / share) <= slot
-            deadline = F.ceil((done + 1) * F.col("frame") / share)
-            return F.when((done < share) & released, F.struct(deadline.alias("deadline"), i.alias("i")))
+            round_ = F.floor(done / of["members"])
+            released = F.floor(round_ * F.col("frame") / of["share"]) <= slot
+            deadline = F.ceil((round_ + 1) * F.col("frame") / of["share"])
+            return F.when((round_ < of["share"]) & released, F.struct(deadline.alias("deadline"), i.alias("i")))
 
-        next_ = F.array_min(F.transform("share", waiting))["i"]
+        next_ = F.array_min(F.transform("all", waiting))["i"]
         # A list of one element, so that the choice is made once and then used twice.
         return F.element_at(
             F.transform(F.array(next_), lambda n: F.struct(F.transform(state["done"], lambda d, i: F.when(i == n, d + 1).otherwise(d)).alias("done"), F.concat(state["order"], F.array(n)).alias("order"))), 1
         )
 
-    start = F.struct(F.transform("share", lambda _: F.lit(0).cast("long")).alias("done"), F.expr("cast(array() as array<int>)").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("frame") - 1), start, place, lambda s: s["order"])
-    slots = listed.select("all", "frame", F.posexplode(order).alias("slot", "i")).select("frame", "slot", F.element_at("all", F.col("i") + 1).alias("of"))
-    turn = F.row_number().over(W.partitionBy("of.source").orderBy("slot")) - 1
-    return slots.select("of.source", "of.share", "frame", turn.alias("turn"), F.col("slot").cast("long").alias("slot"))
+    def place_stretch(state: Column, first: Column) -> Column:
+        """The slots from ``first`` on. Each adds to a short list, since a list is copied when it grows."""
+        slots = F.sequence(first, F.least(first + F.col("stretch"), F.col("frame")) - 1)
+        start = F.struct(state["done"].alias("done"), F.expr("cast(array() as array<int>)").alias("order"))
+        return F.aggregate(slots, start, place, lambda s: F.struct(s["done"].alias("done"), F.concat(state["order"], F.array(s["order"])).alias("order")))
+
+    start = F.struct(F.transform("all", lambda _: F.lit(0).cast("long")).alias("done"), F.expr("cast(array() as array<array<int>>)").alias("order"))
+    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("frame") - 1, F.col("stretch")), start, place_stretch, lambda s: F.flatten(s["order"]))
+    slots = listed.select("all", "frame", F.posexplode(order).alias("slot", "i")).select("frame", F.col("slot").cast("long").alias("slot"), F.element_at("all", F.col("i") + 1).alias("of"))
+    nth = F.row_number().over(W.partitionBy("of.share").orderBy("slot")) - 1
+    slots = slots.select("of.share", "of.members", "frame", "slot", nth.alias("nth"))
+    slots = slots.select("share", "frame", "slot", F.floor(F.col("nth") / F.col("members")).alias("turn"), (F.col("nth") % F.col("members")).alias("member"))
+    members = shares.withColumn("member", F.row_number().over(W.partitionBy("share").orderBy("source")) - 1)
+    return slots.join(members, ["share", "member"]).select("source", "share", "frame", "turn", "slot")
 
 
 def mix_sources(docs: DataFrame, shares: DataFrame, block: int = 16, source: str = "source", key: str = "doc_id") -> DataFrame:
