@@ -108,6 +108,20 @@ def issuer_findings(docs: DataFrame, text: str = "text", path: str = "source", m
     return found.withColumn("label", secret.cast("double")).select(*FEATURES, "label", "value").orderBy(F.xxhash64("value"), *FEATURES).limit(most).drop("value")
 
 
+def reviewed_findings(docs: DataFrame, reviews: DataFrame, text: str = "text", path: str = "source", key: str = "doc_id") -> DataFrame:
+    """Labelled findings from people's reviews: features and ``label`` of every reviewed candidate.
+
+    ``reviews`` holds a document's key, the ``value`` found there and whether it
+    ``is_secret``. Reviews without a verdict, and of values that are no candidates of their
+    document, are left out; a finding reviewed more than once counts each time.
+    """
+    verdicts = reviews.select(F.col(key).alias("_doc"), F.col("value").alias("_value"), F.col("is_secret").cast("double").alias("label")).where("label is not null")
+    rows = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"), F.col(path).alias("_path"))
+    found = rows.join(verdicts.select("_doc"), "_doc", "left_semi").select("_doc", F.explode(candidates("_text", "_path")).alias("c"))
+    found = found.select("_doc", F.col("c.value").alias("_value"), *[f"c.{name}" for name in FEATURES])
+    return found.join(verdicts, ["_doc", "_value"]).select(*FEATURES, "label")
+
+
 def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int = 7) -> str:
     """Train on findings (the columns FEATURES and ``label`` 0 or 1) and return the forest as SQL.
 
