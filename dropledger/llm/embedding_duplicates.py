@@ -151,7 +151,8 @@ def embedding_duplicates(table: DataFrame, similar: float = 0.9, key: str = "vec
     prints = [F.xxhash64("vector").alias("print1"), F.xxhash64(F.lit(1), "vector").alias("print2")]
     printed = usable.select("id", "vector", *prints)
     classes = materialize(printed.groupBy("print1", "print2").agg(F.min("id").alias("id"), F.count("*").alias("times"), F.min_by("vector", "id").alias("vector")))
-    pivots = choose_pivots(sample(classes, SAMPLE), max(16, int(2.5 * math.sqrt(classes.count()))))
+    rows = classes.count()
+    pivots = choose_pivots(sample(classes, SAMPLE, rows), max(16, int(2.5 * math.sqrt(rows))))
     count = len(pivots)
     nearest = min(calibrated_nearest(classes, pivots, similar, recall), count) if count else 0
     shared = table.sparkSession.sparkContext.broadcast(pivots)

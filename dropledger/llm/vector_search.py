@@ -13,6 +13,7 @@ Leaves and the queries that visit them meet in blocks of bounded size.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dropledger.llm.vectors import matrix, sample, units, usable_vectors
+from dropledger.llm.vectors import chosen_by_hash, matrix, sample, units, usable_vectors
 from dropledger.session import materialize
 
 SAMPLE = 20_000
@@ -132,10 +133,14 @@ def calibrated_visits(tree: Tree, placed: DataFrame, queries: pa.Table, count: i
     """The number of leaves to visit until ``recall`` of the queries' true neighbours are met."""
     leaves = placed.select(F.col("id").alias("vec_id"), "leaf")
     true = exact_neighbours(placed, queries, count).join(leaves, "vec_id").select("query_id", "leaf").toArrow().to_pylist()
-    total = int(tree.first[-1])
-    order = {i: {leaf: n for n, leaf in enumerate(tree.visits(q, total), 1)} for i, q in zip(queries.column("id").to_pylist(), units(matrix(queries.column("vector"))), strict=True)}
-    needed = np.sort([order[r["query_id"]][r["leaf"]] for r in true])
-    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) if len(needed) else total
+    wanted, needed, total = defaultdict(list), [], int(tree.first[-1])
+    for row in true:
+        wanted[row["query_id"]].append(row["leaf"])
+    for i, query in zip(queries.column("id").to_pylist(), units(matrix(queries.column("vector"))), strict=True):
+        place = {leaf: n for n, leaf in enumerate(tree.visits(query, total), 1)}
+        needed += [place[leaf] for leaf in wanted.pop(i, ())]
+    needed.sort()
+    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) if needed else total
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, recall: float = RECALL, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -145,23 +150,22 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, recal
     candidate. Without queries there are no rows. Vectors without a defined cosine (see ``usable_vectors``) take no part.
     Equal scores go to the smaller id; repeated rows count once.
     """
-    usable = usable_vectors(table, key, vector)
-    chosen = table.where(is_query).select(F.col(key).cast("long").alias("id")).distinct()
-    rows = usable.count()
-    if rows == 0 or usable.join(chosen, "id", "left_semi").isEmpty():
+    usable = usable_vectors(table, key, vector, F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    rows, asked = usable.agg(F.count("*"), F.count_if("is_query")).first()
+    if not asked:
         return usable.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
-    tree = fit_tree(sample(usable, SAMPLE), min(MOST_LEAVES, max(1, rows // LEAF_ROWS)))
+    tree = fit_tree(sample(usable, SAMPLE, rows), min(MOST_LEAVES, max(1, rows // LEAF_ROWS)))
     shared = table.sparkSession.sparkContext.broadcast(tree)
     of_vector = usable.schema["vector"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leaf(units(matrix(batch.column(1)))))], names=["id", "vector", "leaf"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leaf(units(matrix(batch.column(1)))))], names=["id", "vector", "is_query", "leaf"])
 
-    placed = materialize(usable.mapInArrow(place, f"id long, vector {of_vector}, leaf long"))
-    queries = placed.join(chosen, "id", "left_semi").select("id", "vector")
-    visits = calibrated_visits(tree, placed, queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION).toArrow(), count, recall)
+    placed = materialize(usable.mapInArrow(place, f"id long, vector {of_vector}, is_query boolean, leaf long"))
+    queries = placed.where("is_query").select("id", "vector")
+    visits = calibrated_visits(tree, placed, chosen_by_hash(queries, CALIBRATION, asked).toArrow(), count, recall)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dropledger.llm.components import connected_components
 from dropledger.llm.embedding_duplicates import embedding_duplicates
-from dropledger.llm.vector_search import nearest_neighbours
+from dropledger.llm.vector_search import Tree, calibrated_visits, nearest_neighbours
+from dropledger.llm.vectors import chosen_by_hash, units
 
 TABLE = "vec_id long, embedding array<float>, label string, links int"
 
@@ -78,6 +81,34 @@ def test_neighbours_reach_recall_and_break_ties(table, vectors):
     assert nearest_neighbours(table, F.col("vec_id") < 0).count() == 0
 
 
+def test_calibration_keeps_one_query_at_a_time(spark):
+    random = np.random.default_rng(4)
+    tree = Tree(units(random.normal(size=(64, 8))), [units(random.normal(size=(64, 8))) for _ in range(64)])
+    vectors = random.normal(size=(128, 8))
+    leaves = tree.leaf(units(vectors)).tolist()
+    placed = spark.createDataFrame([(i, v.tolist(), leaf) for i, (v, leaf) in enumerate(zip(vectors, leaves))], "id long, vector array<double>, leaf long")
+    queries = placed.select("id", "vector").toArrow()
+    tracemalloc.start()
+    visits = calibrated_visits(tree, placed, queries, 5, 1.0)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 1 < visits <= 4096
+    assert most < 10e6
+
+
+def test_queries_are_marked_not_looked_up(table, monkeypatch):
+    joined = []
+    join = type(table).join
+    monkeypatch.setattr(type(table), "join", lambda self, other, on=None, how=None: joined.append(how) or join(self, other, on, how))
+    assert nearest_neighbours(table, F.col("vec_id") % 20 == 0).count() == 75
+    assert "left_semi" not in joined
+
+
+def test_rows_chosen_by_hash_are_the_same_given_their_number(spark):
+    rows = spark.range(50_000)
+    assert chosen_by_hash(rows, 300, 50_000).collect() == chosen_by_hash(rows, 300).collect()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
