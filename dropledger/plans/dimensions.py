@@ -72,30 +72,49 @@ def load_dm_orders(orders: DataFrame, dm_courier: DataFrame, dm_timestamps: Data
     nothing and are left out (see ``quarantine_unloadable_orders``).
     """
     new = anti_join_new(orders.where(year_in_range(F.col("order_ts"))), dm_orders, "order_id")
-    keys = courier_keys(dm_courier)
+    resolved = with_courier_sk(new, dm_courier).where(F.col("courier_sk").isNotNull())
+    return order_rows(numbered_orders(resolved, dm_timestamps, max_id(dm_orders)))
+
+
+def with_courier_sk(orders: DataFrame, dm_courier: DataFrame) -> DataFrame:
+    """Orders with their courier's surrogate, null for an unknown courier."""
+    keys = courier_keys(dm_courier).select("courier_key", "courier_sk")
+    return orders.join(keys, orders["courier_id"] == keys["courier_key"], "left").drop("courier_key")
+
+
+def numbered_orders(orders: DataFrame, dm_timestamps: DataFrame, start_after: int) -> DataFrame:
+    """Orders that have a courier surrogate, with the id of their time and a new one of their own (``order_sk``)."""
     times = dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
-    rows = (
-        new.join(keys, new["courier_id"] == keys["courier_key"], "inner")
-        .join(times, "order_ts", "inner")
-        .select(F.col("courier_sk").alias("courier_id"), "timestamp_id", "order_id", "courier_key",
-                F.col("order_ts").alias("ts"))
-    )
-    return assign_ids(rows, start_after=max_id(dm_orders)).select(
-        "id", "courier_id", "timestamp_id", "order_id", "courier_key", "ts"
+    return assign_ids(orders.join(times, "order_ts", "inner"), "order_sk", start_after)
+
+
+def order_rows(numbered: DataFrame) -> DataFrame:
+    """Rows of the order dimension for ``numbered_orders``."""
+    return numbered.select(
+        F.col("order_sk").alias("id"), F.col("courier_sk").alias("courier_id"), "timestamp_id", "order_id",
+        F.col("courier_id").alias("courier_key"), F.col("order_ts").alias("ts"),
     )
 
 
 def load_fct_sales(orders: DataFrame, dm_orders: DataFrame, fct_sales: DataFrame) -> DataFrame:
     """A frozen fact per loaded order without one, if it has a rating and no negative amount."""
-    measures = orders.where(order_level_ok()).select(
-        F.col("order_id").alias("order_key"), "total_sum", "rate", "tip_sum"
-    )
-    loaded = dm_orders.select(F.col("id").alias("order_id"), F.col("order_id").alias("order_key"), "courier_id")
-    rows = anti_join_new(loaded.join(measures, "order_key", "inner"), fct_sales, "order_key")
-    rows = rows.select("order_id", "order_key", "courier_id", F.lit(1).alias("count"), "total_sum", "rate", "tip_sum")
-    return assign_ids(rows, start_after=max_id(fct_sales)).select(
-        "id", "order_id", "order_key", "courier_id", "count", "total_sum", "rate", "tip_sum"
+    new = anti_join_new(with_order_sk(orders, dm_orders), fct_sales, "order_id", "order_key")
+    return fact_rows(new, max_id(fct_sales))
+
+
+def with_order_sk(orders: DataFrame, dm_orders: DataFrame) -> DataFrame:
+    """The orders that are in the order dimension, with their surrogate and their courier's."""
+    loaded = dm_orders.select("order_id", F.col("id").alias("order_sk"), F.col("courier_id").alias("courier_sk"))
+    return orders.drop("courier_sk").join(loaded, "order_id", "inner")
+
+
+def fact_rows(orders: DataFrame, start_after: int) -> DataFrame:
+    """Numbered facts of the orders that have a rating and no negative amount."""
+    rows = orders.where(order_level_ok()).select(
+        F.col("order_sk").alias("order_id"), F.col("order_id").alias("order_key"), F.col("courier_sk").alias("courier_id"),
+        F.lit(1).alias("count"), "total_sum", "rate", "tip_sum",
     )
+    return assign_ids(rows, start_after=start_after)
 
 
 def snowflake_wide_facts(fct_sales: DataFrame, dm_orders: DataFrame, dm_courier: DataFrame) -> DataFrame:

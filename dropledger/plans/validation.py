@@ -2,7 +2,7 @@
 
 A load hands over its candidate rows with a ``reason``, null for rows that keep every rule.
 The rows are written once to the scratch folder, kept rows and violations apart, and
-counted during that write. Depending on the mode, a violation then stops the load before
+counted during that write, unless they are stored already. Depending on the mode, a violation then stops the load before
 anything reaches the table, or is set aside in the warehouse's quarantine while the rest
 loads.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dropledger.plans.warehouse import Warehouse
-from dropledger.session import scratch_path
+from dropledger.session import COMPRESSION, scratch_path
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -44,20 +44,27 @@ class Gate:
         self.on_violation = on_violation
         self.violations: dict[str, int] = {}
 
-    def passed(self, table: str, rows: DataFrame) -> DataFrame:
+    def passed(self, table: str, rows: DataFrame, kept: bool = False, lookups: tuple[str, ...] = ()) -> DataFrame:
         """The candidate rows that may be written to ``table``, without ``reason``.
 
         In quarantine mode the others are added to the table's quarantine, with their
-        reasons; in fail mode they raise ``RuleViolation``.
+        reasons; in fail mode they raise ``RuleViolation``. ``kept`` rows come straight from
+        a stored table, so they are read again instead of being written once more. Columns
+        that the load has looked up, ``lookups``, stay out of the quarantine.
         """
-        spark, folder = self.wh.spark, scratch_path(self.wh.spark, f"checked-{table}")
-        counts = Observation(f"violations of {table}")
-        judged = rows.observe(counts, F.count("reason").alias("violations")).withColumn("held", F.col("reason").isNotNull())
-        judged.write.partitionBy("held").parquet(folder)
-        self.violations[table] = found = counts.get.get("violations", 0)
+        checked = rows.withColumn("held", F.col("reason").isNotNull())
+        if kept:
+            found = rows.agg(F.count("reason")).first()[0]
+        else:
+            folder, counts = scratch_path(self.wh.spark, f"checked-{table}"), Observation(f"violations of {table}")
+            judged = checked.observe(counts, F.count("reason").alias("violations"))
+            judged.write.option("compression", COMPRESSION).partitionBy("held").parquet(folder)
+            found = counts.get.get("violations", 0)
+            checked = self.wh.spark.read.schema(StructType([*rows.schema.fields, StructField("held", BooleanType())])).parquet(folder)
+        self.violations[table] = found
         if found and self.on_violation == FAIL:
             raise RuleViolation(table, found)
-        checked = spark.read.schema(StructType([*rows.schema.fields, StructField("held", BooleanType())])).parquet(folder)
         if found:
-            self.wh.append(QUARANTINE, table, checked.where("held").drop("held"), rows.schema)
+            held = checked.where("held").drop("held", *lookups)
+            self.wh.append(QUARANTINE, table, held, held.schema)
         return checked.where("not held").drop("held", "reason")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dropledger.operators import anti_join_new
 from dropledger.plans import refresh
 from dropledger.plans.validation import Gate, RuleViolation
 from dropledger.plans.warehouse import Warehouse
@@ -98,3 +99,23 @@ def test_staged_rows_are_not_shuffled_for_an_increment(spark, scratch):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert joined.select(F.max("order_id")).first()[0] == "n1"
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_never_written_costs_no_shuffle(spark, scratch):
+    wh = warehouse(spark, scratch)
+    orders = wh.read("stg", "deliveries").select("order_id", "sum")
+    assert "Exchange" not in plan(anti_join_new(orders, wh.read("dds", "dm_orders"), "order_id"))
+
+
+def test_stored_rows_pass_the_gate_without_a_copy(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, 7, None), (2, None, "unknown")], "id long, looked_up long, reason string")
+    monkeypatch.setattr("dropledger.plans.validation.scratch_path", None)
+    gate = Gate(wh)
+    assert [tuple(r) for r in gate.passed("any", rows, kept=True, lookups=("looked_up",)).collect()] == [(1, 7)]
+    assert gate.violations == {"any": 1}
+    assert [r.asDict() for r in spark.read.parquet(wh.data("quarantine", "any")).collect()] == [{"id": 2, "reason": "unknown"}]

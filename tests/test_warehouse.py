@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dropledger import jobs, schemas
 from dropledger.operators import assign_ids
-from dropledger.plans import refresh
+from dropledger.plans import dimensions, refresh
 from dropledger.plans.warehouse import Warehouse
 from tests import builders as b
 
@@ -162,3 +162,10 @@ def test_backfill_touches_only_its_months(spark, data_dir, scratch):
         return sorted(map(tuple, df.where(outside).select(*schemas.LEDGER_COLUMNS).collect()))
 
     assert rows(after) == rows(before)
+
+
+def test_first_load_looks_up_couriers_once(spark, data_dir, monkeypatch):
+    calls, look_up = [], dimensions.courier_keys
+    monkeypatch.setattr(dimensions, "courier_keys", lambda dim: calls.append(1) or look_up(dim))
+    assert jobs.load_dm_orders(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(calls) == 1
