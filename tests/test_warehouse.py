@@ -169,3 +169,15 @@ def test_first_load_looks_up_couriers_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(dimensions, "courier_keys", lambda dim: calls.append(1) or look_up(dim))
     assert jobs.load_dm_orders(spark, f"{data_dir}/sf0.001").count() > 0
     assert len(calls) == 1
+
+
+def test_first_facts_do_not_read_the_orders_just_loaded(spark, data_dir, monkeypatch):
+    tables, read, facts = [], Warehouse.read, refresh.load_sales_fact
+
+    def load(*args):
+        monkeypatch.setattr(Warehouse, "read", lambda self, layer, name, schema=None: tables.append(name) or read(self, layer, name, schema))
+        return facts(*args)
+
+    monkeypatch.setattr(refresh, "load_sales_fact", load)
+    assert jobs.load_fct_sales(spark, f"{data_dir}/sf0.001").count() > 0
+    assert "fct_sales" in tables and "dm_orders" not in tables
