@@ -181,3 +181,22 @@ def test_first_facts_do_not_read_the_orders_just_loaded(spark, data_dir, monkeyp
     monkeypatch.setattr(refresh, "load_sales_fact", load)
     assert jobs.load_fct_sales(spark, f"{data_dir}/sf0.001").count() > 0
     assert "fct_sales" in tables and "dm_orders" not in tables
+
+
+def test_attached_rows_are_no_new_load(spark, scratch):
+    """Rows made up for the test."""
+    order = lambda i: b.deliveries(spark, [(f"o{i}", "2024-01-01 10:00:00", f"d{i}", "c1", 5, 100, 0)])
+    order(1).write.parquet(f"{scratch}/source/deliveries.parquet")
+    wh = Warehouse(spark, f"{scratch}/warehouse").attach(f"{scratch}/source", ["deliveries"])
+    before = wh.latest_load("stg", "deliveries")
+    wh.append("stg", "deliveries", order(2))
+    assert [r.delivery_id for r in wh.loaded_after("stg", "deliveries", before).collect()] == ["d2"]
+    assert wh.read("stg", "deliveries").count() == 2
+
+
+def test_landing_pages_again_adds_only_new_ones(spark, scratch):
+    wh, placed = Warehouse(spark, scratch), b.ts("2024-01-01 10:00:00")
+    pages = spark.createDataFrame([(i, "couriers", 1, i, placed, 200, "[]") for i in range(4)], schemas.FEED_PAGES)
+    refresh.keep_raw_pages(wh, pages.where("page_id < 2"))
+    refresh.keep_raw_pages(wh, pages)
+    assert sorted(r.page_id for r in refresh.read_raw_pages(wh).collect()) == [0, 1, 2, 3]
