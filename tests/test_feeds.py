@@ -161,3 +161,11 @@ def test_stage_deliveries_uses_inclusive_cursor_and_first_fetch(spark):
     assert new["d1"].tip_sum == Decimal("1.00")
     gap = {r.delivery_id for r in staging.cursor_gap_report(landed, staged).collect()}
     assert gap == {"d2"}
+
+
+def test_accepted_pages_are_sent_to_the_records(spark):
+    """Landed records stay where they are; only the small list of accepted pages moves."""
+    landed = staging.LandedPages(pages_df(spark, [(1, "deliveries", 1, 0, 0, 200, [delivery(1), delivery(2)])]))
+    accepted = landed.accepted_deliveries()
+    plan = accepted._jdf.queryExecution().executedPlan().toString()
+    assert accepted.count() == 2 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
