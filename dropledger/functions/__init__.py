@@ -4,6 +4,7 @@ from dropledger.functions.calendar import (
     calendar_parts, cursor_text, cursor_timestamp, parse_source_timestamp, time_of_day,
     year_in_range,
 )
+from dropledger.functions.ids import packed_id, unpacked_id
 from dropledger.functions.money import (
     dec, int_div, mean_2dp, mean_hundredths, money, pick, round_half_up_mean, tier_index,
     tier_minimum, tier_payout, tier_share, tier_share_pct,
@@ -11,7 +12,7 @@ from dropledger.functions.money import (
 
 __all__ = [
     "calendar_parts", "cursor_text", "cursor_timestamp", "dec", "int_div", "mean_2dp",
-    "mean_hundredths", "money", "parse_source_timestamp", "pick", "round_half_up_mean",
+    "mean_hundredths", "money", "packed_id", "parse_source_timestamp", "pick", "round_half_up_mean",
     "tier_index", "tier_minimum", "tier_payout", "tier_share", "tier_share_pct",
-    "time_of_day", "year_in_range",
+    "time_of_day", "unpacked_id", "year_in_range",
 ]

@@ -81,7 +81,7 @@ def streaming_fact_load(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keep_batch(wh, "received_deliveries", batch.select(*DELIVERY_COLUMNS), batch_id)
-        times = dims.load_dm_timestamps(batch, wh.read("dds", "dm_timestamps"))
+        times = dims.load_dm_timestamps(batch.select("order_ts").distinct(), wh.read("dds", "dm_timestamps"))
         wh.append("dds", "dm_timestamps", times)
         new_ids = anti_join_new(batch.select("order_id").distinct(), wh.read("dds", "fct_sales"), "order_id", "order_key")
         orders = materialize(dl.orders_among(_received(wh), new_ids))

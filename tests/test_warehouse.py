@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dropledger import jobs, schemas
 from dropledger.operators import assign_ids
+from dropledger.plans import deliveries as dl
 from dropledger.plans import dimensions, refresh
 from dropledger.plans.warehouse import Warehouse
 from tests import builders as b
@@ -200,3 +201,19 @@ def test_landing_pages_again_adds_only_new_ones(spark, scratch):
     refresh.keep_raw_pages(wh, pages.where("page_id < 2"))
     refresh.keep_raw_pages(wh, pages)
     assert sorted(r.page_id for r in refresh.read_raw_pages(wh).collect()) == [0, 1, 2, 3]
+
+
+def test_order_totals_shuffle_each_delivery_once(spark, monkeypatch):
+    """Copies, corrections and odd ids, made up for the test, give the same orders with one shuffle of the rows."""
+    monkeypatch.setattr(dl, "MANY_COPIES", 3)
+    long = "654fd14700000acb8bd6317"
+    rows = [(f"{long}a", "2024-01-01 10:00:00", f"{long}{i}", "c1", 5, 100, 0) for i in (1, 1, 2, 3)]
+    rows += [("o2", "2024-01-02 10:00:00", "d4", "c1", 4, 100, 0), ("o3", "2024-01-01 09:00:00", "d4", "c2", None, 90, 1)]
+    rows += [("o2", "2024-01-02 10:00:00", "d5", "c1", 3, 70, 0)] * 5
+    rows += [(f"{long}A", "2024-01-01 10:00:00", "d6", "c1", 5, 0, 1), ("o4", "2024-01-01 10:00:00", "d7", f"{long}c", None, 1, 0)]
+    deliveries = b.deliveries(spark, rows)
+    expected = dl.order_totals(dl.deduplicate_deliveries(deliveries))
+    totals = dl.settled_order_totals(dl.settled_deliveries(deliveries))
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
+    plan = dl.settled_order_totals(deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
