@@ -125,13 +125,12 @@ def snowflake_wide_facts(fct_sales: DataFrame, dm_orders: DataFrame, dm_courier:
     The courier comes from the order, not the fact; the month from the
     order's time, so an order placed on the last day of a month settles in it.
     """
-    orders = dm_orders.select(
-        F.col("id").alias("_oid"), F.col("courier_id").alias("_csk"), "courier_key", "ts"
-    )
-    names = dm_courier.select(F.col("id").alias("_csk"), "courier_name")
-    j = fct_sales.join(orders, fct_sales["order_id"] == orders["_oid"], "inner").join(names, "_csk", "inner")
+    orders = dm_orders.select(F.col("id").alias("_oid"), F.col("courier_id").alias("_csk"), "ts")
+    names = dm_courier.select(F.col("id").alias("_csk"), F.col("object_id").alias("courier_key"), "courier_name")
+    facts = fct_sales.drop("courier_id").withColumn("order_key", packed_id("order_key"))
+    j = facts.join(orders, facts["order_id"] == orders["_oid"], "inner").join(names, "_csk", "inner")
     return j.select(
-        "order_key", "courier_key", "courier_name",
+        unpacked_id("order_key"), "courier_key", "courier_name",
         F.year("ts").cast("int").alias("settlement_year"), F.month("ts").cast("int").alias("settlement_month"),
         "total_sum", "rate", "tip_sum",
     )

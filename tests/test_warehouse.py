@@ -217,3 +217,8 @@ def test_order_totals_shuffle_each_delivery_once(spark, monkeypatch):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
     plan = dl.settled_order_totals(deliveries)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_wide_facts_take_courier_keys_from_couriers(spark, data_dir, scratch):
+    plan = jobs.snowflake_wide_facts(spark, f"{data_dir}/sf0.001", warehouse=scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "object_id" in plan and "courier_key:string" not in plan
