@@ -219,6 +219,21 @@ def test_order_totals_shuffle_each_delivery_once(spark, monkeypatch):
     assert plan.count("Exchange") == 1
 
 
+def test_first_ledger_does_not_join_facts_and_orders(spark, data_dir, monkeypatch):
+    source, read, calls = f"{data_dir}/sf0.001", refresh.fact_orders, []
+    monkeypatch.setattr(refresh, "fact_orders", lambda *args: calls.append(1) or read(*args))
+
+    def ledger(use_sold):
+        wh = Warehouse.scratch(spark).seed(source, ["courier_dim"]).attach(source, ["deliveries", "couriers"])
+        sold = refresh.load_details(wh).sold
+        rows = refresh.refresh_ledger_from_facts(wh, sold=sold if use_sold else None)
+        return sorted(tuple(r[c] for c in schemas.LEDGER_COLUMNS[2:]) for r in rows.collect())
+
+    direct = ledger(True)
+    assert direct and not calls
+    assert direct == ledger(False) and calls
+
+
 def test_wide_facts_take_courier_keys_from_couriers(spark, data_dir, scratch):
     plan = jobs.snowflake_wide_facts(spark, f"{data_dir}/sf0.001", warehouse=scratch)._jdf.queryExecution().executedPlan().toString()
     assert "object_id" in plan and "courier_key:string" not in plan
