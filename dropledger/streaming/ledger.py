@@ -16,7 +16,7 @@ from dropledger.plans.refresh import load_courier_dim, upsert_ledger
 from dropledger.plans.warehouse import Warehouse
 from dropledger.schemas import DELIVERIES, DELIVERY_COLUMNS, FCT_SALES, MONTHLY_PAYOUT
 from dropledger.session import materialize, stored
-from dropledger.streaming.ingest import BATCH, INGEST_LOG, keep_batch, kept_batches, run_available, watch
+from dropledger.streaming.ingest import BATCH, INGEST_LOG, first_fetches, keep_batch, kept_batches, run_available, watch
 
 RECEIVED = StructType([*DELIVERIES.fields, BATCH])
 
@@ -107,26 +107,24 @@ def restate_late_orders(wh: Warehouse) -> DataFrame:
 
     New rows of orders that were already staged are ignored (facts are frozen).
     Which micro-batches are covered is stored after the ledger is written, so
-    the next run finishes one that stopped midway. Returns the restated rows.
+    the next run finishes one that stopped midway. What arrived is read from the
+    ingest log; staged deliveries are only searched for the ids and months that it
+    touches, which are stored, so that few of them leave the staged rows in place.
+    Returns the restated rows.
     """
-    log = kept_batches(wh, "ingested_deliveries", INGEST_LOG)
-    seen = log.groupBy("delivery_id").agg(F.min("_batch").alias("_batch"))
-    new = materialize(seen.where(F.col("_batch") > restated_upto(wh)))
-    staged = wh.read("stg", "deliveries")
-    earlier = staged.join(new, "delivery_id", "left_anti")
-    arrived = materialize(staged.join(new, "delivery_id", "left_semi"))
-    ids = arrived.select("order_id").distinct()
-    known = earlier.join(ids, "order_id", "left_semi").select("order_id").distinct()
-    new_ids = materialize(anti_join_new(ids, known, "order_id"))
-    rows = earlier.unionByName(arrived.join(new_ids, "order_id", "left_semi"))
+    log, staged = kept_batches(wh, "ingested_deliveries", INGEST_LOG), wh.read("stg", "deliveries")
+    arrived = stored(first_fetches(log).where(F.col("_seen") > restated_upto(wh)), "arrived-deliveries")
+    ids = stored(arrived.select(dl.key_hash("order_id")).distinct(), "arrived-orders")
+    same_orders = dl.rows_among(staged.select("order_id", "delivery_id"), ids, "order_id")
+    known = stored(anti_join_new(same_orders, arrived, "delivery_id").select("order_id").distinct(), "known-orders")
 
     dim = wh.read("dds", "dm_courier")
-    new_orders = materialize(dl.orders_among(rows, new_ids))
-    keys = materialize(lg.computed_ledger_rows(new_orders, dim).select(*lg.LEDGER_KEY).distinct())
-    touched = new_orders.select("courier_id", *month_of()).distinct()
-    orders = orders_of_months(rows.select("*", *month_of()), touched)
-    upsert_ledger(wh, lg.computed_ledger_rows(orders, dim).join(keys, lg.LEDGER_KEY, "left_semi"))
-    last = new.agg(F.max("_batch").alias("batch")).first()["batch"]
+    new_orders = stored(dl.order_totals(anti_join_new(arrived, known, "order_id")), "new-orders")
+    keys = stored(lg.computed_ledger_rows(new_orders, dim).select(*lg.LEDGER_KEY, "courier_key"), "touched-months")
+    touched = keys.select(F.col("courier_key").alias("courier_id"), *MONTH_KEYS)
+    earlier = orders_of_months(staged.select("*", *month_of()), touched, ignored=arrived.select("delivery_id"))
+    upsert_ledger(wh, lg.computed_ledger_rows(earlier.unionByName(new_orders), dim).join(keys, lg.LEDGER_KEY, "left_semi"))
+    last = arrived.agg(F.max("_seen").alias("batch")).first()["batch"]
     if last is not None:
         wh.spark.createDataFrame([(last,)], "batch long").write.mode("append").parquet(wh.path("meta", "restated_batches"))
     return lg.restated_rows(wh.read("cdm", "dm_courier_ledger"), keys)

@@ -11,6 +11,7 @@ from dropledger import jobs, schemas, streaming
 from dropledger.plans import deliveries as dl
 from dropledger.plans import ledger, payout, refresh, reports
 from dropledger.plans.warehouse import Warehouse
+from dropledger.session import stored
 from tests import builders as b
 
 
@@ -49,6 +50,24 @@ def test_restatement_stopped_after_staging_is_finished_by_the_next_run(spark, sc
     assert jobs.late_order_restatement(spark, scratch, warehouse=wh.root).count() == 0
 
 
+def test_orders_of_few_months_are_found_without_shuffling_the_staged_rows(spark):
+    """The staged rows exceed the broadcast threshold, the ids searched for don't."""
+    times = [f"2022-{1 + i % 12:02d}-01 10:00:00" for i in range(3000)]
+    staged = stored(b.deliveries(spark, [(f"o{i}", t, f"d{i}", f"c{i}", 5, "10.00", "1.00") for i, t in enumerate(times)]), "staged")
+    touched = stored(spark.createDataFrame([("c7", 2022, 8), ("c8", 2022, 9)], "courier_id string, settlement_year int, settlement_month int"), "touched")
+    ignored = spark.createDataFrame([("d8",)], "delivery_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        orders = payout.orders_of_months(staged.select("*", *payout.month_of()), touched)
+        assert {r.order_id for r in orders.collect()} == {"o7", "o8"}
+        assert "SortMergeJoin" not in orders._jdf.queryExecution().executedPlan().toString()
+        left = payout.orders_of_months(staged.select("*", *payout.month_of()), touched, ignored)
+        assert [r.order_id for r in left.collect()] == ["o7"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_rebuild_depends_on_landed_pages_only(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     earlier = _rows(jobs.rebuild_from_raw_history(spark, source, batch=2, warehouse=scratch))
