@@ -47,13 +47,19 @@ def load_dm_timestamps(order_times: DataFrame, dm_timestamps: DataFrame) -> Data
 def load_dm_delivery(unique_deliveries: DataFrame, dm_timestamps: DataFrame, dm_delivery: DataFrame) -> DataFrame:
     """New deliveries filed under their order's time id, with the surviving address."""
     new = missing_from(unique_deliveries, dm_delivery, "delivery_id")
-    times = dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
-    rows = new.join(times, "order_ts", "inner").select(
+    rows = with_time_id(new, dm_timestamps).select(
         "timestamp_id", "delivery_id", "address", F.col("order_ts").alias("ts")
     )
     return assign_ids(rows, start_after=max_id(dm_delivery)).select("id", "timestamp_id", "delivery_id", "address", "ts")
 
 
+def with_time_id(rows: DataFrame, dm_timestamps: DataFrame) -> DataFrame:
+    """The rows whose ``order_ts`` is in the time dimension, with its id (``timestamp_id``), looked up unless they carry it."""
+    if "timestamp_id" in rows.columns:
+        return rows.where(F.col("timestamp_id").isNotNull())
+    return rows.join(dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id")), "order_ts", "inner")
+
+
 def courier_keys(dm_courier: DataFrame) -> DataFrame:
     """Courier key to surrogate and name: the dimension row with the smallest id per key."""
     first = dm_courier.groupBy("object_id").agg(F.min(F.struct("id", "courier_name")).alias("_c"))
@@ -84,9 +90,8 @@ def with_courier_sk(orders: DataFrame, dm_courier: DataFrame) -> DataFrame:
 
 def numbered_orders(orders: DataFrame, dm_timestamps: DataFrame, start_after: int) -> DataFrame:
     """Orders that have a courier surrogate, with the id of their time and a new one of their own (``order_sk``)."""
-    times = dm_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
     keys = ["order_id", "courier_id"]
-    timed = orders.withColumns({c: packed_id(c) for c in keys}).join(times, "order_ts", "inner")
+    timed = with_time_id(orders.withColumns({c: packed_id(c) for c in keys}), dm_timestamps)
     return assign_ids(timed, "order_sk", start_after).withColumns({c: unpacked_id(c) for c in keys})
 
 

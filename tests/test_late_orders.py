@@ -68,6 +68,16 @@ def test_orders_of_few_months_are_found_without_shuffling_the_staged_rows(spark)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_one_shuffle_by_time_drops_copies_and_looks_up_time_ids(spark):
+    rows = [("o1", "2022-07-01 10:00:00", "d1", "c1", 5, "10.00", "1.00"), ("o1", "2022-07-02 10:00:00", "d2", "c2", 4, "20.00", "0.00"),
+            ("o2", "2019-07-02 10:00:00", "d3", "c1", None, "5.00", "0.00"), ("o1", "2022-07-03 10:00:00", "d2", "c2", 4, "25.00", "0.00")]
+    staged = stored(b.deliveries(spark, rows + rows[:3]), "staged")
+    times = [(i, b.ts(f"2022-07-0{i} 10:00:00")) for i in (1, 2, 3)]
+    timed = dl.timed_deliveries(dl.settled_deliveries(staged), spark.createDataFrame(times, "id long, ts timestamp_ntz"))
+    assert _rows(timed.select("delivery_id", "timestamp_id", "sum")) == [("d1", 1, D("10.00")), ("d2", 2, D("20.00")), ("d3", None, D("5.00"))]
+    assert _rows(dl.settled_order_totals(timed).select("order_id", "timestamp_id", "total_sum")) == [("o1", 1, D("30.00")), ("o2", None, D("5.00"))]
+
+
 def test_rebuild_depends_on_landed_pages_only(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     earlier = _rows(jobs.rebuild_from_raw_history(spark, source, batch=2, warehouse=scratch))
