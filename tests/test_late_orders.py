@@ -78,6 +78,17 @@ def test_one_shuffle_by_time_drops_copies_and_looks_up_time_ids(spark):
     assert _rows(dl.settled_order_totals(timed).select("order_id", "timestamp_id", "total_sum")) == [("o1", 1, D("30.00")), ("o2", None, D("5.00"))]
 
 
+def test_refresh_resumed_after_staging_parses_no_page(spark, scratch, monkeypatch):
+    """Its pages are gone by then: made up for the test, to show that they aren't read."""
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.append("stg", "couriers", b.golden_couriers(spark))
+    wh.append("stg", "deliveries", b.golden_deliveries(spark))
+    staging_steps = refresh.STEPS[:3]
+    monkeypatch.setattr(refresh, "completed_steps", lambda *_: set(staging_steps))
+    ledger_rows = refresh.resumable_refresh(wh, None, "run", stop_after="dm_courier")
+    assert ledger_rows.count() == 0 and wh.read("dds", "dm_courier").count() == 5
+
+
 def test_rebuild_depends_on_landed_pages_only(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     earlier = _rows(jobs.rebuild_from_raw_history(spark, source, batch=2, warehouse=scratch))
